@@ -10,6 +10,7 @@ from histmart.functions.dates import calendar_attributes, calendar_day, date_key
 from histmart.functions.predicates import complete
 from histmart.operators.joins import join_one
 from histmart.operators.numbering import assign_surrogate_keys
+from histmart.operators.rows import cast_columns
 from histmart.spec import Lookup
 
 DATE_ID = "date_id"
@@ -49,18 +50,22 @@ def member_ids(dimension: DataFrame, lookup: Lookup) -> DataFrame:
 def lookup_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add each lookup's id. A null, half-null or unseen value gets a null id.
 
-    No row is lost or repeated.
+    Values are first converted to the types that the lookup stores. No row is lost or repeated.
     """
     for lookup, dimension in dimensions.items():
-        rows = join_one(rows, member_ids(dimension, lookup), lookup.columns)
-    return rows
+        rows = cast_columns(rows, {n: dimension.schema[n].dataType for n in lookup.columns})
+    keyed = rows
+    for lookup, dimension in dimensions.items():
+        keyed = join_one(keyed, member_ids(dimension, lookup), lookup.columns, keys_like=rows)
+    return keyed
 
 
 def lookup_values(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the values that each lookup id stands for; nulls for a null or unknown id."""
+    flat = fact
     for lookup, dimension in dimensions.items():
-        fact = join_one(fact, dimension, [lookup.id_column])
-    return fact
+        flat = join_one(flat, dimension, [lookup.id_column], keys_like=fact)
+    return flat
 
 
 def build_calendar(spark: SparkSession, first: date, last: date) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from histmart.functions.dates import timestamp
 from histmart.functions.predicates import complete
-from histmart.operators.joins import join_one, match_keys, without_keys
+from histmart.operators.joins import join_one, match_keys, measured, without_keys
 from histmart.operators.rows import union_all
 from histmart.operators.snapshots import CONFLICTING, key_states, scan_snapshot
 from histmart.operators.versions import (
@@ -113,7 +113,7 @@ def apply_changes(
     end = F.when(ends, checked_end(spec, timestamp(spec.close_time(run_ts))))
     judged = join_one(candidates, verdicts, spec.key).withColumn(spec.valid_to, end).drop("_keep")
 
-    undecided = changes_of_kind(changes, SEVERAL_OPEN)
+    undecided = measured(changes_of_kind(changes, SEVERAL_OPEN))
     wanted = undecided.withColumnRenamed(LATEST_START, spec.valid_from)
     confirmed = match_keys(candidates.select(spec.version_identity), wanted, spec.version_identity)
     opening = changes_of_kind(changes, NEW, CHANGED).unionByName(
@@ -126,7 +126,7 @@ def apply_changes(
 def deleted_versions(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
     """The same as ``detect_deleted``, from the run's changes instead of its whole snapshot."""
     candidates = open_versions(history, spec).select(spec.version_identity)
-    gone = changes_of_kind(changes, DELETED).select(*spec.key, CHANGE)
+    gone = measured(changes_of_kind(changes, DELETED).select(*spec.key, CHANGE))
     marked = join_one(candidates, gone, spec.key)
     return marked.where(F.isnotnull(CHANGE) | ~complete(spec.key)).drop(CHANGE)
 

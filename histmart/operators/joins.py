@@ -1,49 +1,73 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from histmart.functions.predicates import complete
+from histmart.sources.files import require_columns
+from histmart.sources.staging import Staging
 
-ROWS_PER_PIECE_SETTING = "spark.histmart.join.rowsPerPiece"
-DEFAULT_ROWS_PER_PIECE = 250_000
+# Keys are not cut into pieces of fewer rows than this.
+SMALLEST_PIECE_SETTING = "spark.histmart.join.smallestPiece"
+DEFAULT_SMALLEST_PIECE = 20_000
 
-# Bounds the broadcast list of hot keys. A key that is not on the list is joined in one piece,
-# and holds less than 1/MOST_HOT_KEYS of the rows.
-MOST_HOT_KEYS = 20_000
+# Rows are counted in this many hash slots rather than per key. That bounds what each task
+# shuffles for the count, what is collected and what is broadcast.
+_SLOTS = 2**16
+# A slot is hot once it holds this many times its fair share of the rows.
+_HOT_FACTOR = 4
 
-_PIECES = "_pieces"
-_SALT = "_salt"
+_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 
-def join_one(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def join_one(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """``rows.join(lookup, on, how)`` for a ``lookup`` with at most one row per key.
 
     A lookup that is estimated to fit Spark's broadcast threshold is broadcast by Spark, and
-    rows that fit it are too few to be skewed. Otherwise each hot key, and the null key, is cut
-    into pieces that go to different tasks, and its lookup row is copied to every piece.
+    rows that fit it are too few to be skewed. Otherwise the keys are counted right away. Each
+    hot key, the null key included, is then cut into pieces that go to different tasks, and its
+    lookup row is copied to every piece. The result is the same either way.
 
     Adaptive execution does not replace this: it splits a skewed join only if both sides come
     straight from a shuffle, and most lookups here are aggregates.
+
+    Args:
+        keys_like: A table with the same keys as ``rows`` that is cheaper to count, such as the
+            input of a chain of joins.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
+    if how not in _JOIN_TYPES:
         raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
     on = list(on)
-    if fits_broadcast(lookup) or fits_broadcast(rows):
+    require_columns(lookup.schema, StructType([rows.schema[name] for name in on]))
+    if fits_broadcast(lookup) or fits_broadcast(keys_like or rows):
+        return rows.join(lookup, on, how)
+    slot = F.pmod(F.xxhash64(*on), _SLOTS)
+    hot = _hot_slots(keys_like or rows, slot)
+    if not hot:
         return rows.join(lookup, on, how)
 
-    hot = F.broadcast(_hot_keys(rows, on))
-    pieces = F.coalesce(_PIECES, F.lit(1))
+    listed = ", ".join(f"({number}L, {pieces})" for number, pieces in hot.items())
+    cuts = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS cuts(_slot, _pieces)"))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        cut = side.withColumn("_slot", slot).join(cuts, "_slot", "left")
+        return cut.withColumn("_salt", salt).drop("_slot", "_pieces")
+
     # A row's input partition separates even identical rows, and unlike a random number it is
     # the same when a lost task runs again.
-    origin = F.spark_partition_id()
-    salt = F.when(complete(on), F.pmod(origin, pieces)).otherwise(origin)
-    salted = rows.join(hot, on, "left").withColumn(_SALT, salt).drop(_PIECES)
-    copies = F.explode(F.sequence(F.lit(0), pieces - 1))
-    copied = lookup.join(hot, on, "left").withColumn(_SALT, copies).drop(_PIECES)
-    return salted.join(copied, [*on, _SALT], how).drop(_SALT)
+    spread = salted(rows, F.pmod(F.spark_partition_id(), pieces))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def match_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -56,20 +80,24 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return join_one(rows, keys.select(*on).distinct(), on, "left_anti").select(rows.columns)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup with its real size, for one that is usually a small selection from a large table.
+
+    Spark estimates a selection to be as large as the table. Writing it to the shared folder
+    shows whether it can be broadcast, which spares the other side its shuffle.
+    """
+    return lookup if fits_broadcast(lookup) else Staging(lookup.sparkSession).write(lookup)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The most frequent keys that need more than one piece, with their number of pieces."""
-    per_piece = int(rows.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
-    return (
-        rows.where(complete(on))
-        .groupBy(on)
-        .agg(F.ceil(F.count("*") / per_piece).cast("int").alias(_PIECES))
-        .where(F.col(_PIECES) > 1)
-        .orderBy(F.desc(_PIECES), *on)
-        .limit(MOST_HOT_KEYS)
-    )
+def _hot_slots(rows: DataFrame, slot: Column) -> dict[int, int]:
+    """The number of pieces for each slot that needs more than one."""
+    counts = dict(rows.groupBy(slot).count().collect())
+    smallest = int(rows.sparkSession.conf.get(SMALLEST_PIECE_SETTING, str(DEFAULT_SMALLEST_PIECE)))
+    piece = max(smallest, _HOT_FACTOR * sum(counts.values()) / _SLOTS)
+    return {number: ceil(count / piece) for number, count in counts.items() if count > piece}

@@ -19,10 +19,12 @@ def project_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
 
 def cast_columns(rows: DataFrame, types: Mapping[str, DataType], strict: bool = False) -> DataFrame:
     """Convert columns in place. What cannot be converted is null, or an error if ``strict``."""
-    schema = rows.schema
-    return rows.withColumns(
-        {n: convert(F.col(n), schema[n].dataType, to, strict) for n, to in types.items()}
-    )
+    converted = {
+        field.name: convert(F.col(field.name), field.dataType, types[field.name], strict)
+        for field in (rows.schema[name] for name in types)
+        if field.dataType != types[field.name]
+    }
+    return rows.withColumns(converted) if converted else rows
 
 
 def filter_changed(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:

@@ -10,7 +10,7 @@ from histmart.errors import RunOrderError
 from histmart.functions.dates import timestamp, timestamp_sql
 from histmart.functions.fingerprint import fingerprint
 from histmart.functions.predicates import complete
-from histmart.operators.joins import join_one
+from histmart.operators.joins import join_one, measured
 from histmart.operators.rows import cast_columns
 from histmart.sources.files import require_columns
 from histmart.spec import HistorySpec
@@ -61,7 +61,7 @@ def quarantined_rows(
     It is ``null_key``, or ``conflict`` for the rows of the keys listed once each in ``conflicts``.
     """
     on = [*per, *spec.key]
-    listed = conflicts.select(*on, F.lit("conflict").alias(REASON))
+    listed = measured(conflicts.select(on)).withColumn(REASON, F.lit("conflict"))
     reason = F.when(complete(spec.key), F.col(REASON)).otherwise("null_key")
     return (
         join_one(snapshot, listed, on)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from histmart.functions.dates import microseconds, timestamp
 from histmart.functions.predicates import changed_fields, complete
-from histmart.operators.joins import join_one
+from histmart.operators.joins import join_one, measured
 from histmart.operators.rows import greatest_per_key
 from histmart.operators.versions import latest_versions
 from histmart.spec import HistorySpec
@@ -42,10 +42,17 @@ def as_of(history: DataFrame, spec: HistorySpec, instant: datetime) -> DataFrame
 
 
 def as_of_each(history: DataFrame, spec: HistorySpec, instants: Sequence[datetime]) -> DataFrame:
-    """``as_of`` for several instants in one scan, each in the column ``instant``."""
-    each = F.explode(F.array([timestamp(spec.local_time(instant)) for instant in instants]))
-    covering = history.withColumn(INSTANT, each).where(covers(spec, F.col(INSTANT)))
-    return greatest_per_key(covering, [INSTANT, *spec.key], [spec.valid_from, spec.row_hash])
+    """``as_of`` for several instants in one scan, each in the column ``instant``.
+
+    Versions are multiplied by their instants only after the last shuffle. Before it, a key is
+    reduced to one version per stretch of instants, which bounds the rows of a hot key.
+    """
+    rank = [spec.valid_from, spec.row_hash]
+    every = F.array([timestamp(spec.local_time(instant)) for instant in instants])
+    stretches = history.withColumn(INSTANT, F.filter(every, lambda instant: covers(spec, instant)))
+    best = greatest_per_key(stretches.where(F.size(INSTANT) > 0), [*spec.key, INSTANT], rank)
+    covering = best.repartition(*spec.key).withColumn(INSTANT, F.explode(INSTANT))
+    return greatest_per_key(covering, [*spec.key, INSTANT], rank)
 
 
 def diff_between(
@@ -101,7 +108,8 @@ def lookup_as_of(
     ranking = [spec.valid_from, spec.row_hash, spec.valid_to]
     fields = ranking + [name for name in columns if name not in ranking]
     versions = history.where(complete(key)).select(*key, F.struct(*fields).alias("_version"))
-    crowded = versions.groupBy(key).count().where(F.col("count") > longest_list).drop("count")
+    sizes = versions.groupBy(key).count()
+    crowded = measured(sizes.where(F.col("count") > longest_list).select(key))
 
     lists = (
         join_one(versions, crowded, key, "left_anti")
@@ -119,7 +127,7 @@ def lookup_as_of(
         *records.columns, F.array_max(F.filter("_versions", covering)).alias("_listed")
     )
     found = F.coalesce("_listed", "_version")
-    return join_one(listed, winners, [*key, at]).select(
+    return join_one(listed, winners, [*key, at], keys_like=records).select(
         *records.columns, *(found[name].alias(alias) for name, alias in columns.items())
     )
 

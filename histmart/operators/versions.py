@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from histmart.functions.dates import falls_on, timestamp
 from histmart.functions.predicates import complete
-from histmart.operators.joins import join_one
+from histmart.operators.joins import join_one, measured
 from histmart.operators.rows import greatest_per_key
 from histmart.operators.snapshots import REASON
 from histmart.spec import HistorySpec
@@ -156,7 +156,7 @@ def _with_later_start(
     """Add ``latest_start`` only for the keys where it exceeds a candidate's: usually few."""
     starts = latest_starts(versions, spec, F.min(candidate_start).alias("_earliest"))
     overtaken = starts.where(F.col("_earliest") < F.col(LATEST_START)).drop("_earliest")
-    return join_one(candidates, overtaken, spec.key)
+    return join_one(candidates, measured(overtaken), spec.key)
 
 
 def _mark_listed(rows: DataFrame, listed: DataFrame, on: Sequence[str]) -> DataFrame:

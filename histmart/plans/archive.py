@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from histmart.operators.replay import change_feed
 from histmart.operators.snapshots import key_states, list_runs
 from histmart.plans.layout import BROKEN_RECORDS, CHANGE_FEED, SNAPSHOTS
-from histmart.runtime import side_by_side
 from histmart.sources.files import RAW_RECORD, read_delimited
 from histmart.sources.folders import Folder
 from histmart.sources.store import TableStore, run_label_of
@@ -37,11 +36,8 @@ def ingest_deliveries(
         if pending:
             records = read_delimited(store.spark, [folder / n for n in pending], schema, **options)
             sound = F.isnull(RAW_RECORD) & F.isnotnull(run_column)
-            side_by_side(
-                store.spark,
-                lambda: draft.append(SNAPSHOTS, records.where(sound), run_label_of(run_column)),
-                lambda: draft.append(BROKEN_RECORDS, records.where(~sound)),
-            )
+            by_run = run_label_of(run_column)
+            draft.append_sorted_out(SNAPSHOTS, records, by_run, BROKEN_RECORDS, accepted=sound)
             draft.progress["deliveries"] = ingested + pending
     return pending
 

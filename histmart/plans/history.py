@@ -194,9 +194,10 @@ def refusing_inverted_intervals() -> Iterator[None]:
 
 def _start_history(draft: Draft, snapshot: DataFrame, spec: HistorySpec, run_ts: datetime) -> None:
     states = draft.stage(snapshots.key_states(snapshot, spec))
+    opened = scd2.initial_versions(states, spec, run_ts)
     side_by_side(
         draft.spark,
-        lambda: write_versions(draft, HISTORY, scd2.initial_versions(states, spec, run_ts), spec),
+        lambda: draft.replace(HISTORY, opened, layout.OPEN_PARTITION),
         lambda: _quarantine(draft, snapshot, states.where(snapshots.CONFLICTING), spec, run_ts),
     )
     draft.progress[_FROM_EMPTY] = True
@@ -212,7 +213,7 @@ def _merge_snapshot(draft: Draft, snapshot: DataFrame, spec: HistorySpec, run_ts
 
     def write_deleted() -> None:
         deleted = scd2.deleted_versions(stored, changes, spec)
-        draft.append(DELETED_VERSIONS, deleted, F.lit(run_label(run_ts)))
+        draft.append(DELETED_VERSIONS, deleted, run_label(run_ts))
 
     def write_quarantine() -> None:
         _quarantine(draft, snapshot, scd2.changes_of_kind(changes, scd2.CONFLICT), spec, run_ts)
@@ -225,7 +226,7 @@ def _quarantine(
 ) -> None:
     dated = snapshot.withColumn(spec.run_column, timestamp(run_ts))
     rejected = snapshots.quarantined_rows(dated, conflicts, spec)
-    draft.append(QUARANTINE, rejected, F.lit(run_label(run_ts)))
+    draft.append(QUARANTINE, rejected, run_label(run_ts))
 
 
 def _replay(

@@ -64,8 +64,7 @@ def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four lookup ids of every snapshot row."""
-    rows = cast_columns(tables.archive(spark, data_dir), HISTORY.casts)
-    keyed = dimensions.lookup_keys(rows, tables.lookups(spark, data_dir))
+    keyed = dimensions.lookup_keys(tables.archive(spark, data_dir), tables.lookups(spark, data_dir))
     return keyed.select("run_ts", "entity_id", *(lookup.id_column for lookup in LOOKUPS))
 
 

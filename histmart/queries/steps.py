@@ -76,8 +76,8 @@ def lookup_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phone-check id of every snapshot row, once its result and date have the stored types."""
-    typed = rows.cast_columns(tables.archive(spark, data_dir), HISTORY.casts)
-    keyed = dimensions.lookup_keys(typed, tables.lookups(spark, data_dir, PING))
+    checks = tables.lookups(spark, data_dir, PING)
+    keyed = dimensions.lookup_keys(tables.archive(spark, data_dir), checks)
     return keyed.select("run_ts", "entity_id", *PING.columns, PING.id_column)
 
 

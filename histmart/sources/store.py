@@ -13,6 +13,7 @@ A store has one writer at a time. Published folders are never removed here;
 
 import copy
 import json
+import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -23,12 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from histmart.errors import ConcurrentPublishError, MissingTableError
-from histmart.sources.files import conform
+from histmart.sources.files import conform, require_columns
 from histmart.sources.folders import Folder, OwnFolders
 from histmart.sources.staging import Staging
 
 _RELEASES = "_releases"
+_REJECTED = "rejected"
 _PARTITION = "partition_label"
+_WRITTEN_FOLDER = re.compile(r"(?P<release>[0-9]{8})-[0-9a-f]{32}")
+
+# A column of labels, or one label for all rows. Labels consist of letters, digits and hyphens.
+Partition = Column | str | None
 
 
 def run_label(run_ts: datetime) -> str:
@@ -71,7 +77,7 @@ class Release:
         return StructType.fromJson(self._tables[table]["schema"])
 
     def partitions(self, table: str) -> set[str | None]:
-        """The partitions that hold rows. ``None`` stands for rows stored without a partition."""
+        """The partitions of a table. ``None`` stands for rows stored without a partition."""
         return {part["partition"] for part in self._parts(table)}
 
     def paths(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
@@ -96,8 +102,7 @@ class Release:
 class Draft(Release):
     """The next release while a job writes it. It reads back what has been written so far.
 
-    Different tables may be written from different threads. A ``partition`` is a column of
-    non-null labels made of letters, digits and hyphens.
+    Different tables may be written from different threads.
     """
 
     def __init__(self, base: Release):
@@ -118,7 +123,7 @@ class Draft(Release):
         self,
         table: str,
         rows: DataFrame,
-        partition: Column | None = None,
+        partition: Partition = None,
         keep: Collection[str] = (),
     ) -> None:
         """Create or replace a table. The partitions in ``keep`` stay, next to ``rows``."""
@@ -127,10 +132,10 @@ class Draft(Release):
             rows = conform(rows, self.schema(table))
         self._define(table, rows.schema, kept + self._write(table, rows, partition))
 
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, partition: Partition = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as they were written.
 
-        If there are no rows, no folder is left behind.
+        If there are no rows, no folder is left behind, unless a label names the partition.
         """
         self.declare(table, rows.schema)
         schema = self.schema(table)
@@ -148,6 +153,18 @@ class Draft(Release):
         schema = self.schema(table)
         self._define(table, schema, self._write(table, conform(rows, schema), None))
 
+    def append_sorted_out(
+        self, table: str, rows: DataFrame, partition: Column, rejects: str, accepted: Column
+    ) -> None:
+        """In one pass, append the ``accepted`` rows to ``table`` and the others to ``rejects``.
+
+        The rejects keep all columns of ``rows``, also those that ``table`` doesn't declare.
+        """
+        self.declare(rejects, rows.schema)
+        require_columns(rows.schema, self.schema(table))
+        for part in self._write(table, rows, F.when(accepted, partition).otherwise(_REJECTED)):
+            self._parts(rejects if part["partition"] == _REJECTED else table).append(part)
+
     def keep_columns(self, table: str, columns: Sequence[str]) -> None:
         """Narrow a table's definition to ``columns``, without rewriting its files."""
         schema = self.schema(table)
@@ -171,11 +188,11 @@ class Draft(Release):
     def _define(self, table: str, schema: StructType, parts: list[dict[str, Any]]) -> None:
         self._tables[table] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> list[dict]:
+    def _write(self, table: str, rows: DataFrame, partition: Partition) -> list[dict]:
         folder = self._written.new(f"{table}/{self.number:08d}-")
-        if partition is None:
+        if not isinstance(partition, Column):
             rows.write.parquet(self._folder / folder)
-            return [{"folder": folder, "partition": None}]
+            return [{"folder": folder, "partition": partition}]
         labelled = rows.withColumn(_PARTITION, partition.cast("string"))
         labelled.write.partitionBy(_PARTITION).parquet(self._folder / folder)
         names = self._folder.names(folder)
@@ -244,15 +261,12 @@ class TableStore:
         earlier release is running. Folders of a draft that is being written are not included.
         """
         release = self.latest()
+        used = {path for table in release.tables for path in release.paths(table)}
         unused = []
-        for table in release.tables:
-            used = set(release.paths(table))
+        for table in self._folder.names():
             for name in self._folder.names(table):
-                number = name.partition("-")[0]
-                folder = f"{table}/{name}"
-                path = self._folder / folder
-                if not number.isdigit() or int(number) > release.number or path in used:
-                    continue
-                inside = [f"{path}/{entry}" for entry in self._folder.names(folder)]
-                unused += [path] if used.isdisjoint(inside) else sorted(set(inside) - used)
+                path, written = self._folder / f"{table}/{name}", _WRITTEN_FOLDER.fullmatch(name)
+                if written and int(written["release"]) <= release.number and path not in used:
+                    inside = {f"{path}/{n}" for n in self._folder.names(f"{table}/{name}")}
+                    unused += [path] if used.isdisjoint(inside) else sorted(inside - used)
         return unused

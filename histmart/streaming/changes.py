@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from histmart.functions.dates import timestamp
 from histmart.functions.predicates import complete
 from histmart.operators.joins import join_one
 from histmart.operators.rows import greatest_per_key
 from histmart.operators.timeline import NEXT, merge_spells, with_next
-from histmart.runtime import side_by_side
 from histmart.sources.store import Draft, TableStore
 from histmart.streaming import runner
 
@@ -34,7 +34,7 @@ def stream_upsert(
     """
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        batch = batch.where(complete(key))
+        batch = draft.stage(greatest_per_key(batch, key, [at]))
         draft.declare(table, batch.schema)
         bucket = runner.key_bucket(draft, table, key, buckets)
         touched = runner.touched_partitions(batch, bucket)
@@ -62,18 +62,17 @@ def stream_change_history(
     log = f"{table}_changes"
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        batch = batch.where(complete([*key, at]))
-        draft.declare(log, batch.schema)
-        if table not in draft:
-            draft.declare(table, versions_from_changes(batch, key, at).schema)
         bucket = runner.key_bucket(draft, table, key, buckets)
+        draft.declare(log, batch.schema)
+        batch = draft.append(log, batch.where(complete([*key, at])))
         touched = runner.touched_partitions(batch, bucket)
-        revised = _revise(draft.read(table, touched), draft.read(log, touched), batch, key, at)
-        side_by_side(
-            store.spark,
-            lambda: runner.rewrite_partitions(draft, table, revised, bucket, touched),
-            lambda: draft.append(log, batch, bucket),
-        )
+        if table in draft:
+            (earliest,) = batch.select(F.min(at)).first()
+            recent = draft.read(log).where(F.col(at) >= timestamp(earliest))
+            revised = _revise(draft.read(table, touched), recent, batch, key, at)
+        else:
+            revised = versions_from_changes(batch, key, at)
+        runner.rewrite_partitions(draft, table, revised, bucket, touched)
 
     return runner.start_merging(changes, store, table, merge, every)
 
@@ -90,18 +89,17 @@ def versions_from_changes(changes: DataFrame, key: Sequence[str], at: str) -> Da
 def _revise(
     history: DataFrame, log: DataFrame, batch: DataFrame, key: Sequence[str], at: str
 ) -> DataFrame:
-    """The history after ``batch``, given the history and the log of changes before it."""
-    earliest = batch.groupBy(*key).agg(F.min(at).alias("_since"))
+    """The history after ``batch``, given the history before it and the log that includes it."""
+    first_changes = batch.groupBy(*key).agg(F.min(at).alias("_since"))
     since = F.col("_since")
-    stored = join_one(history, earliest, key)
+    stored = join_one(history, first_changes, key)
     settled = since.isNull() | (F.isnotnull("valid_to") & (F.col("valid_to") < since))
     running = stored.where(~settled & (F.col("valid_from") < since))
     replayed = (
-        join_one(log, earliest, key, "inner")
+        join_one(log, first_changes, key, "inner")
         .where(F.col(at) >= since)
         .select(batch.columns)
         .union(running.withColumnRenamed("valid_from", at).select(batch.columns))
-        .union(batch)
     )
     unchanged = stored.where(settled).select(history.columns)
     return unchanged.unionByName(versions_from_changes(replayed, key, at))

@@ -29,10 +29,11 @@ def stream_fact_load(
     start = history.valid_from
 
     def merge(batch: DataFrame, draft: Draft) -> None:
+        batch = draft.stage(one_per_start(batch, history))
         month = month_start(start).cast("string")
         months, earliest = batch.select(F.collect_set(month), F.min(start)).first()
         recent = draft.read(FACT).where(F.col(start) >= timestamp(earliest))
-        missing = missing_versions(one_per_start(batch, history), recent, history)
+        missing = missing_versions(batch, recent, history)
         additions = build_fact(missing, read_lookups(draft, spec.star.lookups), spec.star)
         if draft.paths(FACT_ADDITIONS, months):
             known = draft.read(FACT_ADDITIONS, months).unionByName(additions)

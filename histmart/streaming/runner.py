@@ -43,7 +43,7 @@ def start_merging(
     def publish(batch: DataFrame, number: int) -> None:
         with store.publish() as draft:
             if number > draft.progress.get(mark, -1):
-                merge(draft.stage(batch), draft)
+                merge(batch, draft)
                 draft.progress[mark] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

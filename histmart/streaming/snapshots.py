@@ -36,7 +36,7 @@ def stream_snapshot_history(
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         draft.declare(HISTORY, spec.history_schema)
-        draft.declare(SNAPSHOTS, spec.archive_schema)
+        batch = draft.append(SNAPSHOTS, batch, run_label_of(spec.run_column))
         if landed := snapshots.list_runs(batch, spec):
             _merge_rows(batch, landed, draft, spec)
 
@@ -58,21 +58,20 @@ def stream_landing_monitor(
         "null_keys": ~complete(spec.key),
         "late_rows": F.col(landed_at) > F.col(run),
     }
-    tallies = rows.select(
-        run,
-        floor_time(landed_at, width).alias("window_start"),
-        *(counted.cast("long").alias(name) for name, counted in counts.items()),
-    )
+    interval = floor_time(landed_at, width).alias("window_start")
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        draft.declare(LANDING_COUNTS, batch.schema)
+        tallies = [F.count_if(counted).alias(name) for name, counted in counts.items()]
+        added = draft.stage(batch.groupBy(run, interval).agg(*tallies))
+        draft.declare(LANDING_COUNTS, added.schema)
         partition = run_label_of(run)
-        touched = runner.touched_partitions(batch, partition)
-        known = draft.read(LANDING_COUNTS, touched).unionByName(batch)
+        touched = runner.touched_partitions(added, partition)
+        known = draft.read(LANDING_COUNTS, touched).unionByName(added)
         totals = known.groupBy(run, "window_start").agg(*(F.sum(n).alias(n) for n in counts))
         runner.rewrite_partitions(draft, LANDING_COUNTS, totals, partition, touched)
 
-    return runner.start_merging(tallies, store, LANDING_COUNTS, merge, every)
+    needed = rows.select(run, landed_at, *spec.key)
+    return runner.start_merging(needed, store, LANDING_COUNTS, merge, every)
 
 
 def _merge_rows(
@@ -92,12 +91,11 @@ def _merge_rows(
     history, rows = draft.read(HISTORY), draft.read(SNAPSHOTS, labels)
     other_versions = other_rejects = None
     if runs == known:
-        keyed = complete(spec.key)
-        other_versions = without_keys(history, batch, spec.key)
-        other_rejects = without_keys(draft.read(QUARANTINE, labels).where(keyed), batch, spec.key)
-        history = match_keys(history, batch, spec.key)
-        rows = match_keys(rows, batch, spec.key).union(rows.where(~keyed))
-    rows = rows.unionByName(batch)
+        keyed, keys = complete(spec.key), draft.stage(batch.select(*spec.key).distinct())
+        other_versions = without_keys(history, keys, spec.key)
+        other_rejects = without_keys(draft.read(QUARANTINE, labels).where(keyed), keys, spec.key)
+        history = match_keys(history, keys, spec.key)
+        rows = match_keys(rows, keys, spec.key).union(rows.where(~keyed))
     per_run, partition = [spec.run_column], run_label_of(spec.run_column)
     states = draft.stage(snapshots.key_states(rows, spec, per_run))
 
@@ -114,10 +112,7 @@ def _merge_rows(
         rejects = _with_others(rejects, other_rejects)
         runner.rewrite_partitions(draft, QUARANTINE, rejects, partition, labels)
 
-    def write_archive() -> None:
-        draft.append(SNAPSHOTS, batch, partition)
-
-    side_by_side(draft.spark, write_history, write_quarantine, write_archive)
+    side_by_side(draft.spark, write_history, write_quarantine)
     expire_run_logs(draft, spec, runs[-1])
     layout.record_runs(draft, runs)
     layout.mark_revised(draft)
