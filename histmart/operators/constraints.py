@@ -48,21 +48,27 @@ def star_violations(
     ``table_name``, the ``key`` as JSON, ``row_count`` and the ``problem``: ``null_key``,
     ``duplicate``, or ``missing`` for a key that the fact uses and the table lacks.
     """
+    columns = list(dict.fromkeys(name for key in primary_keys.values() for name in key))
+    layout = ", ".join(f"`{name}`" for name in ("table_name", "_held", "_complete", *columns))
 
-    def entries(rows: DataFrame, table: str, held: bool) -> DataFrame:
-        key = primary_keys[table]
-        marks = [complete(key).alias("_complete"), F.lit(held).alias("_held")]
-        return rows.select(F.lit(table).alias("table_name"), *marks, *key)
+    def entry(owner: str, held: bool) -> str:
+        key = primary_keys[owner]
+        filled = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
+        values = ", ".join(f"`{name}`" if name in key else "NULL" for name in columns)
+        return f"'{owner}', {held}, {filled}, {values}"
+
+    def entries(table: str) -> DataFrame:
+        """Each row's own key and, for the fact, the keys that it refers to."""
+        keys = [entry(table, True), *(entry(each, False) for each in parents if table == fact)]
+        return tables[table].selectExpr(f"stack({len(keys)}, {', '.join(keys)}) AS ({layout})")
 
-    held = [entries(tables[table], table, True) for table in primary_keys]
-    used = [entries(tables[fact], parent, False).where("_complete") for parent in parents]
-    columns = list(dict.fromkeys(name for key in primary_keys.values() for name in key))
     problem = F.expr(
         "CASE WHEN NOT _complete THEN 'null_key' WHEN _rows > 1 THEN 'duplicate'"
         " WHEN _rows = 0 THEN 'missing' END"
     )
     return (
-        union_all(held + used, fill_missing=True)
+        union_all(map(entries, primary_keys))
+        .where("_held OR _complete")
         .groupBy("table_name", "_complete", *columns)
         .agg(F.expr("count_if(_held) AS _rows"), F.expr("count_if(NOT _held) AS _uses"))
         .select(

@@ -17,12 +17,16 @@ T = TypeVar("T")
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A backlog repeats the same few hundred generated classes run after run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "histmart", settings: Mapping[str, str] | None = None):
+def build_session(
+    name: str = "histmart", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
