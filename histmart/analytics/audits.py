@@ -117,7 +117,7 @@ def reconcile(
 
     def per_version(table: DataFrame, side: str) -> DataFrame:
         parts = {"ends": F.struct(spec.valid_to), "values": F.struct(*attributes)}
-        spans = [F.array(F.min(part), F.max(part)).alias(f"{side}_{n}") for n, part in parts.items()]
+        spans = [F.array(F.min(p), F.max(p)).alias(f"{side}_{name}") for name, p in parts.items()]
         versions = table.where(complete(spec.key)).groupBy(spec.version_identity)
         return versions.agg(F.count("*").alias(f"{side}_rows"), *spans)
 

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from histmart.functions import dates
@@ -43,14 +43,15 @@ def change_rates(history: DataFrame, spec: HistorySpec) -> DataFrame:
     versions = one_per_start(history.drop(spec.valid_to), spec)
     pairs = with_previous(versions, spec.key, start, *spec.attributes).where(F.isnotnull(PREVIOUS))
 
-    def change(name: str):
+    def change(name: str) -> Column:
         old = f"{PREVIOUS}.{name}"
         nulls = [F.isnull(name).alias("to_null"), F.isnull(old).alias("from_null")]
         return F.when(differs(old, name), F.struct(F.lit(name).alias("column_name"), *nulls))
 
     changes = F.array_compact(F.array([change(name) for name in spec.attributes]))
+    month = dates.month_start(start).alias("month_start")
     return (
-        pairs.select(*spec.key, dates.month_start(start).alias("month_start"), changes.alias("_all"))
+        pairs.select(*spec.key, month, changes.alias("_all"))
         .select(*spec.key, "month_start", F.size("_all").alias("_causes"), F.inline_outer("_all"))
         .where(F.isnotnull("column_name"))
         .groupBy("month_start", "column_name")
@@ -96,7 +97,10 @@ def most_changed(history: DataFrame, spec: HistorySpec, places: int = 10) -> Dat
         .select(spec.version_identity)
         .distinct()
         .groupBy(month, *spec.key)
-        .agg(F.count("*").alias("versions"), F.count_distinct(spec.row_hash).alias("distinct_states"))
+        .agg(
+            F.count("*").alias("versions"),
+            F.count_distinct(spec.row_hash).alias("distinct_states"),
+        )
         # Spark applies a limit on row_number within each task, before it gathers a month.
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)

@@ -13,6 +13,7 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from histmart.errors import RunOrderError, WarehouseError
@@ -24,6 +25,8 @@ from histmart.sources.files import read_declared
 from histmart.sources.jdbc import Database
 from histmart.sources.store import TableStore
 from histmart.spec import HistorySpec, MartSpec
+from histmart.streaming.runner import read_landing
+from histmart.streaming.snapshots import stream_snapshot_history
 
 OPTIONS = {
     "source": {"required": True, "help": "where the input lies"},
@@ -35,7 +38,13 @@ OPTIONS = {
     "history": {"required": True, "help": "the location of the history"},
     "mart": {"required": True, "help": "the location of the mart"},
     "store": {"required": True, "help": "the location of a history, a mart or an archive"},
-    "table": {"required": True, "help": "the name of the table in the store"},
+    "table": {"required": True, "help": "the name of the table"},
+    "lenient": {
+        "action": "store_true",
+        "help": "report the mart's broken keys instead of refusing to publish them",
+    },
+    "landed-at": {"default": "landed_at", "help": "the column that tells when a row arrived"},
+    "every": {"help": "the time between batches, such as '5 minutes'; else catch up and end"},
     "run-time": {
         "required": True,
         "type": datetime.fromisoformat,
@@ -84,6 +93,12 @@ class Context:
         """The history, the mart and their spec, with which every mart job begins."""
         return self.store("history"), self.store("mart"), self.mart_spec
 
+    def database(self) -> Database:
+        """The database. Its options come from a file, to keep a login off the command line."""
+        options_file = self.arguments.options_file
+        options = json.loads(options_file.read_text()) if options_file else {}
+        return Database(self.spark, self.arguments.url, options)
+
     def source(self, schema: StructType | None = None) -> DataFrame:
         """The source, with ``schema`` or else with the columns that its files declare."""
         path, file_format = self.arguments.source, self.arguments.format
@@ -122,10 +137,11 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("source", "format", "history", "mart", "run-time")
+@command("source", "format", "history", "mart", "run-time", "lenient")
 def daily(context: Context) -> None:
     """Apply a snapshot to the history and then to the mart; the first call sets both up."""
-    Warehouse(*context.both_stores()).daily_run(context.snapshot(), context.run_time)
+    warehouse = Warehouse(*context.both_stores(), strict=not context.arguments.lenient)
+    warehouse.daily_run(context.snapshot(), context.run_time)
 
 
 @command("source", "format", "history", "run-time")
@@ -154,6 +170,36 @@ def history_backfill(context: Context) -> None:
     history.backfill_history(context.archive(), context.store("history"), context.history_spec)
 
 
+@command("source", "history", "every")
+def history_stream(context: Context) -> None:
+    """Keep the history current from snapshot rows that land as Parquet files."""
+    spec, arguments = context.history_spec, context.arguments
+    rows = read_landing(context.spark, arguments.source, spec.archive_schema)
+    query = stream_snapshot_history(rows, context.store("history"), spec, arguments.every)
+    query.awaitTermination()
+
+
+@command("source", "format", "history", "landed-at")
+def history_restate(context: Context) -> None:
+    """Correct the history for the rows of an archive that landed after their run."""
+    spec = context.history_spec
+    late = context.source().where(F.col(context.arguments.landed_at) > F.col(spec.run_column))
+    history.restate_history(context.archive(), late, context.store("history"), spec)
+
+
+@command("history")
+def history_retrack(context: Context) -> None:
+    """Migrate the history to the chosen spec, which tracks fewer columns."""
+    history.retrack_history(context.store("history"), context.history_spec)
+
+
+@command("url", "options-file", "table", "history")
+def history_import(context: Context) -> None:
+    """Copy a history out of a database table, to continue it here."""
+    table, store = context.arguments.table, context.store("history")
+    database.import_history(context.database(), table, store, context.history_spec)
+
+
 @command("history", "run-time")
 def history_rollback(context: Context) -> None:
     """Undo a history run and all later ones."""
@@ -200,10 +246,7 @@ def mart_purge_customers(context: Context) -> None:
 @command("mart", "url", "options-file")
 def mart_publish(context: Context) -> None:
     """Replace the mart's tables in a database, and verify what arrived."""
-    options_file = context.arguments.options_file
-    options = json.loads(options_file.read_text()) if options_file else {}
-    target = Database(context.spark, context.arguments.url, options)
-    release = context.store("mart").latest()
+    release, target = context.store("mart").latest(), context.database()
     database.publish_mart(release, target, context.mart_spec)
     database.verify_publication(release, target, context.mart_spec)
 
@@ -212,7 +255,14 @@ def mart_publish(context: Context) -> None:
 def ingest(context: Context) -> None:
     """Add the new deliveries of delimited text in a folder to an archive of snapshots."""
     inbox, schema = context.arguments.source, context.arguments.schema
-    archive.ingest_deliveries(inbox, context.store("store"), schema, context.history_spec.run_column)
+    run_column = context.history_spec.run_column
+    archive.ingest_deliveries(inbox, context.store("store"), schema, run_column)
+
+
+@command("source", "format", "store")
+def change_feed(context: Context) -> None:
+    """Publish the inserts, updates and deletes between the snapshots of an archive."""
+    archive.publish_change_feed(context.archive(), context.store("store"), context.history_spec)
 
 
 @command("source", "store", "table")
@@ -241,7 +291,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, options) in COMMANDS.items():
-        subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        summary = function.__doc__
+        subcommand = subcommands.add_parser(name, help=summary, description=summary)
         subcommand.set_defaults(command=function)
         for option in options:
             subcommand.add_argument(f"--{option}", **OPTIONS[option])

@@ -46,6 +46,21 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"make_dt_interval({span.days}, 0, 0, {span.seconds}.{span.microseconds:06d})")
 
 
+def to_wall_clock(instant: Column, zone: str) -> Column:
+    """What the clocks in ``zone`` show at a timestamp with a zone."""
+    epoch = timestamp(datetime(1970, 1, 1))
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
+def to_instant(clock: Column, zone: str) -> Column:
+    """The reverse of ``to_wall_clock``. A time that the clocks in ``zone`` skip is an error."""
+    text = F.concat(clock.cast("string"), F.lit(f" {zone}"))
+    instant = text.cast("timestamp_ltz")
+    complaint = F.raise_error(F.concat(F.lit("there is no such time as "), text))
+    return F.when(to_wall_clock(instant, zone) != clock, complaint).otherwise(instant)
+
+
 def falls_on(column: str, day: date) -> Column:
     """Whether a timestamp lies on ``day``, as a range that reaches the scan."""
     midnight = datetime.combine(day, time())

@@ -5,14 +5,13 @@ stored fingerprint from the raw row.
 """
 
 from collections.abc import Iterable
-from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histmart.errors import SchemaError
-from histmart.functions.dates import timestamp
+from histmart.functions.dates import to_wall_clock
 from histmart.spec import HASH_NULL_TEXT, HASH_SEPARATOR
 
 _TIMESTAMP_WIDTH = len("yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -46,8 +45,7 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
         case T.TimestampNTZType():
             return _timestamp_text(value)
         case T.TimestampType():
-            epoch = timestamp(datetime(1970, 1, 1))
-            return _timestamp_text(F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch))
+            return _timestamp_text(to_wall_clock(value, "UTC"))
         case T.DoubleType() | T.FloatType():
             return _double_text(value.cast("double"))
         case T.BinaryType():

@@ -71,10 +71,14 @@ def detect_changes(history: DataFrame, snapshot: DataFrame, spec: HistorySpec) -
     * ``deleted``: the key has open versions and is missing from the snapshot.
     * ``conflict``: the key's snapshot rows differ, so nothing opens or closes for it.
     """
-    open_version = F.when(F.isnull(spec.valid_to), F.struct(spec.valid_from, spec.row_hash))
-    stored = latest_starts(
-        history, spec, F.min(open_version).alias("_first"), F.max(open_version).alias("_last")
-    )
+    # Closed versions are most of a history, and only their keys and starts are read.
+    version = F.struct(spec.valid_from, spec.row_hash).alias("_open")
+    starts = [
+        open_versions(history, spec).select(*spec.version_key, version),
+        closed_versions(history, spec).select(spec.version_key),
+    ]
+    extremes = F.min("_open").alias("_first"), F.max("_open").alias("_last")
+    stored = latest_starts(union_all(starts, fill_missing=True), spec, *extremes)
     incoming = scan_snapshot(key_states(snapshot, spec), spec, carry=[CONFLICTING])
 
     first, last, wanted = F.col("_first"), F.col("_last"), _version_to_keep(spec)

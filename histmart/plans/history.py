@@ -63,7 +63,7 @@ def run_history(
             return False
         step = _merge_snapshot if HISTORY in draft else _start_history
         step(draft, snapshot, spec, run_ts)
-        expire_run_logs(draft, spec, run_ts)
+        expire_run_logs(draft, spec)
     return True
 
 
@@ -100,6 +100,7 @@ def backfill_history(
         draft.drop_partitions(DELETED_VERSIONS, lambda run: True)
         draft.progress[_FROM_EMPTY] = True
         layout.record_runs(draft, runs)
+        expire_run_logs(draft, spec)
         layout.mark_revised(draft)
 
 
@@ -133,6 +134,7 @@ def restate_history(
             partial(write_versions, draft, HISTORY, restated, spec),
             partial(draft.replace, QUARANTINE, quarantined, run_label_of(spec.run_column)),
         )
+        expire_run_logs(draft, spec)
         layout.mark_revised(draft)
 
 
@@ -174,9 +176,10 @@ def retrack_history(store: TableStore, spec: HistorySpec) -> DataFrame:
     return annotated
 
 
-def expire_run_logs(draft: Draft, spec: HistorySpec, as_of: datetime) -> None:
+def expire_run_logs(draft: Draft, spec: HistorySpec) -> None:
     """Drop the quarantined rows and deleted versions of runs beyond the retention period."""
-    if cutoff := spec.cutoff(as_of):
+    runs = layout.finished_runs(draft)
+    if runs and (cutoff := spec.cutoff(runs[-1])):
         for log in (QUARANTINE, DELETED_VERSIONS):
             draft.drop_partitions(log, lambda run: run <= run_label(cutoff))
 
@@ -200,6 +203,7 @@ def _start_history(draft: Draft, snapshot: DataFrame, spec: HistorySpec, run_ts:
         lambda: draft.replace(HISTORY, opened, layout.OPEN_PARTITION),
         lambda: _quarantine(draft, snapshot, states.where(snapshots.CONFLICTING), spec, run_ts),
     )
+    draft.declare(DELETED_VERSIONS, opened.select(spec.version_identity).schema)
     draft.progress[_FROM_EMPTY] = True
 
 

@@ -39,10 +39,10 @@ def correct_customers(
     key, attributes = spec.history.key, spec.customer_attributes
     latest = greatest_per_key(corrections, key, [at, *attributes])
     with mart.publish() as draft:
-        corrected = overwrite.apply_corrections(draft.read(CUSTOMERS), latest, key, attributes)
-        draft.replace(CUSTOMERS, corrected)
+        customers = draft.read(CUSTOMERS)
+        draft.replace(CUSTOMERS, overwrite.apply_corrections(customers, latest, key, attributes))
         annotated = draft.read(CUSTOMERS)
-        draft.keep_columns(CUSTOMERS, spec.customer_columns)
+        draft.keep_columns(CUSTOMERS, customers.columns)
     return annotated
 
 

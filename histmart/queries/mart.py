@@ -66,9 +66,8 @@ def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     weekdays = calendar.select(F.col(DATE_ID).alias("valid_from_id"), "weekday_name")
     flat = lookup_values(_fact_with_emails(release), star.read_lookups(release, LOOKUPS))
     members = [name for lookup in LOOKUPS for name in (lookup.id_column, *lookup.columns)]
-    return join_one(flat, weekdays, ["valid_from_id"]).select(
-        "entity_id", "row_hash", "email", "status", *members, *FLAGS, "valid_from", *weekdays.columns
-    )
+    version = ["entity_id", "row_hash", "email", "status", *members, *FLAGS, "valid_from"]
+    return join_one(flat, weekdays, ["valid_from_id"]).select(*version, *weekdays.columns)
 
 
 def warehouse_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,10 @@ WITH loaded AS {sql.CURRENT_VERSIONS}, {sql.new_lookups("loaded")}
 SELECT f.*, email FROM {sql.fact_rows("loaded", "new_")} f JOIN loaded USING (entity_id)
 """
 
-FACT_BUILD = f"SELECT * FROM {sql.fact_rows(f'(FROM entity_history WHERE {sql.OPENED_IN_LAST_RUN})')}"
+FACT_BUILD = f"""
+WITH opened AS (FROM entity_history WHERE {sql.OPENED_IN_LAST_RUN})
+SELECT * FROM {sql.fact_rows("opened")}
+"""
 
 FACT_APPEND = f"SELECT * FROM fact_versions UNION ALL SELECT * FROM {_not_loaded(sql.DAILY_DELTA)}"
 

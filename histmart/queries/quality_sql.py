@@ -15,11 +15,15 @@ GROUP BY run_ts, entity_id
 HAVING entity_id IS NULL OR count(*) > 1
 """
 
+_DIMENSION_KEYS = " UNION ALL ".join(
+    f"SELECT '{table}', {key}, NULL FROM {table}" for table, key in DIMENSION_KEYS.items()
+)
+
 CHECK_PRIMARY_KEY = f"""
 WITH keys(table_name, key_id, valid_from) AS (
     SELECT 'entity_history', entity_id, valid_from FROM entity_history
     UNION ALL SELECT 'fact_versions', entity_id, valid_from FROM fact_versions
-    {" ".join(f"UNION ALL SELECT '{t}', {key}, NULL FROM {t}" for t, key in DIMENSION_KEYS.items())})
+    UNION ALL {_DIMENSION_KEYS})
 SELECT *, if(key_id IS NULL, 'null_key', 'duplicate') AS problem, count(*) AS row_count
 FROM keys
 GROUP BY ALL

@@ -25,6 +25,11 @@ class Folder:
         found = (entries[i].getPath().getName() for i in range(len(entries)))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest file name that matches a glob, without fetching all the others."""
+        matches = self._files.globStatus(self._hadoop_path(self / pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self / name))

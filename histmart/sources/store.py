@@ -223,11 +223,11 @@ class TableStore:
 
     def latest(self) -> Release:
         """The last published release; an empty one with the number 0 before the first."""
-        names = self._folder.names(_RELEASES)
-        if not names:
+        name = self._folder.last_match(f"{_RELEASES}/[0-9]*.json")
+        if name is None:
             return Release(self.spark, self._folder, 0, {"tables": {}, "progress": {}})
-        content = json.loads(self._folder.read_text(f"{_RELEASES}/{names[-1]}"))
-        return Release(self.spark, self._folder, int(names[-1].removesuffix(".json")), content)
+        content = json.loads(self._folder.read_text(f"{_RELEASES}/{name}"))
+        return Release(self.spark, self._folder, int(name.removesuffix(".json")), content)
 
     def read(self, table: str) -> DataFrame:
         """A table of the latest release."""

@@ -18,6 +18,10 @@ from histmart.operators.timeline import NEXT, merge_spells, with_next
 from histmart.sources.store import Draft, TableStore
 from histmart.streaming import runner
 
+# Every batch adds a folder to the log of changes. Beyond this many, the log is rewritten in time
+# order, which also lets later batches skip its old files.
+MOST_LOG_FOLDERS = 200
+
 
 def stream_upsert(
     changes: DataFrame,
@@ -73,6 +77,8 @@ def stream_change_history(
         else:
             revised = versions_from_changes(batch, key, at)
         runner.rewrite_partitions(draft, table, revised, bucket, touched)
+        if len(draft.paths(log)) > MOST_LOG_FOLDERS:
+            draft.replace(log, draft.read(log).orderBy(at))
 
     return runner.start_merging(changes, store, table, merge, every)
 

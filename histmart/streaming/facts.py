@@ -9,7 +9,7 @@ from histmart.operators.facts import build_fact, missing_versions
 from histmart.operators.versions import one_per_start
 from histmart.plans.layout import FACT
 from histmart.plans.star import read_lookups
-from histmart.sources.store import Draft, TableStore
+from histmart.sources.store import Draft, Release, TableStore
 from histmart.spec import MartSpec
 from histmart.streaming import runner
 
@@ -41,3 +41,11 @@ def stream_fact_load(
         runner.rewrite_partitions(draft, FACT_ADDITIONS, additions, month, set(months))
 
     return runner.start_merging(versions, mart, FACT_ADDITIONS, merge, every)
+
+
+def fact_with_additions(release: Release, spec: MartSpec) -> DataFrame:
+    """The fact plus the streamed rows that no refresh has loaded into it since."""
+    fact = release.read(FACT)
+    if FACT_ADDITIONS not in release:
+        return fact
+    return fact.unionByName(missing_versions(release.read(FACT_ADDITIONS), fact, spec.history))

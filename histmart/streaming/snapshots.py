@@ -113,8 +113,8 @@ def _merge_rows(
         runner.rewrite_partitions(draft, QUARANTINE, rejects, partition, labels)
 
     side_by_side(draft.spark, write_history, write_quarantine)
-    expire_run_logs(draft, spec, runs[-1])
     layout.record_runs(draft, runs)
+    expire_run_logs(draft, spec)
     layout.mark_revised(draft)
 
 

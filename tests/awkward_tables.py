@@ -33,10 +33,10 @@ _INSTANTS = """
     2025-12-31T12:00 2026-02-28T12:00 2026-03-01T00:00 2026-03-01T06:00 2026-03-02T00:00
     2026-03-02T06:00 2026-03-02T12:00 2026-03-03T00:00
 """
-_NUDGES = [timedelta(microseconds=n) for n in (0, 0, 0, -1, 1, 20_000_000, -60_000_000, -60_000_001)]
+_NUDGES = [timedelta(seconds=n) for n in (0, 0, 0, -1e-6, 1e-6, 20, -60, -60.000001)]
 
-TEXTS = [None, "", " ", "NULL", "a", "A", "a ", "ü", "ü", "～", "\U0001f4de"]
-NOTES = [*TEXTS, '"', '""', 'a;"b"', "\\", '\\"', "\\N", "\n", "\r", "x\r\ny", "#c", "\t", "﻿z"]
+TEXTS = [None, "", " ", "NULL", "a", "A", "a ", "ü", "u\u0308", "\uff5e", "\U0001f4de"]
+NOTES = [*TEXTS, '"', '""', 'a;"b"', "\\", '\\"', "\\N", "\n", "\r", "x\r\ny", "#c", "\ufeffz"]
 EMAILS = [
     *(None, "", "NULL", "-777", "@x.example", "a@@x.example", "a b@x.example", "x@y.example\n"),
     *(sales.PLACEHOLDER_EMAIL.upper(), " MÜLLER@x.example ", "müller@x.example"),
@@ -71,7 +71,7 @@ class _Generator(random.Random):
             "entity_history": history,
             "fact_versions": [self.fact_row(row) for row in self.choices(history, k=600)],
             "deleted_stage": self.choices(history, k=60),
-            "dim_customer": [(key, self.email()) for key in self.sample([HOT_KEY, *KEYS[1:], 99], 50)],
+            "dim_customer": self.customers(),
             "dim_address": self.members(TEXTS),
             "dim_phone": self.members(TEXTS),
             "dim_route": self.members(TEXTS),
@@ -102,6 +102,9 @@ class _Generator(random.Random):
     def rows(self, count: int, *columns) -> list[tuple]:
         return [tuple(column() for column in columns) for _ in range(count)]
 
+    def customers(self) -> list[tuple]:
+        return [(key, self.email()) for key in self.sample([HOT_KEY, *KEYS[1:], 99], 50)]
+
     def members(self, *pools: list) -> list[tuple]:
         return [(n, *map(self.choice, pools)) for n in self.sample(range(1, 16), 12)]
 

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from histmart import TableStore, build_session
 from histmart.operators.joins import SMALLEST_PIECE_SETTING
 
+# The tests run many short jobs, which end before the JVM's optimizing compiler would pay off.
+QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Makes small tables take the paths of large ones: no broadcasts, and hot keys cut in pieces.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,7 +44,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_WARM_UP,
             "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "4",

@@ -6,6 +6,7 @@ from histmart import TableStore
 from histmart.cli import COMMANDS, main
 from histmart.plans.layout import CUSTOMERS, FACT, HISTORY
 from histmart.sources.jdbc import embedded_database
+from tests import by_hand
 from tests.comparison import assert_same_rows
 from tests.samples import ITEMS, at, frame, item_version
 
@@ -58,6 +59,27 @@ def test_taking_over_an_existing_history(spark, run, tmp_path, capsys):
     assert all(path.startswith(unused) for t in after_run.tables for path in after_run.paths(t))
 
 
+@pytest.mark.parametrize(
+    "lines",
+    [
+        ["history-backlog --source ~/all"],
+        ["history-stream --source ~/all"],
+        ["history-backfill --source ~/punctual", "history-restate --source ~/all"],
+    ],
+    ids=["backlog", "stream", "restated"],
+)
+def test_every_way_to_a_history_gives_the_same(spark, run, tmp_path, lines):
+    monday, tuesday = at("2025-01-06 06:00"), at("2025-01-07 06:00")
+    rows = [(1, "red", None, monday, monday), (1, "blue", None, tuesday, tuesday)]
+    late = (2, "red", None, monday, tuesday)
+    schema = f"{ITEMS.archive_schema.toDDL()}, landed_at timestamp_ntz"
+    frame(spark, rows, schema).write.parquet(str(tmp_path / "punctual"))
+    frame(spark, [*rows, late], schema).write.parquet(str(tmp_path / "all"))
+    assert [run(f"{line} --history ~/h") for line in lines] == [0] * len(lines)
+    expected = by_hand.after_runs({monday: [rows[0][:3], late[:3]], tuesday: [rows[1][:3]]})
+    assert_same_rows(TableStore(spark, str(tmp_path / "h")).read(HISTORY), expected)
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit):

@@ -91,7 +91,8 @@ def test_weekends_and_date_keys(spark):
 
 def test_intervals_ignore_daylight_saving(spark):
     moments = [at("2025-03-09 02:39:59.999999"), at("1969-12-31 23:59:59")]
-    starts = evaluate(spark, moments, "timestamp_ntz", dates.floor_time("value", timedelta(minutes=10)))
+    floored = dates.floor_time("value", timedelta(minutes=10))
+    starts = evaluate(spark, moments, "timestamp_ntz", floored)
     assert starts == [at("2025-03-09 02:30"), at("1969-12-31 23:50")]
 
 

@@ -135,7 +135,8 @@ def test_repair_sets_aside_what_it_cannot_mend(store):
     start_with(store, [sound, keyless, inverted])
     jobs.repair_history(store, ITEMS)
     assert_same_rows(store.read(HISTORY), [sound])
-    assert_same_rows(store.read(layout.SET_ASIDE), [(*keyless, "null_key"), (*inverted, "inverted")])
+    set_aside = [(*keyless, "null_key"), (*inverted, "inverted")]
+    assert_same_rows(store.read(layout.SET_ASIDE), set_aside)
 
 
 def test_runs_go_on_without_new_versions_after_retracking(spark, store):
@@ -148,9 +149,9 @@ def test_runs_go_on_without_new_versions_after_retracking(spark, store):
 
 
 def test_a_source_of_nothing_but_keys_with_its_own_column_names(spark, store):
-    names = {"valid_from": "GÜLTIG VON", "valid_to": "GÜLTIG BIS", "row_hash": "Prüfsumme"}
+    names = {"valid_from": "Début", "valid_to": "Date de fin", "row_hash": "Empreinte"}
     spec = replace(ITEMS.without("owner"), key=("id", "colour"), **names)
     jobs.run_history(snapshot(spark, [(1, "red"), (1, "blue")], spec), store, spec, RUNS[0])
     jobs.run_history(snapshot(spark, [(1, "red"), (1, None)], spec), store, spec, RUNS[1])
-    found = store.read(HISTORY).select("colour", "GÜLTIG BIS")
+    found = store.read(HISTORY).select("colour", "Date de fin")
     assert_same_rows(found, [("red", None), ("blue", at("2025-03-03 05:59"))])

@@ -19,6 +19,8 @@ from tests.samples import ITEMS, at, frame, item_version
 
 RUNS = [at(f"{day} 06:00") for day in ("2025-01-06", "2025-03-03", "2025-06-02", "2026-03-09")]
 
+GAPLESS = replace(ITEMS, close_offset=timedelta(0), retention=None)
+
 # What one snapshot can hold for a key: nothing, a row, a repeated row, or differing rows.
 SIGHTINGS = [[], ["red"], ["blue"], ["red", "red"], ["red", "blue"], [None, "NULL"]]
 
@@ -27,9 +29,7 @@ def history_of(spark, rows):
     return frame(spark, rows, ITEMS.history_schema)
 
 
-@pytest.mark.parametrize(
-    "spec", [ITEMS, replace(ITEMS, close_offset=timedelta(0), retention=None)], ids=["usual", "gapless"]
-)
+@pytest.mark.parametrize("spec", [ITEMS, GAPLESS], ids=["usual", "gapless"])
 def test_replay_of_every_possible_life_of_a_key(spark, spec):
     lives = list(product(SIGHTINGS, repeat=len(RUNS)))
     snapshots = {

@@ -82,7 +82,7 @@ def test_spells_across_minutes(spark):
 
 
 def test_ids_follow_code_points_with_nulls_first(spark):
-    texts = ["", "B", "a", "～", "\U0001f4de", *(f"n{number}" for number in range(500))]
+    texts = ["", "B", "a", "\uff5e", "\U0001f4de", *(f"n{number}" for number in range(500))]
     shuffled = random.Random(0).sample([None, *texts], len(texts) + 1)
     members = frame(spark, zip(shuffled), "name string")
     numbered = assign_surrogate_keys(members, ["name"], "id", start=10)
@@ -95,7 +95,8 @@ def test_both_ways_of_finding_the_covering_version(spark, longest_list):
     generator = random.Random(2)
 
     def moment():
-        return ORIGIN + timedelta(microseconds=generator.randrange(10 ** generator.randrange(1, 15)))
+        magnitude = 10 ** generator.randrange(1, 15)
+        return ORIGIN + timedelta(microseconds=generator.randrange(magnitude))
 
     starts = {(generator.choice([0, 0, 0, 1, 2, None]), moment()) for _ in range(150)}
     history = [

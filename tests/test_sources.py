@@ -7,8 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from histmart import TableStore, read_declared
+from histmart import Database, TableStore, read_declared, schema_of
 from histmart.errors import (
     ConcurrentPublishError,
     ConstraintError,
@@ -174,6 +175,51 @@ def test_the_database_filters_the_open_versions(spark, capsys):
     assert "PushedFilters: [*IsNull(valid_to)]" in capsys.readouterr().out
 
 
+def test_a_history_can_move_out_of_its_database(spark, store):
+    stored = [item_version(1, "red", at("2025-01-06"), at("2025-02-01 05:59"))]
+    with embedded_database(spark) as source:
+        database.append_history(frame(spark, stored, ITEMS.history_schema), source, "items", ITEMS)
+        database.import_history(source, "items", store, ITEMS)
+    assert_same_rows(store.read(layout.HISTORY), stored)
+
+
+def test_an_append_whose_task_wrote_twice_adds_nothing(spark, monkeypatch):
+    writer = Database._writer
+
+    def doubling_writer(target, table, rows, types):
+        return writer(target, table, rows.union(rows), types)
+
+    with embedded_database(spark) as target:
+        target.append("numbers", numbers(spark, 1))
+        monkeypatch.setattr(Database, "_writer", doubling_writer)
+        with pytest.raises(ConstraintError, match="4 rows arrived instead of 2"):
+            target.append("numbers", numbers(spark, 2, 3))
+        assert_same_rows(target.read("numbers", numbers(spark).schema), [(1,)])
+
+
+@pytest.fixture
+def jvm_in_berlin(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.usefixtures("jvm_in_berlin")
+def test_the_database_holds_wall_clock_times_in_any_jvm_zone(spark):
+    texts = ["2025-10-26 00:00:00.0", "2025-10-26 02:30:00.0", "2026-01-01 06:00:00.000001", None]
+    rows = frame(spark, [(text and at(text),) for text in texts], "moment timestamp_ntz")
+    as_stored = 'SELECT CAST("moment" AS VARCHAR(30)) AS "moment" FROM times'
+    with embedded_database(spark) as target:
+        target.replace("times", rows)
+        assert_same_rows(target.read("times", rows.schema), rows)
+        assert_same_rows(target.query(as_stored, schema_of(moment=StringType())), list(zip(texts)))
+        skipped = frame(spark, [(at("2025-03-30 02:30"),)], rows.schema)
+        with pytest.raises(PySparkException, match="no such time as 2025-03-30 02:30"):
+            target.append("times", skipped)
+
+
 def test_rows_that_were_published_twice_are_noticed(spark):
     release = tables.mart_store(spark, data_folder("sf0.001")).latest()
     with embedded_database(spark) as target:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from histmart import TableStore, sales
+from histmart.operators.overwrite import upsert
 from histmart.plans.layout import FACT, HISTORY, QUARANTINE
 from histmart.streaming import changes, facts, snapshots
 from histmart.streaming.runner import read_landing
@@ -19,6 +20,7 @@ from tests.comparison import assert_same_rows
 from tests.samples import COLOUR, ITEM_MART, ITEMS, arrow_table, at, frame, item_version
 
 START = at("2025-03-09 02:00")
+KEY = ["entity_id"]
 
 
 @pytest.fixture
@@ -58,17 +60,21 @@ def test_a_late_older_correction_never_overwrites_a_newer_one(spark, store, land
     for batch in batches:
         before = store.latest()
         stream = land(batch, sales.CORRECTION_SCHEMA)
-        changes.stream_upsert(stream, store, "dim", ["entity_id"], "changed_at").awaitTermination()
+        changes.stream_upsert(stream, store, "dim", KEY, "changed_at").awaitTermination()
     latest = {row[0]: row for row in winners(batches)}
     assert_same_rows(store.read("dim"), [*latest.values(), (99, "z", None)])
     assert len(set(before.paths("dim")) - set(store.latest().paths("dim"))) == 1
 
+    refreshed = upsert(store.read("dim"), frame(spark, [(3, "y")], sales.CUSTOMER_SCHEMA), KEY)
+    assert_same_rows(refreshed.where("entity_id = 3"), [(3, "y", latest[3][2])])
 
-def test_late_changes_take_their_place_in_the_history(store, land):
+
+def test_late_changes_take_their_place_in_the_history(store, land, monkeypatch):
+    monkeypatch.setattr(changes, "MOST_LOG_FOLDERS", 1)
     batches = corrections(1)
     for batch in batches:
         stream = land(batch, sales.CORRECTION_SCHEMA)
-        query = changes.stream_change_history(stream, store, "emails", ["entity_id"], "changed_at")
+        query = changes.stream_change_history(stream, store, "emails", KEY, "changed_at")
         query.awaitTermination()
     opening = [next(spell) for _, spell in groupby(winners(batches), lambda row: row[:2])]
     expected = [
@@ -76,6 +82,7 @@ def test_late_changes_take_their_place_in_the_history(store, land):
         for row, following in zip(opening, [*opening[1:], (None,)], strict=True)
     ]
     assert_same_rows(store.read("emails"), expected)
+    assert len(store.latest().paths("emails_changes")) == 1
 
 
 def test_the_history_is_right_after_every_batch_of_snapshot_rows(store, land):
@@ -106,14 +113,21 @@ def test_the_greatest_fingerprint_wins_however_late(spark, store, land):
         draft.replace(FACT, frame(spark, [(2, START)], "id long, valid_from timestamp_ntz"))
         draft.replace(COLOUR.table, frame(spark, [], "colour_id long, colour string"))
     for batch in ([tied[1], loaded, other], [tied[2], item_version(None, "a", START)], [tied[0]]):
-        facts.stream_fact_load(land(batch, ITEMS.history_schema), store, ITEM_MART).awaitTermination()
+        stream = land(batch, ITEMS.history_schema)
+        facts.stream_fact_load(stream, store, ITEM_MART).awaitTermination()
     added = store.read(facts.FACT_ADDITIONS).select("id", "row_hash")
     assert_same_rows(added, [(1, tied[2][-1]), (3, other[-1])])
 
+    with store.publish() as draft:
+        draft.replace(FACT, draft.read(facts.FACT_ADDITIONS).where("id = 3"))
+    whole = facts.fact_with_additions(store.latest(), ITEM_MART)
+    assert_same_rows(whole.select("id", "row_hash"), added)
+
 
 def test_no_stop_loses_a_batch_or_counts_it_twice(spark, store, land):
     def monitor(target, stream):
-        snapshots.stream_landing_monitor(stream, target, sales.HISTORY, "landed_at").awaitTermination()
+        query = snapshots.stream_landing_monitor(stream, target, sales.HISTORY, "landed_at")
+        query.awaitTermination()
 
     def fail(draft):
         raise OSError("stopped before publishing")
