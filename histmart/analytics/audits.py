@@ -53,7 +53,7 @@ def interval_problems(history: DataFrame, spec: HistorySpec) -> DataFrame:
         "overlapping": F.count_if(runs_past(spec, F.col(f"{NEXT}.{start}"))),
     }
     return (
-        join_one(distinct, starts, spec.version_key, "inner")
+        join_one(distinct, starts, spec.version_key, "inner", keys_like=keyed)
         .groupBy(spec.version_key)
         .agg(*(count.alias(name) for name, count in per_start.items()))
         .groupBy(*spec.key)

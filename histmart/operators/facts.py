@@ -57,10 +57,7 @@ def refresh_fact(
     starts just after midnight.
     """
     spec = mart.history
-    candidates = versions.open_versions(fact, spec).unionByName(additions)
-    candidates = versions.end_superseded(candidates, fact.unionByName(additions), spec, run_ts)
-    candidates = versions.end_listed(candidates, deleted, spec, run_ts)
-    whole = versions.closed_versions(fact, spec).unionByName(candidates)
+    whole = versions.close_superseded(fact.unionByName(additions), spec, run_ts, listed=deleted)
     keyed = set_end_keys(whole, mart, spec.close_time(run_ts).date())
     return versions.purge_expired(keyed, spec, run_ts)
 

@@ -1,9 +1,9 @@
 """Merging one full snapshot into a type-2 history.
 
-A run has two halves. ``detect_changes`` reduces the snapshot and the history to one row per key
-each, compares them, and keeps the few keys that need attention. ``apply_changes`` then touches
-only those keys' open versions. ``apply_snapshot`` is both in one plan; the history job stores
-the changes in between, because three tables are derived from them.
+A run has three steps. ``detect_changes`` reduces the snapshot and the history to one row per key
+each, compares them, and keeps the few keys that need attention. ``judge_versions`` ends those
+keys' outdated versions, and ``opened_versions`` gives their new ones. ``apply_snapshot`` is all
+three in one plan; the history job stores each step's result, so that none is computed twice.
 """
 
 from datetime import datetime
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from histmart.functions.dates import timestamp
 from histmart.functions.predicates import complete
-from histmart.operators.joins import join_one, match_keys, measured, without_keys
+from histmart.operators.joins import join_one, without_keys
 from histmart.operators.rows import union_all
 from histmart.operators.snapshots import CONFLICTING, key_states, scan_snapshot
 from histmart.operators.versions import (
@@ -33,6 +33,9 @@ DELETED = "deleted"
 CONFLICT = "conflict"
 SEVERAL_OPEN = "several_open"
 
+VERDICT = "verdict"
+CONFIRMED = "confirmed"
+
 INVERTED_INTERVAL = "the run would end a version before its start"
 
 
@@ -101,45 +104,52 @@ def changes_of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
     return changes.where(F.col(CHANGE).isin(*kinds))
 
 
-def apply_changes(
+def judge_versions(
     history: DataFrame, changes: DataFrame, spec: HistorySpec, run_ts: datetime
 ) -> DataFrame:
-    """The whole next history, given the result of ``detect_changes``.
+    """The retained versions with the ends that a run gives them, and with a ``verdict``.
 
-    Open versions without a key are closed, since no snapshot can confirm them. Evaluating the
-    result fails if a version would end before its start.
+    It is ``deleted`` where a version ends because its key is gone, ``confirmed`` where one of a
+    key's several open versions stays open, and null otherwise. An open version without a key
+    counts as deleted. Evaluating the result fails if a version would end before its start.
     """
-    candidates = open_versions(history, spec)
-    verdicts = changes_of_kind(changes, CHANGED, SEVERAL_OPEN, DELETED).select(
+    to_keep = changes_of_kind(changes, CHANGED, SEVERAL_OPEN, DELETED).select(
         *spec.key, _version_to_keep(spec).alias("_keep")
     )
-    ends = ~complete(spec.key) | (F.struct(spec.valid_from, spec.row_hash) != F.col("_keep"))
-    end = F.when(ends, checked_end(spec, timestamp(spec.close_time(run_ts))))
-    judged = join_one(candidates, verdicts, spec.key).withColumn(spec.valid_to, end).drop("_keep")
-
-    undecided = measured(changes_of_kind(changes, SEVERAL_OPEN))
-    wanted = undecided.withColumnRenamed(LATEST_START, spec.valid_from)
-    confirmed = match_keys(candidates.select(spec.version_identity), wanted, spec.version_identity)
-    opening = changes_of_kind(changes, NEW, CHANGED).unionByName(
-        without_keys(undecided, confirmed, spec.key)
-    )
-    parts = [closed_versions(history, spec), judged, stamp_validity(opening, spec, run_ts)]
-    return purge_expired(union_all(parts), spec, run_ts)
+    keyless = ~complete(spec.key)
+    outdated = keyless | (F.struct(spec.valid_from, spec.row_hash) != F.col("_keep"))
+    gone = outdated & F.col("_keep")[spec.row_hash].isNull()
+    outcome = {
+        spec.valid_to: F.when(outdated, checked_end(spec, timestamp(spec.close_time(run_ts)))),
+        VERDICT: F.when(gone, DELETED).when(~outdated, CONFIRMED),
+    }
+    judged = join_one(open_versions(history, spec), to_keep, spec.key).withColumns(outcome)
+    whole = union_all([closed_versions(history, spec), judged.drop("_keep")], fill_missing=True)
+    return purge_expired(whole, spec, run_ts)
+
+
+def opened_versions(
+    changes: DataFrame, judged: DataFrame, spec: HistorySpec, run_ts: datetime
+) -> DataFrame:
+    """The run's new versions: one for each changed snapshot row that no version confirms."""
+    confirmed = judged.where(F.col(VERDICT) == CONFIRMED).select(*spec.key).distinct()
+    unmatched = changes_of_kind(changes, SEVERAL_OPEN).join(confirmed, list(spec.key), "left_anti")
+    opening = changes_of_kind(changes, NEW, CHANGED).unionByName(unmatched)
+    return stamp_validity(opening, spec, run_ts)
 
 
-def deleted_versions(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The same as ``detect_deleted``, from the run's changes instead of its whole snapshot."""
-    candidates = open_versions(history, spec).select(spec.version_identity)
-    gone = measured(changes_of_kind(changes, DELETED).select(*spec.key, CHANGE))
-    marked = join_one(candidates, gone, spec.key)
-    return marked.where(F.isnotnull(CHANGE) | ~complete(spec.key)).drop(CHANGE)
+def deleted_versions(judged: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The same as ``detect_deleted``, read off the verdicts instead of joined anew."""
+    return judged.where(F.col(VERDICT) == DELETED).select(spec.version_identity)
 
 
 def apply_snapshot(
     history: DataFrame, snapshot: DataFrame, spec: HistorySpec, run_ts: datetime
 ) -> DataFrame:
     """The whole history after one run: insert, close and purge. A second run changes nothing."""
-    return apply_changes(history, detect_changes(history, snapshot, spec), spec, run_ts)
+    changes = detect_changes(history, snapshot, spec)
+    judged = judge_versions(history, changes, spec, run_ts)
+    return judged.drop(VERDICT).unionByName(opened_versions(changes, judged, spec, run_ts))
 
 
 def checked_end(spec: HistorySpec, end: Column) -> Column:

@@ -86,7 +86,10 @@ def measured(lookup: DataFrame) -> DataFrame:
     Spark estimates a selection to be as large as the table. Writing it to the shared folder
     shows whether it can be broadcast, which spares the other side its shuffle.
     """
-    return lookup if fits_broadcast(lookup) else Staging(lookup.sparkSession).write(lookup)
+    if fits_broadcast(lookup):
+        return lookup
+    # One nearly empty file per task would make a few rows look large.
+    return Staging(lookup.sparkSession).write(lookup.hint("rebalance"))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

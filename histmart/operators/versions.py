@@ -47,12 +47,17 @@ def current_versions(versions: DataFrame, spec: HistorySpec) -> DataFrame:
     return latest_versions(open_versions(versions, spec), spec)
 
 
-def passed_over(versions: DataFrame, current: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The open versions outside ``current``, with the ``reason``: ``null_key`` or ``outranked``."""
-    rank = F.struct(spec.valid_from, spec.row_hash)
-    chosen = current.select(*spec.key, rank.alias("_chosen"))
+def passed_over(versions: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The open versions that are not current, for the ``reason`` ``null_key`` or ``outranked``."""
+    candidates, rank = open_versions(versions, spec), F.struct(spec.valid_from, spec.row_hash)
+    contested = (
+        candidates.groupBy(*spec.key)
+        .agg(F.min(rank).alias("_least"), F.max(rank).alias("_chosen"))
+        .where(F.col("_least") != F.col("_chosen"))
+        .drop("_least")
+    )
     reason = F.when(~complete(spec.key), "null_key").when(rank != F.col("_chosen"), "outranked")
-    compared = join_one(open_versions(versions, spec), chosen, spec.key)
+    compared = join_one(candidates, measured(contested), spec.key)
     return compared.select(*versions.columns, reason.alias(REASON)).where(F.isnotnull(REASON))
 
 
@@ -88,18 +93,29 @@ def find_superseded(versions: DataFrame, spec: HistorySpec) -> DataFrame:
     return compared.where(F.col(spec.valid_from) < F.col(LATEST_START)).select(versions.columns)
 
 
-def close_superseded(versions: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
-    """The whole table, with an end on the open versions whose key has a later version."""
-    ended = end_superseded(open_versions(versions, spec), versions, spec, run_ts)
-    return closed_versions(versions, spec).unionByName(ended)
+def close_superseded(
+    versions: DataFrame, spec: HistorySpec, run_ts: datetime, listed: DataFrame | None = None
+) -> DataFrame:
+    """The whole table, with an end on the open versions whose key has a later version.
+
+    With ``listed``, the work of ``close_listed`` is done in the same pass.
+    """
+    candidates = open_versions(versions, spec)
+    open_start = F.when(F.isnull(spec.valid_to), F.col(spec.valid_from))
+    marked = _with_later_start(candidates, versions, spec, open_start)
+    ends = F.col(spec.valid_from) < F.col(LATEST_START)
+    if listed is not None:
+        marked = _mark_listed(marked, listed, [spec.row_hash, spec.valid_from], candidates)
+        ends |= F.isnotnull(_LISTED)
+    return _with_ends(versions, marked, spec, run_ts, ends)
 
 
 def close_listed(
     versions: DataFrame, listed: DataFrame, spec: HistorySpec, run_ts: datetime
 ) -> DataFrame:
     """The whole table, with an end on the open versions named by fingerprint and start."""
-    ended = end_listed(open_versions(versions, spec), listed, spec, run_ts)
-    return closed_versions(versions, spec).unionByName(ended)
+    marked = _mark_listed(open_versions(versions, spec), listed, [spec.row_hash, spec.valid_from])
+    return _with_ends(versions, marked, spec, run_ts, F.isnotnull(_LISTED))
 
 
 def close_absent(
@@ -107,26 +123,7 @@ def close_absent(
 ) -> DataFrame:
     """The whole table, with an end on the open versions whose key is not in the snapshot."""
     marked = _mark_listed(open_versions(versions, spec), snapshot, spec.key)
-    ended = _end_where(marked, spec, run_ts, F.isnull(_LISTED)).drop(_LISTED)
-    return closed_versions(versions, spec).unionByName(ended)
-
-
-def end_superseded(
-    candidates: DataFrame, versions: DataFrame, spec: HistorySpec, run_ts: datetime
-) -> DataFrame:
-    """``close_superseded`` for ``candidates`` among ``versions``, to chain it with other steps."""
-    open_start = F.when(F.isnull(spec.valid_to), F.col(spec.valid_from))
-    compared = _with_later_start(candidates, versions, spec, open_start)
-    superseded = F.col(spec.valid_from) < F.col(LATEST_START)
-    return _end_where(compared, spec, run_ts, superseded).drop(LATEST_START)
-
-
-def end_listed(
-    candidates: DataFrame, listed: DataFrame, spec: HistorySpec, run_ts: datetime
-) -> DataFrame:
-    """``close_listed`` for ``candidates`` only, to chain it with other steps."""
-    marked = _mark_listed(candidates, listed, [spec.row_hash, spec.valid_from])
-    return _end_where(marked, spec, run_ts, F.isnotnull(_LISTED)).drop(_LISTED)
+    return _with_ends(versions, marked, spec, run_ts, F.isnull(_LISTED))
 
 
 def retained(spec: HistorySpec, as_of: datetime) -> Column:
@@ -159,10 +156,16 @@ def _with_later_start(
     return join_one(candidates, measured(overtaken), spec.key)
 
 
-def _mark_listed(rows: DataFrame, listed: DataFrame, on: Sequence[str]) -> DataFrame:
-    return join_one(rows, listed.select(*on).distinct().withColumn(_LISTED, F.lit(True)), on)
+def _mark_listed(
+    rows: DataFrame, listed: DataFrame, on: Sequence[str], keys_like: DataFrame | None = None
+) -> DataFrame:
+    marks = listed.select(*on).distinct().withColumn(_LISTED, F.lit(True))
+    return join_one(rows, marks, on, keys_like=keys_like)
 
 
-def _end_where(rows: DataFrame, spec: HistorySpec, run_ts: datetime, ends: Column) -> DataFrame:
-    end = F.coalesce(spec.valid_to, F.when(ends, timestamp(spec.close_time(run_ts))))
-    return rows.withColumn(spec.valid_to, end)
+def _with_ends(
+    versions: DataFrame, marked: DataFrame, spec: HistorySpec, run_ts: datetime, ends: Column
+) -> DataFrame:
+    """The closed versions, which never enter a join, and the ``marked`` open ones."""
+    ended = marked.withColumn(spec.valid_to, F.when(ends, timestamp(spec.close_time(run_ts))))
+    return closed_versions(versions, spec).union(ended.select(versions.columns))

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histmart.errors import InvertedIntervalError, RunOrderError
+from histmart.errors import InvertedIntervalError, RunOrderError, SchemaError
 from histmart.functions.dates import timestamp
 from histmart.functions.predicates import complete
 from histmart.operators import history as scd2
@@ -58,7 +58,7 @@ def run_history(
     """
     run_ts = spec.local_time(run_ts)
     snapshot = conform(snapshot, spec.source)
-    with refusing_inverted_intervals(), store.publish() as draft:
+    with _refusing_inverted_intervals(), store.publish() as draft:
         if not layout.begin_run(draft, run_ts):
             return False
         step = _merge_snapshot if HISTORY in draft else _start_history
@@ -90,7 +90,7 @@ def backfill_history(
     if runs is None:
         runs = snapshots.list_runs(archive, spec)
     runs = sorted({spec.local_time(run) for run in runs})
-    with refusing_inverted_intervals(), store.publish() as draft:
+    with _refusing_inverted_intervals(), store.publish() as draft:
         history, quarantined = _replay(draft, archive, spec, runs)
         side_by_side(
             store.spark,
@@ -112,11 +112,13 @@ def restate_history(
     Only the keys in ``late`` are replayed, from ``archive``, which must hold all rows of all
     finished runs, the late ones included. The corrections are published as ``restatements``.
     """
-    with refusing_inverted_intervals(), store.publish() as draft:
+    with _refusing_inverted_intervals(), store.publish() as draft:
         if not draft.progress.get(_FROM_EMPTY):
             raise RunOrderError("this history is older than its recorded runs; roll back instead")
         runs = layout.finished_runs(draft)
-        applied = F.col(spec.run_column) <= timestamp(max(runs, default=None))
+        if lacking := set(runs) - set(snapshots.list_runs(archive, spec)):
+            raise RunOrderError(f"the archive lacks the finished run of {min(lacking)}")
+        applied = F.col(spec.run_column).isin([timestamp(run) for run in runs])
         archive = conform(archive, spec.archive_schema).where(applied)
         keys = draft.stage(late.select(*spec.key).distinct())
         affected = match_keys(archive, keys, spec.key).union(archive.where(~complete(spec.key)))
@@ -142,7 +144,8 @@ def roll_back_history(store: TableStore, spec: HistorySpec, run_ts: datetime) ->
     """Undo the run at ``run_ts`` and all later ones, so that they can be repeated."""
     run_ts = spec.local_time(run_ts)
     with store.publish() as draft:
-        write_versions(draft, HISTORY, versions.roll_back(draft.read(HISTORY), spec, run_ts), spec)
+        earlier = versions.roll_back(draft.read(HISTORY), spec, run_ts)
+        write_versions(draft, HISTORY, earlier, spec, run_ts)
         for log in (QUARANTINE, DELETED_VERSIONS):
             draft.drop_partitions(log, lambda run: run >= run_label(run_ts))
         layout.record_runs(draft, [run for run in layout.finished_runs(draft) if run < run_ts])
@@ -156,11 +159,13 @@ def repair_history(store: TableStore, spec: HistorySpec) -> DataFrame:
     """
     with store.publish() as draft:
         stored = draft.read(HISTORY)
+        repaired = repair.repair_intervals(stored, spec)
         annotated, _ = side_by_side(
             store.spark,
-            partial(_write_annotated, draft, repair.repair_intervals(stored, spec), spec),
+            partial(write_versions, draft, HISTORY, repaired, spec, notes=[repair.REPAIRED]),
             partial(draft.append, layout.SET_ASIDE, repair.beyond_repair(stored, spec)),
         )
+        layout.mark_revised(draft)
     return annotated
 
 
@@ -170,9 +175,11 @@ def retrack_history(store: TableStore, spec: HistorySpec) -> DataFrame:
     Returns the new history with the number of ``merged_versions`` behind each version.
     """
     with store.publish() as draft:
-        annotated = _write_annotated(draft, repair.retrack(draft.read(HISTORY), spec), spec)
+        merged = repair.retrack(draft.read(HISTORY), spec)
+        annotated = write_versions(draft, HISTORY, merged, spec, notes=[repair.MERGED_VERSIONS])
         if QUARANTINE in draft:
-            draft.keep_columns(QUARANTINE, [*spec.archive_schema.fieldNames(), snapshots.REASON])
+            draft.keep_columns(QUARANTINE, [*spec.tracked, spec.run_column, snapshots.REASON])
+        layout.mark_revised(draft)
     return annotated
 
 
@@ -185,7 +192,7 @@ def expire_run_logs(draft: Draft, spec: HistorySpec) -> None:
 
 
 @contextmanager
-def refusing_inverted_intervals() -> Iterator[None]:
+def _refusing_inverted_intervals() -> Iterator[None]:
     """Turn the task failure behind an inverted interval into an ``InvertedIntervalError``."""
     try:
         yield
@@ -209,20 +216,25 @@ def _start_history(draft: Draft, snapshot: DataFrame, spec: HistorySpec, run_ts:
 
 def _merge_snapshot(draft: Draft, snapshot: DataFrame, spec: HistorySpec, run_ts: datetime) -> None:
     stored = draft.read(HISTORY)
+    if set(stored.columns) != set(spec.history_schema.fieldNames()):
+        raise SchemaError(f"the spec does not fit the stored history's columns {stored.columns}")
     changes = draft.stage(scd2.detect_changes(stored, snapshot, spec))
 
     def write_history() -> None:
-        merged = scd2.apply_changes(stored, changes, spec, run_ts)
-        write_versions(draft, HISTORY, merged, spec, run_ts)
-
-    def write_deleted() -> None:
-        deleted = scd2.deleted_versions(stored, changes, spec)
-        draft.append(DELETED_VERSIONS, deleted, run_label(run_ts))
+        judged = scd2.judge_versions(stored, changes, spec, run_ts)
+        judged = write_versions(draft, HISTORY, judged, spec, run_ts, notes=[scd2.VERDICT])
+        opened = scd2.opened_versions(changes, judged, spec, run_ts)
+        deleted = scd2.deleted_versions(judged, spec)
+        side_by_side(
+            draft.spark,
+            partial(draft.append, HISTORY, opened, layout.OPEN_PARTITION),
+            partial(draft.append, DELETED_VERSIONS, deleted, run_label(run_ts)),
+        )
 
     def write_quarantine() -> None:
         _quarantine(draft, snapshot, scd2.changes_of_kind(changes, scd2.CONFLICT), spec, run_ts)
 
-    side_by_side(draft.spark, write_history, write_deleted, write_quarantine)
+    side_by_side(draft.spark, write_history, write_quarantine)
 
 
 def _quarantine(
@@ -244,12 +256,3 @@ def _replay(
         history = versions.purge_expired(history, spec, runs[-1])
     conflicts = states.where(snapshots.CONFLICTING)
     return history, snapshots.quarantined_rows(archive, conflicts, spec, per_run)
-
-
-def _write_annotated(draft: Draft, annotated: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Store a rewritten history. Its extra columns are in the returned rows, not in the table."""
-    write_versions(draft, HISTORY, annotated, spec)
-    written = draft.read(HISTORY)
-    draft.keep_columns(HISTORY, spec.history_schema.fieldNames())
-    layout.mark_revised(draft)
-    return written

@@ -73,12 +73,18 @@ def record_in_step(draft: Draft, history: Release) -> None:
 
 
 def write_versions(
-    draft: Draft, table: str, versions: DataFrame, spec: HistorySpec, *runs: datetime
-) -> None:
+    draft: Draft,
+    table: str,
+    versions: DataFrame,
+    spec: HistorySpec,
+    *runs: datetime,
+    notes: Sequence[str] = (),
+) -> DataFrame:
     """Store a history or a fact: open versions apart, closed ones by the month of their end.
 
     Name ``runs`` if ``versions`` differs from the stored table only by their work. Just the
     versions ``within_reach`` of them are then written, and the other months stay where they are.
+    ``notes`` and the result are those of ``Draft.replace``.
     """
     settled = set()
     stored = draft.partitions(table)
@@ -88,7 +94,7 @@ def write_versions(
     if settled:
         versions = versions.where(within_reach(spec, *runs))
     partition = F.coalesce(month_start(spec.valid_to).cast("string"), F.lit(OPEN_PARTITION))
-    draft.replace(table, versions, partition, keep=settled)
+    return draft.replace(table, versions, partition, keep=settled, notes=notes)
 
 
 def within_reach(spec: HistorySpec, *runs: datetime) -> Column:

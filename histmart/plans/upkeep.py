@@ -39,11 +39,8 @@ def correct_customers(
     key, attributes = spec.history.key, spec.customer_attributes
     latest = greatest_per_key(corrections, key, [at, *attributes])
     with mart.publish() as draft:
-        customers = draft.read(CUSTOMERS)
-        draft.replace(CUSTOMERS, overwrite.apply_corrections(customers, latest, key, attributes))
-        annotated = draft.read(CUSTOMERS)
-        draft.keep_columns(CUSTOMERS, customers.columns)
-    return annotated
+        corrected = overwrite.apply_corrections(draft.read(CUSTOMERS), latest, key, attributes)
+        return draft.replace(CUSTOMERS, corrected, notes=[overwrite.CORRECTED])
 
 
 def purge_customers(history: TableStore, mart: TableStore, spec: MartSpec, as_of: datetime) -> None:

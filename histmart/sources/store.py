@@ -14,7 +14,7 @@ A store has one writer at a time. Published folders are never removed here;
 import copy
 import json
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
@@ -125,12 +125,21 @@ class Draft(Release):
         rows: DataFrame,
         partition: Partition = None,
         keep: Collection[str] = (),
-    ) -> None:
-        """Create or replace a table. The partitions in ``keep`` stay, next to ``rows``."""
+        notes: Collection[str] = (),
+    ) -> DataFrame:
+        """Create or replace a table, and return ``rows`` as they were written.
+
+        Args:
+            keep: Partitions that stay in the table, next to ``rows``.
+            notes: Columns that are written and returned, but are no part of the table.
+        """
+        schema = StructType([column for column in rows.schema if column.name not in notes])
         kept = [part for part in self._parts(table) if part["partition"] in keep]
         if kept:
-            rows = conform(rows, self.schema(table))
-        self._define(table, rows.schema, kept + self._write(table, rows, partition))
+            require_columns(schema, self.schema(table))
+        written = self._write(table, rows, partition)
+        self._define(table, schema, kept + written)
+        return self._read_back(written, rows.schema)
 
     def append(self, table: str, rows: DataFrame, partition: Partition = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as they were written.
@@ -139,14 +148,11 @@ class Draft(Release):
         """
         self.declare(table, rows.schema)
         schema = self.schema(table)
-        added = self._write(table, conform(rows, schema), partition)
-        reader = self.spark.read.schema(schema)
-        written = reader.parquet(*(self._folder / part["folder"] for part in added))
-        if partition is None and written.isEmpty():
-            self._written.remove(added[0]["folder"])
-            return reader.parquet()
-        self._define(table, schema, self._parts(table) + added)
-        return written
+        written = self._write(table, conform(rows, schema), partition)
+        if partition is None and self._read_back(written, schema).isEmpty():
+            self._written.remove(written.pop()["folder"])
+        self._define(table, schema, self._parts(table) + written)
+        return self._read_back(written, schema)
 
     def refill(self, table: str, rows: DataFrame) -> None:
         """Empty an existing table and fill it with ``rows``, keeping its definition."""
@@ -165,10 +171,10 @@ class Draft(Release):
         for part in self._write(table, rows, F.when(accepted, partition).otherwise(_REJECTED)):
             self._parts(rejects if part["partition"] == _REJECTED else table).append(part)
 
-    def keep_columns(self, table: str, columns: Sequence[str]) -> None:
+    def keep_columns(self, table: str, columns: Collection[str]) -> None:
         """Narrow a table's definition to ``columns``, without rewriting its files."""
-        schema = self.schema(table)
-        self._define(table, StructType([schema[name] for name in columns]), self._parts(table))
+        kept = [column for column in self.schema(table) if column.name in columns]
+        self._define(table, StructType(kept), self._parts(table))
 
     def drop(self, table: str) -> None:
         """Leave a table out of the release, if it is there."""
@@ -188,6 +194,9 @@ class Draft(Release):
     def _define(self, table: str, schema: StructType, parts: list[dict[str, Any]]) -> None:
         self._tables[table] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
+    def _read_back(self, parts: list[dict], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(self._folder / p["folder"] for p in parts))
+
     def _write(self, table: str, rows: DataFrame, partition: Partition) -> list[dict]:
         folder = self._written.new(f"{table}/{self.number:08d}-")
         if not isinstance(partition, Column):

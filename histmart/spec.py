@@ -64,6 +64,8 @@ class HistorySpec:
             raise ValueError(f"tracked columns clash with the history's own: {sorted(taken)}")
         if self.close_offset < timedelta(0):
             raise ValueError("a negative close offset would make versions overlap")
+        if self.retention is not None and self.retention <= self.close_offset:
+            raise ValueError("a version must outlast the run that closes it, for the mart to see")
 
     @property
     def tracked(self) -> list[str]:

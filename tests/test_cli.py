@@ -55,7 +55,7 @@ def test_taking_over_an_existing_history(spark, run, tmp_path, capsys):
 
     assert run("unused-folders --store ~/h") == 0
     unused = tuple(capsys.readouterr().out.split())
-    assert len(unused) == len(after_run.tables) == 3
+    assert set(unused) == {str(path) for path in tmp_path.glob(f"h/*/{after_run.number:08d}-*")}
     assert all(path.startswith(unused) for t in after_run.tables for path in after_run.paths(t))
 
 

@@ -117,6 +117,7 @@ def test_run_times_become_the_warehouses_wall_clock():
         {"casts": {"id": StringType()}},
         {"valid_from": "colour"},
         {"close_offset": timedelta(seconds=-1)},
+        {"retention": timedelta(0)},
     ],
 )
 def test_contradictory_specs_are_refused(change):

@@ -76,7 +76,10 @@ def test_restating_late_rows_gives_the_history_of_all_rows(spark, store):
     rows = by_hand.archived(SNAPSHOTS)
     late, punctual = rows[::5], [row for number, row in enumerate(rows) if number % 5]
     jobs.backfill_history(frame(spark, punctual, ITEMS.archive_schema), store, ITEMS)
-    jobs.restate_history(archive(spark), frame(spark, late, ITEMS.archive_schema), store, ITEMS)
+    late_rows = frame(spark, late, ITEMS.archive_schema)
+    with pytest.raises(RunOrderError, match="lacks the finished run of 2025-01-06"):
+        jobs.restate_history(archive(spark).where("month(run_ts) > 1"), late_rows, store, ITEMS)
+    jobs.restate_history(archive(spark), late_rows, store, ITEMS)
     assert_same_rows(store.read(HISTORY), by_hand.after_runs(SNAPSHOTS))
     assert_same_rows(store.read(QUARANTINE), by_hand.quarantined(SNAPSHOTS))
 
@@ -112,6 +115,12 @@ def test_a_missing_tracked_column_is_named(spark, store):
         jobs.run_history(snapshot(spark, []).drop("owner"), store, ITEMS, RUNS[0])
 
 
+def test_a_spec_with_other_columns_than_the_history_is_refused(spark, store):
+    start_with(store, [item_version(1, "red", RUNS[0])])
+    with pytest.raises(SchemaError, match="does not fit"):
+        jobs.run_history(snapshot(spark, []), store, ITEMS.without("owner"), RUNS[1])
+
+
 def test_a_run_rewrites_only_the_months_it_can_affect(spark, store):
     ends = ["2025-02-10", "2025-03-01", "2025-03-20", "2025-04-01", "2026-02-28", "2026-03-01"]
     stored = [item_version(key, "red", RUNS[0], at(end)) for key, end in enumerate(ends)]

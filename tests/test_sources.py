@@ -54,6 +54,16 @@ def test_tables_appear_together_or_not_at_all(spark, store):
     assert set(Path(store.path).rglob("*.parquet")) == files
 
 
+def test_what_a_killed_job_leaves_is_never_read(spark, store):
+    with pytest.raises(SystemExit), store.publish() as killed:
+        killed.append("a", numbers(spark, 1))
+        raise SystemExit
+    with store.publish() as restarted:
+        restarted.append("a", numbers(spark, 1))
+    assert_same_rows(store.read("a"), [(1,)])
+    assert store.unused_folders() == killed.paths("a")
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     with pytest.raises(ConcurrentPublishError), store.publish() as slow:
         slow.replace("a", numbers(spark, 1))
