@@ -6,6 +6,7 @@ again after a failure.
 
 import argparse
 import json
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -23,7 +24,7 @@ from histmart.plans.warehouse import Warehouse
 from histmart.runtime import build_session
 from histmart.sources.files import read_declared
 from histmart.sources.jdbc import Database
-from histmart.sources.store import TableStore
+from histmart.sources.store import TableStore, run_label
 from histmart.spec import HistorySpec, MartSpec
 from histmart.streaming.runner import read_landing
 from histmart.streaming.snapshots import stream_snapshot_history
@@ -43,6 +44,7 @@ OPTIONS = {
         "action": "store_true",
         "help": "report the mart's broken keys instead of refusing to publish them",
     },
+    "with-keys": {"action": "store_true", "help": "declare primary and foreign keys there"},
     "landed-at": {"default": "landed_at", "help": "the column that tells when a row arrived"},
     "every": {"help": "the time between batches, such as '5 minutes'; else catch up and end"},
     "run-time": {
@@ -115,9 +117,14 @@ class Context:
     def snapshot(self) -> DataFrame:
         """The run's snapshot: the whole source, or the run's rows if the source names runs."""
         spec = self.history_spec
-        if spec.run_column not in self.source().columns:
+        if self.arguments.format == "store":
+            label = run_label(spec.local_time(self.run_time))
+            candidates = self.store("source").latest().read(layout.SNAPSHOTS, [label])
+        elif spec.run_column in self.source().columns:
+            candidates = self.archive()
+        else:
             return self.source(spec.source)
-        snapshot = snapshot_of(self.archive(), spec, self.run_time)
+        snapshot = snapshot_of(candidates, spec, self.run_time)
         if snapshot.isEmpty():
             raise RunOrderError(f"the source has no run of {self.run_time}")
         return snapshot
@@ -243,11 +250,11 @@ def mart_purge_customers(context: Context) -> None:
     upkeep.purge_customers(*context.both_stores(), context.run_time)
 
 
-@command("mart", "url", "options-file")
+@command("mart", "url", "options-file", "with-keys")
 def mart_publish(context: Context) -> None:
     """Replace the mart's tables in a database, and verify what arrived."""
     release, target = context.store("mart").latest(), context.database()
-    database.publish_mart(release, target, context.mart_spec)
+    database.publish_mart(release, target, context.mart_spec, context.arguments.with_keys)
     database.verify_publication(release, target, context.mart_spec)
 
 
@@ -302,6 +309,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("histmart").setLevel(logging.INFO)
     try:
         arguments.command(Context(spark or build_session(), arguments))
     except WarehouseError as refusal:

@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = staging.write(downward.where("node != root").distinct())
     while not _only_stars(links):
-        earlier, links = links, staging.write(_small_star(_large_star(links)))
+        earlier, links = links, staging.write(_small_star(_large_star(links), nodes_like=links))
         staging.discard(earlier)
     return links
 
@@ -34,9 +34,9 @@ def _large_star(links: DataFrame) -> DataFrame:
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes_like: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
-    compared = join_one(links, _smallest_neighbours(links), ["node"], "inner")
+    compared = join_one(links, _smallest_neighbours(links), ["node"], "inner", nodes_like)
     moved = compared.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
     return moved.distinct()
 

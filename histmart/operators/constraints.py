@@ -12,6 +12,8 @@ from histmart.spec import HistorySpec
 PROBLEM = "problem"
 ROW_COUNT = "row_count"
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values whose ``problem`` is ``null_key`` or ``duplicate``, with ``row_count``."""
@@ -73,7 +75,7 @@ def star_violations(
         .agg(F.expr("count_if(_held) AS _rows"), F.expr("count_if(NOT _held) AS _uses"))
         .select(
             "table_name",
-            F.to_json(F.struct(*columns)).alias("key"),
+            F.to_json(F.struct(*columns), _EXACT_TIMES).alias("key"),
             problem.alias(PROBLEM),
             F.expr("if(_rows = 0, _uses, _rows)").alias(ROW_COUNT),
         )

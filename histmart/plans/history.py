@@ -69,13 +69,18 @@ def run_history(
 
 def run_backlog(archive: DataFrame, store: TableStore, spec: HistorySpec) -> list[datetime]:
     """Apply the archive's unfinished runs in order, publishing each. Returns those runs."""
-    finished = set(layout.finished_runs(store.latest()))
-    pending = [run for run in snapshots.list_runs(archive, spec) if run not in finished]
+    pending = pending_runs(archive, store, spec)
     for run_ts in pending:
         run_history(snapshots.snapshot_of(archive, spec, run_ts), store, spec, run_ts)
     return pending
 
 
+def pending_runs(archive: DataFrame, store: TableStore, spec: HistorySpec) -> list[datetime]:
+    """The runs of an archive that the store has not finished, in order."""
+    finished = set(layout.finished_runs(store.latest()))
+    return [run for run in snapshots.list_runs(archive, spec) if run not in finished]
+
+
 def backfill_history(
     archive: DataFrame,
     store: TableStore,
@@ -221,7 +226,8 @@ def _merge_snapshot(draft: Draft, snapshot: DataFrame, spec: HistorySpec, run_ts
     changes = draft.stage(scd2.detect_changes(stored, snapshot, spec))
 
     def write_history() -> None:
-        judged = scd2.judge_versions(stored, changes, spec, run_ts)
+        in_reach = layout.read_within_reach(draft, HISTORY, spec, run_ts)
+        judged = scd2.judge_versions(in_reach, changes, spec, run_ts)
         judged = write_versions(draft, HISTORY, judged, spec, run_ts, notes=[scd2.VERDICT])
         opened = scd2.opened_versions(changes, judged, spec, run_ts)
         deleted = scd2.deleted_versions(judged, spec)

@@ -1,5 +1,6 @@
 """What the history and mart stores hold, and how the jobs record their progress in them."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time
 
@@ -11,6 +12,8 @@ from histmart.functions.dates import month_start, next_month, timestamp
 from histmart.sources.store import Draft, Release
 from histmart.spec import HistorySpec
 
+_log = logging.getLogger(__name__)
+
 # Tables of a history store.
 HISTORY = "history"
 QUARANTINE = "quarantine"
@@ -49,6 +52,7 @@ def begin_run(draft: Draft, run_ts: datetime) -> bool:
     """Record a run in the draft. Returns False if it has been finished before."""
     finished = finished_runs(draft)
     if run_ts in finished:
+        _log.info("the run of %s has been finished before", run_ts)
         return False
     if finished and run_ts < finished[-1]:
         raise RunOrderError(f"the run of {run_ts} lies before the finished run of {finished[-1]}")
@@ -86,17 +90,21 @@ def write_versions(
     versions ``within_reach`` of them are then written, and the other months stay where they are.
     ``notes`` and the result are those of ``Draft.replace``.
     """
-    settled = set()
-    stored = draft.partitions(table)
-    if runs and None not in stored:
-        first, limit = _settled_months(spec, runs)
-        settled = {month for month in stored if first.isoformat() <= month < limit.isoformat()}
+    settled = _settled_partitions(draft, table, spec, runs)
     if settled:
         versions = versions.where(within_reach(spec, *runs))
     partition = F.coalesce(month_start(spec.valid_to).cast("string"), F.lit(OPEN_PARTITION))
     return draft.replace(table, versions, partition, keep=settled, notes=notes)
 
 
+def read_within_reach(
+    release: Release, table: str, spec: HistorySpec, run_ts: datetime
+) -> DataFrame:
+    """The stored versions, leaving out the months that ``write_versions`` keeps for a run."""
+    settled = _settled_partitions(release, table, spec, [run_ts])
+    return release.read(table, release.partitions(table) - settled)
+
+
 def within_reach(spec: HistorySpec, *runs: datetime) -> Column:
     """Whether a version is open, or ends in a month in which the runs close or purge."""
     first, limit = (timestamp(datetime.combine(d, time())) for d in _settled_months(spec, runs))
@@ -104,6 +112,17 @@ def within_reach(spec: HistorySpec, *runs: datetime) -> Column:
     return end.isNull() | (end < first) | (end >= limit)
 
 
+def _settled_partitions(
+    release: Release, table: str, spec: HistorySpec, runs: Sequence[datetime]
+) -> set[str]:
+    """The partitions that the runs leave alone; none until all rows are stored by month."""
+    stored = release.partitions(table)
+    if not runs or None in stored:
+        return set()
+    first, limit = _settled_months(spec, runs)
+    return {month for month in stored if first.isoformat() <= month < limit.isoformat()}
+
+
 def _settled_months(spec: HistorySpec, runs: Sequence[datetime]) -> tuple[date, date]:
     """The months after the last cutoff's and before the first close's, as a half-open range."""
     cutoff = spec.cutoff(max(runs))

@@ -21,7 +21,7 @@ def load_star(rows: DataFrame, store: TableStore, star: StarSpec, fact: str) ->
     with store.publish() as draft:
         write_lookups(draft, rows, star.lookups)
         draft.replace(fact, build_fact(rows, read_lookups(draft, star.lookups), star))
-        require_none(key_violations(draft, star, fact), "broken keys")
+        require_none(key_violations(draft, fact, star, primary_keys(star, fact)), "broken keys")
 
 
 def write_lookups(draft: Draft, rows: DataFrame, lookups: Iterable[Lookup]) -> None:
@@ -52,22 +52,23 @@ def read_lookups(release: Release, lookups: Iterable[Lookup]) -> Dimensions:
     return {lookup: release.read(lookup.table) for lookup in lookups}
 
 
+def primary_keys(star: StarSpec, fact: str) -> dict[str, Sequence[str]]:
+    """The primary key of each lookup and of the table ``fact``."""
+    return {lookup.table: (lookup.id_column,) for lookup in star.lookups} | {fact: star.fact_key}
+
+
+def parents_of(fact: str, star: StarSpec, keys: Mapping[str, Sequence[str]]) -> list[str]:
+    """The tables that the fact refers to: the others whose key columns it has."""
+    columns = set(star.fact_columns)
+    return [table for table, key in keys.items() if table != fact and columns.issuperset(key)]
+
+
 def key_violations(
-    release: Release,
-    star: StarSpec,
-    fact: str,
-    other_dimensions: Mapping[str, Sequence[str]] | None = None,
+    release: Release, fact: str, star: StarSpec, keys: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """The broken primary and foreign keys of a stored star.
-
-    ``other_dimensions`` gives the primary keys of further tables. The fact is taken to refer to
-    each one whose key columns it has.
-    """
-    keys = {lookup.table: [lookup.id_column] for lookup in star.lookups}
-    keys.update(other_dimensions or {})
-    parents = [table for table, key in keys.items() if set(key) <= set(star.fact_columns)]
-    keys[fact] = star.fact_key
-    return star_violations({table: release.read(table) for table in keys}, keys, fact, parents)
+    """The broken primary ``keys`` of stored tables, and the fact's broken foreign keys."""
+    tables = {table: release.read(table) for table in keys}
+    return star_violations(tables, keys, fact, parents_of(fact, star, keys))
 
 
 def require_none(findings: DataFrame, what: str) -> None:

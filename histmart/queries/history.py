@@ -62,6 +62,13 @@ def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(layout.HISTORY)
 
 
+def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every snapshot that cannot become versions, with their run and the reason."""
+    rows, per_run = tables.archive(spark, data_dir), [HISTORY.run_column]
+    conflicts = snapshots.key_states(rows, HISTORY, per_run).where(snapshots.CONFLICTING)
+    return snapshots.quarantined_rows(rows, conflicts, HISTORY, per_run)
+
+
 def scd2_restate_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that late rows make to a history built from the punctual ones."""
     rows = tables.read(spark, data_dir, "source_snapshots")

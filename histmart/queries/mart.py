@@ -14,6 +14,7 @@ from histmart.operators.snapshots import list_runs
 from histmart.plans import layout, star, upkeep
 from histmart.plans import mart as jobs
 from histmart.plans.drills import PlannedStop, stopping_at
+from histmart.plans.history import repair_history
 from histmart.plans.layout import FACT
 from histmart.plans.warehouse import Warehouse
 from histmart.queries import tables
@@ -57,6 +58,19 @@ def mart_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read(FACT)
 
 
+def mart_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after the history has been repaired: built anew, with the stored lookup ids."""
+    history, mart = tables.history_store(spark, data_dir), tables.mart_store(spark, data_dir)
+    repair_history(history, HISTORY)
+    jobs.catch_up_mart(history, mart, MART, LAST_RUN, strict=True)
+    return mart.read(FACT)
+
+
+def mart_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All broken primary and foreign keys of the stored mart, as its jobs report them."""
+    return jobs.mart_violations(tables.mart_store(spark, data_dir).latest(), MART)
+
+
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warehouse set up from the earliest snapshot: its fact joined to all its dimensions."""
     warehouse = _new_warehouse(spark)

@@ -2,7 +2,8 @@
 
 from histmart.queries import shared_sql as sql
 from histmart.queries.dimensions_sql import additions
-from histmart.queries.history_sql import SCD2_BACKFILL, SCD2_INITIAL_LOAD
+from histmart.queries.history_sql import HISTORY_REPAIR_INTERVALS, SCD2_BACKFILL, SCD2_INITIAL_LOAD
+from histmart.queries.quality import DIMENSION_KEYS
 from histmart.queries.shared_sql import FLAGS, LAST_RUN
 from histmart.sales import PING
 
@@ -68,6 +69,30 @@ WITH whole AS (
 SELECT * REPLACE ({sql.day_id("valid_to")} AS valid_to_id) FROM whole WHERE {_RETAINED}
 """
 
+MART_REBUILD = f"""
+WITH repaired AS ({HISTORY_REPAIR_INTERVALS})
+SELECT * FROM {sql.fact_rows("repaired")} WHERE {_RETAINED}
+"""
+
+_MISSING_MEMBERS = " UNION ALL ".join(
+    f"""SELECT '{table}', '{{"{key}":' || {key} || '}}', 'missing', count(*)
+    FROM fact_versions ANTI JOIN {table} USING ({key})
+    WHERE {key} IS NOT NULL
+    GROUP BY {key}"""
+    for table, key in DIMENSION_KEYS.items()
+)
+
+MART_KEY_VIOLATIONS = f"""
+SELECT 'fact_versions' AS table_name,
+    concat('{{', '"entity_id":' || entity_id || ',', '"valid_from":"',
+        strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '"}}') AS key,
+    if(entity_id IS NULL, 'null_key', 'duplicate') AS problem, count(*) AS row_count
+FROM fact_versions
+GROUP BY entity_id, valid_from
+HAVING entity_id IS NULL OR count(*) > 1
+UNION ALL {_MISSING_MEMBERS}
+"""
+
 FACT_RESOLVE_LATE_KEYS = f"""
 WITH extended AS (FROM dim_ping UNION ALL FROM {additions("entity_history", PING)})
 SELECT entity_id, valid_from, row_hash, min(e.ping_id) AS ping_id, ping_result, ping_date

@@ -16,6 +16,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute(self) -> str:
+        """The path with its file system, so that it means the same from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self, inside: str = "") -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; none if it doesn't exist."""
         folder = self._hadoop_path(self / inside)

@@ -13,6 +13,7 @@ A store has one writer at a time. Published folders are never removed here;
 
 import copy
 import json
+import logging
 import re
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from histmart.sources.files import conform, require_columns
 from histmart.sources.folders import Folder, OwnFolders
 from histmart.sources.staging import Staging
 
+_log = logging.getLogger(__name__)
+
 _RELEASES = "_releases"
 _REJECTED = "rejected"
 _PARTITION = "partition_label"
@@ -90,7 +93,13 @@ class Release:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows in ``paths(table, partitions)``, read with the declared schema."""
-        return self.spark.read.schema(self.schema(table)).parquet(*self.paths(table, partitions))
+        return self._read_paths(self.paths(table, partitions), self.schema(table))
+
+    def _read_paths(self, paths: list[str], schema: StructType) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(0).select(nulls).where(F.lit(False))
 
     def _parts(self, table: str) -> list[dict[str, Any]]:
         return self._tables[table]["parts"] if table in self else []
@@ -117,7 +126,8 @@ class Draft(Release):
 
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Take over existing Parquet data as a table, without copying or ever changing it."""
-        self._define(table, schema, [{"attached": str(path), "partition": None}])
+        part = {"attached": Folder(self.spark, path).absolute(), "partition": None}
+        self._define(table, schema, [part])
 
     def replace(
         self,
@@ -195,7 +205,7 @@ class Draft(Release):
         self._tables[table] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
     def _read_back(self, parts: list[dict], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(self._folder / p["folder"] for p in parts))
+        return self._read_paths([self._folder / part["folder"] for part in parts], schema)
 
     def _write(self, table: str, rows: DataFrame, partition: Partition) -> list[dict]:
         folder = self._written.new(f"{table}/{self.number:08d}-")
@@ -262,6 +272,8 @@ class TableStore:
         if not self._folder.create_text(name, json.dumps(draft._content())):
             draft._written.remove_all()
             raise ConcurrentPublishError(f"another job has published to {self.path}; run again")
+        changed = [table for table in draft.tables if draft.paths(table) != base.paths(table)]
+        _log.info("published release %d of %s: %s", draft.number, self.path, ", ".join(changed))
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier releases or killed jobs left and the latest release doesn't list.

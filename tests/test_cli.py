@@ -1,6 +1,7 @@
 """The command line, from delivered text files to a mart in a database."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from histmart import TableStore
 from histmart.cli import COMMANDS, main
@@ -35,8 +36,13 @@ def test_from_a_delivery_to_a_database(spark, run, tmp_path, capsys):
     mart = TableStore(spark, str(tmp_path / "mart")).latest()
     assert_same_rows(mart.read(FACT).select("id", "valid_from"), [(1, at("2025-01-06 06:00"))])
     with embedded_database(spark) as database:
-        assert run(f"mart-publish --mart ~/mart --url {database.url}") == 0
+        for _ in range(2):
+            assert run(f"mart-publish --mart ~/mart --url {database.url} --with-keys") == 0
         assert_same_rows(database.read(CUSTOMERS, mart.schema(CUSTOMERS)), [(1, "ann")])
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            database.append(CUSTOMERS, mart.read(CUSTOMERS))
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.append(FACT, mart.read(FACT).replace(1, 2, "id"))
 
 
 def test_taking_over_an_existing_history(spark, run, tmp_path, capsys):

@@ -196,8 +196,8 @@ def test_a_history_can_move_out_of_its_database(spark, store):
 def test_an_append_whose_task_wrote_twice_adds_nothing(spark, monkeypatch):
     writer = Database._writer
 
-    def doubling_writer(target, table, rows, types):
-        return writer(target, table, rows.union(rows), types)
+    def doubling_writer(target, table, rows):
+        return writer(target, table, rows.union(rows))
 
     with embedded_database(spark) as target:
         target.append("numbers", numbers(spark, 1))
