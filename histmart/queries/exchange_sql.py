@@ -1,6 +1,7 @@
 """What the queries in ``exchange`` return, in DuckDB SQL."""
 
 from histmart.queries import shared_sql as sql
+from histmart.queries.steps_sql import FIND_SUPERSEDED
 from histmart.queries.tables import SCHEMAS
 from histmart.sales import LOOKUPS
 
@@ -16,8 +17,6 @@ MART_DATABASE_PUBLISH = " UNION ALL ".join(
 
 SCAN_JDBC = "SELECT * FROM dim_customer WHERE email IS NOT NULL"
 
-SINK_TRUNCATE_LOAD = f"SELECT entity_id, email FROM {sql.DAILY_DELTA}"
-
 SCAN_DIMENSIONS = " UNION ALL ".join(
     f"""SELECT '{lookup.name}' AS dimension, {lookup.id_column} AS member_id,
         count(row_hash) AS fact_rows
@@ -29,3 +28,7 @@ SCAN_DIMENSIONS = " UNION ALL ".join(
 SINK_APPEND = "SELECT * FROM entity_history WHERE valid_to IS NOT NULL"
 
 SINK_REPLACE = f"SELECT entity_id, email FROM {sql.CURRENT_VERSIONS}"
+
+SINK_TRUNCATE_LOAD = f"""
+SELECT entity_id, valid_from, row_hash FROM ({FIND_SUPERSEDED}) WHERE valid_to IS NULL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from histmart.errors import RunOrderError
 from histmart.sources.store import Draft, TableStore
 
 # Suits small tables. Aim at buckets of about a gigabyte when starting a large one.
@@ -42,7 +43,10 @@ def start_merging(
 
     def publish(batch: DataFrame, number: int) -> None:
         with store.publish() as draft:
-            if number > draft.progress.get(mark, -1):
+            published = draft.progress.get(mark, -1)
+            if number not in (published, published + 1):
+                raise RunOrderError(f"batch {number} does not follow published batch {published}")
+            if number > published:
                 merge(batch, draft)
                 draft.progress[mark] = number
 

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from histmart.errors import RunOrderError
 from histmart.functions.dates import floor_time
 from histmart.functions.predicates import complete
 from histmart.operators import snapshots, versions
 from histmart.operators.joins import match_keys, without_keys
 from histmart.operators.replay import replay_runs
+from histmart.operators.rows import union_all
 from histmart.plans import layout
 from histmart.plans.history import expire_run_logs
 from histmart.plans.layout import HISTORY, QUARANTINE, SNAPSHOTS
 from histmart.runtime import side_by_side
 from histmart.sources.files import conform
-from histmart.sources.store import Draft, TableStore, run_label, run_label_of
+from histmart.sources.store import Draft, Release, TableStore, run_label, run_label_of
 from histmart.spec import HistorySpec
 from histmart.streaming import runner
 
@@ -35,6 +37,7 @@ def stream_snapshot_history(
     """
 
     def merge(batch: DataFrame, draft: Draft) -> None:
+        _require_all_rows_archived(draft)
         draft.declare(HISTORY, spec.history_schema)
         batch = draft.append(SNAPSHOTS, batch, run_label_of(spec.run_column))
         if landed := snapshots.list_runs(batch, spec):
@@ -88,29 +91,36 @@ def _merge_rows(
     again = [run for run in runs if run >= since]
     labels = {run_label(run) for run in again}
 
-    history, rows = draft.read(HISTORY), draft.read(SNAPSHOTS, labels)
-    other_versions = other_rejects = None
-    if runs == known:
-        keyed, keys = complete(spec.key), draft.stage(batch.select(*spec.key).distinct())
-        other_versions = without_keys(history, keys, spec.key)
-        other_rejects = without_keys(draft.read(QUARANTINE, labels).where(keyed), keys, spec.key)
-        history = match_keys(history, keys, spec.key)
-        rows = match_keys(rows, keys, spec.key).union(rows.where(~keyed))
-    per_run, partition = [spec.run_column], run_label_of(spec.run_column)
+    keyed = complete(spec.key)
+    keys = draft.stage(batch.select(*spec.key).distinct()) if runs == known else None
+
+    def concerned(table: DataFrame) -> DataFrame:
+        if keys is None:
+            return table
+        return match_keys(table, keys, spec.key).union(table.where(~keyed))
+
+    def unconcerned(table: DataFrame) -> DataFrame:
+        if keys is None:
+            return table.where(F.lit(False))
+        return without_keys(table.where(keyed), keys, spec.key)
+
+    rows, per_run = concerned(draft.read(SNAPSHOTS, labels)), [spec.run_column]
     states = draft.stage(snapshots.key_states(rows, spec, per_run))
 
     def write_history() -> None:
-        before = versions.roll_back(history, spec, since)
+        history = draft.read(HISTORY)
+        before = versions.roll_back(concerned(history), spec, since)
         replayed = replay_runs(states, spec, again, versions.open_versions(before, spec))
-        whole = _with_others(versions.closed_versions(before, spec).union(replayed), other_versions)
+        whole = union_all([unconcerned(history), versions.closed_versions(before, spec), replayed])
         retained = versions.purge_expired(whole, spec, runs[-1])
         layout.write_versions(draft, HISTORY, retained, spec, since, runs[-1])
 
     def write_quarantine() -> None:
         conflicts = states.where(snapshots.CONFLICTING)
         rejects = snapshots.quarantined_rows(rows, conflicts, spec, per_run)
-        rejects = _with_others(rejects, other_rejects)
-        runner.rewrite_partitions(draft, QUARANTINE, rejects, partition, labels)
+        draft.declare(QUARANTINE, rejects.schema)
+        rejects = rejects.unionByName(unconcerned(draft.read(QUARANTINE, labels)))
+        runner.rewrite_partitions(draft, QUARANTINE, rejects, run_label_of(spec.run_column), labels)
 
     side_by_side(draft.spark, write_history, write_quarantine)
     layout.record_runs(draft, runs)
@@ -126,5 +136,9 @@ def _replay_start(known: Sequence[datetime], earliest: datetime, spec: HistorySp
     return earliest
 
 
-def _with_others(rows: DataFrame, others: DataFrame | None) -> DataFrame:
-    return rows if others is None else rows.unionByName(others)
+def _require_all_rows_archived(release: Release) -> None:
+    """Refuse a history with runs from elsewhere; replaying those would delete their keys."""
+    finished = {run_label(run) for run in layout.finished_runs(release)}
+    archived = release.partitions(SNAPSHOTS) if SNAPSHOTS in release else None
+    if HISTORY in release and finished != archived:
+        raise RunOrderError("the stream can only continue a history that it has built itself")

@@ -106,6 +106,22 @@ def test_the_history_is_right_after_every_batch_of_snapshot_rows(store, land):
         assert_same_rows(store.read(QUARANTINE), by_hand.quarantined(unexpired))
 
 
+def test_a_history_from_elsewhere_is_not_streamed_into(spark, store, land):
+    with store.publish() as draft:
+        draft.replace(HISTORY, frame(spark, [item_version(1, "a", START)], ITEMS.history_schema))
+    stream = land([(2, "b", None, START)], ITEMS.archive_schema)
+    with pytest.raises(StreamingQueryException, match="built itself"):
+        snapshots.stream_snapshot_history(stream, store, ITEMS).awaitTermination()
+
+
+def test_a_checkpoint_that_is_behind_its_store_skips_nothing(store, land):
+    with store.publish() as draft:
+        draft.progress["last_batch:dim"] = 7
+    stream = land(corrections(0)[0], sales.CORRECTION_SCHEMA)
+    with pytest.raises(StreamingQueryException, match="does not follow published batch 7"):
+        changes.stream_upsert(stream, store, "dim", KEY, "changed_at").awaitTermination()
+
+
 def test_the_greatest_fingerprint_wins_however_late(spark, store, land):
     tied = sorted((item_version(1, c, START) for c in "abc"), key=lambda row: row[-1])
     loaded, other = item_version(2, "a", START), item_version(3, "a", at("2025-07-01"))
