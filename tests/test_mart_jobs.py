@@ -102,6 +102,13 @@ def test_skipped_refreshes_are_caught_up(loaded):
     assert loaded.mart.read(CUSTOMERS).where("id = 1").first().owner == "bob"
 
 
+def test_a_mart_that_is_more_than_a_year_behind_is_caught_up(loaded):
+    for run_ts in (RUNS[1], at("2026-06-01 06:00")):
+        run_history(loaded, [(1, "red", "ann")], run_ts)
+    loaded.sync_mart()
+    assert_same_rows(loaded.mart.read(FACT).select("id"), [(1,)])
+
+
 def test_broken_keys_are_refused_or_reported(spark, loaded):
     with loaded.mart.publish() as draft:
         draft.replace(CUSTOMERS, frame(spark, [(1, "ann")], "id long, owner string"))
