@@ -11,6 +11,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from histmart.errors import RunOrderError, WarehouseError
 from histmart.operators.snapshots import snapshot_of
 from histmart.plans import archive, database, history, layout, mart, upkeep
 from histmart.plans.warehouse import Warehouse
+from histmart.queries.catalog import all_queries
 from histmart.runtime import build_session
 from histmart.sources.files import read_declared
 from histmart.sources.jdbc import Database
@@ -57,6 +59,8 @@ OPTIONS = {
         "default": "histmart.sales:DELIVERY_SCHEMA",
         "help": "MODULE:NAME of the delivery's schema (default: %(default)s)",
     },
+    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "the query"},
+    "output": {"help": "a new folder for the result as Parquet; else its first rows are shown"},
     "url": {"required": True, "help": "the JDBC URL of the database"},
     "options-file": {"type": Path, "help": "a JSON object of JDBC options, such as the login"},
 }
@@ -65,10 +69,14 @@ OPTIONS = {
 class Context:
     """A command's arguments, turned into what the jobs take."""
 
-    def __init__(self, spark: SparkSession, arguments: argparse.Namespace):
-        self.spark = spark
+    def __init__(self, arguments: argparse.Namespace):
         self.arguments = arguments
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The running session, or a new one once a command needs it."""
+        return SparkSession.getActiveSession() or build_session()
+
     @property
     def history_spec(self) -> HistorySpec:
         """The chosen spec, or the history's part of it."""
@@ -287,6 +295,23 @@ def unused_folders(context: Context) -> None:
         print(path)
 
 
+@command()
+def queries(context: Context) -> None:
+    """List the ready-made audits, reports and job trials for the sales warehouse."""
+    for name, function in all_queries().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
+@command("name", "source", "output")
+def query(context: Context) -> None:
+    """Run one of the ready-made queries on a folder of tables."""
+    result = all_queries()[context.arguments.name](context.spark, context.arguments.source)
+    if context.arguments.output:
+        result.write.parquet(context.arguments.output)
+    else:
+        result.show(truncate=False)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="histmart", description=__doc__)
@@ -306,13 +331,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("histmart").setLevel(logging.INFO)
     try:
-        arguments.command(Context(spark or build_session(), arguments))
+        arguments.command(Context(arguments))
     except WarehouseError as refusal:
         print(f"histmart: {refusal}", file=sys.stderr)
         return 1

@@ -2,7 +2,7 @@
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. The folder is only
 read: a query that runs a job attaches the tables to a new store in the cluster's shared folder,
-and returns what the job published there.
+and returns what the job published there. Dates and run times are further arguments with defaults.
 
 Beside each module, ``<module>_sql.py`` states the same results in DuckDB SQL for the tests.
 """

@@ -1,5 +1,7 @@
 """Queries that build, extend and maintain dimensions."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +70,9 @@ def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select("run_ts", "entity_id", *(lookup.id_column for lookup in LOOKUPS))
 
 
-def dim_scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers after the last run's versions were upserted, with what happened to each."""
-    delta = daily_delta(_contacts(spark, data_dir), HISTORY, tables.LAST_RUN.date())
+def dim_scd1_upsert(spark: SparkSession, data_dir: str, day: date = tables.LAST_DAY) -> DataFrame:
+    """The customers after the versions of ``day`` were upserted, with what happened to each."""
+    delta = daily_delta(_contacts(spark, data_dir), HISTORY, day)
     mart = tables.mart_store(spark, data_dir)
     upkeep.upsert_customers(delta, mart, MART)
     release = mart.latest()
@@ -94,10 +96,12 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.correct_customers(corrections, mart, MART, at="changed_at")
 
 
-def dim_customer_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer_purge(
+    spark: SparkSession, data_dir: str, as_of: datetime = tables.NEXT_RUN
+) -> DataFrame:
     """The customers that are removed because all their versions have expired."""
     mart = tables.mart_store(spark, data_dir)
-    upkeep.purge_customers(tables.history_store(spark, data_dir), mart, MART, tables.NEXT_RUN)
+    upkeep.purge_customers(tables.history_store(spark, data_dir), mart, MART, as_of)
     return mart.read(layout.PURGED_CUSTOMERS)
 
 

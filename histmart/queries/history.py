@@ -80,18 +80,22 @@ def scd2_restate_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(layout.RESTATEMENTS)
 
 
-def scd2_insert_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_insert_versions(
+    spark: SparkSession, data_dir: str, run_ts: datetime = NEXT_RUN_INSTANT
+) -> DataFrame:
     """The versions that the insert step alone appends for the earliest snapshot."""
     snapshot, _ = tables.first_snapshot(spark, data_dir)
     with tables.history_store(spark, data_dir).publish() as draft:
         stored = draft.read(layout.HISTORY)
-        opened = scd2.versions_to_insert(stored, snapshot, HISTORY, NEXT_RUN_INSTANT)
+        opened = scd2.versions_to_insert(stored, snapshot, HISTORY, run_ts)
         return draft.append(layout.HISTORY, opened)
 
 
-def scd2_close_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_close_superseded(
+    spark: SparkSession, data_dir: str, run_ts: datetime = tables.NEXT_RUN
+) -> DataFrame:
     """The history with an end on every open version that has a later one."""
-    closed = versions.close_superseded(tables.history(spark, data_dir), HISTORY, tables.NEXT_RUN)
+    closed = versions.close_superseded(tables.history(spark, data_dir), HISTORY, run_ts)
     return tables.published(closed, layout.HISTORY)
 
 
@@ -112,16 +116,18 @@ def scd2_close_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.published(closed, layout.HISTORY)
 
 
-def scd2_purge_expired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history without the versions that ended 365 days or more before the next run."""
-    kept = versions.purge_expired(tables.history(spark, data_dir), HISTORY, tables.NEXT_RUN)
+def scd2_purge_expired(
+    spark: SparkSession, data_dir: str, as_of: datetime = tables.NEXT_RUN
+) -> DataFrame:
+    """The history without the versions that ended 365 days or more before ``as_of``."""
+    kept = versions.purge_expired(tables.history(spark, data_dir), HISTORY, as_of)
     return tables.published(kept, layout.HISTORY)
 
 
-def scd2_rollback_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_rollback_run(spark: SparkSession, data_dir: str, run_ts: datetime = BAD_RUN) -> DataFrame:
     """The history as it was before a run that loaded a bad snapshot."""
     store = tables.history_store(spark, data_dir)
-    jobs.roll_back_history(store, HISTORY, BAD_RUN)
+    jobs.roll_back_history(store, HISTORY, run_ts)
     return store.read(layout.HISTORY)
 
 

@@ -2,7 +2,7 @@
 
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,26 +43,26 @@ def mart_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_with_emails(mart.latest())
 
 
-def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_refresh(spark: SparkSession, data_dir: str, run_ts: datetime = LAST_RUN) -> DataFrame:
     """The stored fact after the refresh that is due, with each customer's e-mail."""
     history = tables.history_store(spark, data_dir, with_deleted=True)
     mart = tables.mart_store(spark, data_dir)
-    jobs.refresh_mart(history, mart, MART, LAST_RUN)
+    jobs.refresh_mart(history, mart, MART, run_ts)
     return _fact_with_emails(mart.latest())
 
 
-def mart_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_catch_up(spark: SparkSession, data_dir: str, as_of: datetime = LAST_RUN) -> DataFrame:
     """The stored fact with all the versions and ends that its skipped refreshes missed."""
     mart = tables.mart_store(spark, data_dir)
-    jobs.catch_up_mart(tables.history_store(spark, data_dir), mart, MART, LAST_RUN)
+    jobs.catch_up_mart(tables.history_store(spark, data_dir), mart, MART, as_of)
     return mart.read(FACT)
 
 
-def mart_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_rebuild(spark: SparkSession, data_dir: str, as_of: datetime = LAST_RUN) -> DataFrame:
     """The fact after the history has been repaired: built anew, with the stored lookup ids."""
     history, mart = tables.history_store(spark, data_dir), tables.mart_store(spark, data_dir)
     repair_history(history, HISTORY)
-    jobs.catch_up_mart(history, mart, MART, LAST_RUN, strict=True)
+    jobs.catch_up_mart(history, mart, MART, as_of, strict=True)
     return mart.read(FACT)
 
 
@@ -107,15 +107,14 @@ def star_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("fact_orders")
 
 
-def fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fact row for each version that was opened on the day of the last run and is still open."""
-    opened = versions.opened_on(tables.history(spark, data_dir), HISTORY, LAST_RUN.date())
+def fact_build(spark: SparkSession, data_dir: str, day: date = tables.LAST_DAY) -> DataFrame:
+    """A fact row for each version that was opened on ``day`` and is still open."""
+    opened = versions.opened_on(tables.history(spark, data_dir), HISTORY, day)
     return facts.build_fact(opened, tables.lookups(spark, data_dir), MART.star)
 
 
-def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact plus those versions of the last run's day that it lacks."""
-    day = LAST_RUN.date()
+def fact_append(spark: SparkSession, data_dir: str, day: date = tables.LAST_DAY) -> DataFrame:
+    """The stored fact plus those versions of ``day`` that it lacks."""
     delta = facts.daily_delta(tables.history(spark, data_dir), HISTORY, day)
     mart = tables.mart_store(spark, data_dir)
     with mart.publish() as draft:
@@ -124,28 +123,34 @@ def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read(FACT)
 
 
-def fact_close_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_close_superseded(
+    spark: SparkSession, data_dir: str, run_ts: datetime = LAST_RUN
+) -> DataFrame:
     """The fact with an end on every open row whose entity has a later one."""
-    closed = versions.close_superseded(tables.fact(spark, data_dir), HISTORY, LAST_RUN)
+    closed = versions.close_superseded(tables.fact(spark, data_dir), HISTORY, run_ts)
     return tables.published(closed, FACT)
 
 
-def fact_close_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_close_deleted(
+    spark: SparkSession, data_dir: str, run_ts: datetime = LAST_RUN
+) -> DataFrame:
     """The fact with an end on every open row that the last history run staged as deleted."""
     deleted = tables.read(spark, data_dir, "deleted_stage")
-    closed = versions.close_listed(tables.fact(spark, data_dir), deleted, HISTORY, LAST_RUN)
+    closed = versions.close_listed(tables.fact(spark, data_dir), deleted, HISTORY, run_ts)
     return tables.published(closed, FACT)
 
 
-def fact_backfill_end_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact with the right calendar key on the rows that ended on one day."""
-    keyed = facts.set_end_keys(tables.fact(spark, data_dir), MART, DAY_WITHOUT_END_KEYS)
+def fact_backfill_end_key(
+    spark: SparkSession, data_dir: str, day: date = DAY_WITHOUT_END_KEYS
+) -> DataFrame:
+    """The fact with the right calendar key on the rows that ended on ``day``."""
+    keyed = facts.set_end_keys(tables.fact(spark, data_dir), MART, day)
     return tables.published(keyed, FACT)
 
 
-def fact_purge_expired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact without the rows that ended 365 days or more before the last run."""
-    kept = versions.purge_expired(tables.fact(spark, data_dir), HISTORY, LAST_RUN)
+def fact_purge_expired(spark: SparkSession, data_dir: str, as_of: datetime = LAST_RUN) -> DataFrame:
+    """The fact without the rows that ended 365 days or more before ``as_of``."""
+    kept = versions.purge_expired(tables.fact(spark, data_dir), HISTORY, as_of)
     return tables.published(kept, FACT)
 
 

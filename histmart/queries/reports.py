@@ -36,26 +36,32 @@ def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.segment_totals(tables.fact(spark, data_dir), lookups, by)
 
 
-def daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_stock(
+    spark: SparkSession, data_dir: str, first: date = FIRST_MONTH, last: date = tables.LAST_DAY
+) -> DataFrame:
     """The number of entities, customers, marketable and blocked entities on every day."""
     fact = tables.fact(spark, data_dir)
-    return reporting.stock_by_day(fact, FIRST_MONTH, tables.LAST_RUN.date())
+    return reporting.stock_by_day(fact, first, last)
 
 
-def month_end_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_snapshot(
+    spark: SparkSession, data_dir: str, first: date = FIRST_MONTH, last: date = LAST_FULL_MONTH
+) -> DataFrame:
     """A periodic snapshot table, organized by month: each entity's state at every month's end."""
     history = tables.history(spark, data_dir)
-    states = reporting.month_end_states(history, FIRST_MONTH, LAST_FULL_MONTH)
+    states = reporting.month_end_states(history, first, last)
     store = tables.new_store(spark, "reports")
     with store.publish() as draft:
         draft.replace("month_end_states", states, partition=F.col("date_id"))
     return store.read("month_end_states")
 
 
-def monthly_customer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_customer_movements(
+    spark: SparkSession, data_dir: str, first: date = SECOND_MONTH, last: date = LAST_FULL_MONTH
+) -> DataFrame:
     """Each month's opening and closing customers, with the gains and losses between them."""
     fact = tables.fact(spark, data_dir)
-    return reporting.customer_movements(fact, SECOND_MONTH, LAST_FULL_MONTH)
+    return reporting.customer_movements(fact, first, last)
 
 
 def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +69,6 @@ def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.conversion_by_cohort(tables.fact(spark, data_dir))
 
 
-def ping_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def ping_freshness(spark: SparkSession, data_dir: str, today: date = tables.LAST_DAY) -> DataFrame:
     """How old the phone checks of current entities are, to plan re-checks."""
-    return reporting.ping_ages(tables.history(spark, data_dir), tables.LAST_RUN.date())
+    return reporting.ping_ages(tables.history(spark, data_dir), today)

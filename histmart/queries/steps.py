@@ -1,5 +1,7 @@
 """The building blocks of the history and mart jobs, each run on its own over a whole table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, TimestampNTZType
@@ -35,9 +37,9 @@ def filter_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.open_versions(tables.history(spark, data_dir), HISTORY)
 
 
-def filter_opened_on(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions that were opened on the day of the last run and are still open."""
-    return versions.opened_on(tables.history(spark, data_dir), HISTORY, tables.LAST_RUN.date())
+def filter_opened_on(spark: SparkSession, data_dir: str, day: date = tables.LAST_DAY) -> DataFrame:
+    """The versions that were opened on ``day`` and are still open."""
+    return versions.opened_on(tables.history(spark, data_dir), HISTORY, day)
 
 
 def filter_changed(spark: SparkSession, data_dir: str) -> DataFrame:

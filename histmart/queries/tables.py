@@ -16,9 +16,10 @@ from histmart.sources.files import read_declared
 from histmart.sources.store import TableStore
 from histmart.spec import Lookup, schema_of
 
-# The stored history ends with the first of these runs, whose mart refresh is still due.
+# Default times: the stored history ends with the last run, whose mart refresh is still due.
 LAST_RUN = datetime(2026, 3, 2, 6)
 NEXT_RUN = datetime(2026, 3, 3, 6)
+LAST_DAY = LAST_RUN.date()
 
 SCHEMAS = {
     "source_snapshots": sales.DELIVERY_SCHEMA,

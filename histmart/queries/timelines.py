@@ -1,6 +1,6 @@
 """Queries that read the history at points in time and along each entity's life."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,11 @@ MID_YEAR = datetime(2025, 6, 30, 12)
 YEAR_END = datetime(2025, 12, 31, 12)
 
 
-def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_as_of(
+    spark: SparkSession, data_dir: str, instant: datetime = AUDIT_INSTANT
+) -> DataFrame:
     """The source as it stood at a past instant."""
-    return temporal.as_of(tables.history(spark, data_dir), HISTORY, AUDIT_INSTANT)
+    return temporal.as_of(tables.history(spark, data_dir), HISTORY, instant)
 
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +32,11 @@ def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.lookup_as_of(records, history, HISTORY, "changed_at", columns)
 
 
-def history_diff_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The net change of every entity over the second half of a year."""
-    return temporal.diff_between(tables.history(spark, data_dir), HISTORY, MID_YEAR, YEAR_END)
+def history_diff_between(
+    spark: SparkSession, data_dir: str, earlier: datetime = MID_YEAR, later: datetime = YEAR_END
+) -> DataFrame:
+    """The net change of every entity between two reporting instants."""
+    return temporal.diff_between(tables.history(spark, data_dir), HISTORY, earlier, later)
 
 
 def entity_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,16 +59,20 @@ def most_changed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycles.most_changed(tables.history(spark, data_dir), HISTORY, places=10)
 
 
-def retention_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = tables.NEXT_RUN
+) -> DataFrame:
     """When closed versions fall due for purging, and how many entities vanish with them."""
     history = tables.history(spark, data_dir)
-    return lifecycles.retention_schedule(history, HISTORY, tables.NEXT_RUN)
+    return lifecycles.retention_schedule(history, HISTORY, as_of)
 
 
-def version_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_survival(
+    spark: SparkSession, data_dir: str, today: date = tables.LAST_DAY
+) -> DataFrame:
     """Per status, the chance that a version outlasts a number of days."""
     history = tables.history(spark, data_dir)
-    return lifecycles.survival_curves(history, HISTORY, "status", tables.LAST_RUN.date())
+    return lifecycles.survival_curves(history, HISTORY, "status", today)
 
 
 def entity_clusters_by_email(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from histmart.cli import COMMANDS, main
 from histmart.plans.layout import CUSTOMERS, FACT, HISTORY
 from histmart.sources.jdbc import embedded_database
 from tests import by_hand
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, data_folder
 from tests.samples import ITEMS, at, frame, item_version
 
 
@@ -16,7 +16,7 @@ from tests.samples import ITEMS, at, frame, item_version
 def run(spark, tmp_path):
     def run_command(line: str, spec: str = "ITEM_MART") -> int:
         words = [word.replace("~", str(tmp_path)) for word in line.split()]
-        return main(["--spec", f"tests.samples:{spec}", *words], spark)
+        return main(["--spec", f"tests.samples:{spec}", *words])
 
     return run_command
 
@@ -86,6 +86,13 @@ def test_every_way_to_a_history_gives_the_same(spark, run, tmp_path, lines):
     assert_same_rows(TableStore(spark, str(tmp_path / "h")).read(HISTORY), expected)
 
 
+def test_ready_made_queries_are_listed_and_run(spark, run, tmp_path, capsys):
+    assert run("queries") == 0
+    assert "daily_stock: The number of entities" in capsys.readouterr().out
+    assert run(f"query --name daily_stock --source {data_folder('sf0.001')} --output ~/stock") == 0
+    assert spark.read.parquet(str(tmp_path / "stock")).count() == 426
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit):
