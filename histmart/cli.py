@@ -62,6 +62,7 @@ OPTIONS = {
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "the query"},
     "output": {"help": "a new folder for the result as Parquet; else its first rows are shown"},
     "url": {"required": True, "help": "the JDBC URL of the database"},
+    "connections": {"type": int, "default": 8, "help": "parallel connections (default: 8)"},
     "options-file": {"type": Path, "help": "a JSON object of JDBC options, such as the login"},
 }
 
@@ -107,7 +108,7 @@ class Context:
         """The database. Its options come from a file, to keep a login off the command line."""
         options_file = self.arguments.options_file
         options = json.loads(options_file.read_text()) if options_file else {}
-        return Database(self.spark, self.arguments.url, options)
+        return Database(self.spark, self.arguments.url, options, self.arguments.connections)
 
     def source(self, schema: StructType | None = None) -> DataFrame:
         """The source, with ``schema`` or else with the columns that its files declare."""
@@ -208,7 +209,7 @@ def history_retrack(context: Context) -> None:
     history.retrack_history(context.store("history"), context.history_spec)
 
 
-@command("url", "options-file", "table", "history")
+@command("url", "options-file", "connections", "table", "history")
 def history_import(context: Context) -> None:
     """Copy a history out of a database table, to continue it here."""
     table, store = context.arguments.table, context.store("history")
@@ -258,7 +259,7 @@ def mart_purge_customers(context: Context) -> None:
     upkeep.purge_customers(*context.both_stores(), context.run_time)
 
 
-@command("mart", "url", "options-file", "with-keys")
+@command("mart", "url", "options-file", "connections", "with-keys")
 def mart_publish(context: Context) -> None:
     """Replace the mart's tables in a database, and verify what arrived."""
     release, target = context.store("mart").latest(), context.database()

@@ -3,4 +3,6 @@
 One business key may hold a large share of any table, so no operator gathers the rows of a key
 in one task. They aggregate before they shuffle, join through ``joins.join_one`` and walk along
 time through ``timeline``.
+
+Working columns begin with an underscore, which the columns of a source must not.
 """

@@ -1,7 +1,7 @@
 """Merging one full snapshot into a type-2 history.
 
 A run has three steps. ``detect_changes`` reduces the snapshot and the history to one row per key
-each, compares them, and keeps the few keys that need attention. ``judge_versions`` ends those
+each, compares them, and keeps the few keys that need attention. ``close_outdated`` ends those
 keys' outdated versions, and ``opened_versions`` gives their new ones. ``apply_snapshot`` is all
 three in one plan; the history job stores each step's result, so that none is computed twice.
 """
@@ -26,14 +26,14 @@ from histmart.operators.versions import (
 )
 from histmart.spec import HistorySpec
 
-CHANGE = "change"
+CHANGE = "_change"
 NEW = "new"
 CHANGED = "changed"
 DELETED = "deleted"
 CONFLICT = "conflict"
 SEVERAL_OPEN = "several_open"
 
-VERDICT = "verdict"
+FATE = "_fate"
 CONFIRMED = "confirmed"
 
 INVERTED_INTERVAL = "the run would end a version before its start"
@@ -66,7 +66,7 @@ def versions_to_insert(
 def detect_changes(history: DataFrame, snapshot: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per key that a run must act on, with its snapshot row and its ``latest_start``.
 
-    ``change`` is one of:
+    ``CHANGE`` is one of:
 
     * ``new``: the key has no open version.
     * ``changed``: no open version has both the key's latest start and the row's fingerprint.
@@ -100,14 +100,14 @@ def detect_changes(history: DataFrame, snapshot: DataFrame, spec: HistorySpec) -
 
 
 def changes_of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
-    """The rows of ``detect_changes`` whose ``change`` is one of ``kinds``."""
+    """The rows of ``detect_changes`` whose ``CHANGE`` is one of ``kinds``."""
     return changes.where(F.col(CHANGE).isin(*kinds))
 
 
-def judge_versions(
+def close_outdated(
     history: DataFrame, changes: DataFrame, spec: HistorySpec, run_ts: datetime
 ) -> DataFrame:
-    """The retained versions with the ends that a run gives them, and with a ``verdict``.
+    """The retained versions with the ends that a run gives them, and with their ``FATE``.
 
     It is ``deleted`` where a version ends because its key is gone, ``confirmed`` where one of a
     key's several open versions stays open, and null otherwise. An open version without a key
@@ -121,26 +121,26 @@ def judge_versions(
     gone = outdated & F.col("_keep")[spec.row_hash].isNull()
     outcome = {
         spec.valid_to: F.when(outdated, checked_end(spec, timestamp(spec.close_time(run_ts)))),
-        VERDICT: F.when(gone, DELETED).when(~outdated, CONFIRMED),
+        FATE: F.when(gone, DELETED).when(~outdated, CONFIRMED),
     }
-    judged = join_one(open_versions(history, spec), to_keep, spec.key).withColumns(outcome)
-    whole = union_all([closed_versions(history, spec), judged.drop("_keep")], fill_missing=True)
+    decided = join_one(open_versions(history, spec), to_keep, spec.key).withColumns(outcome)
+    whole = union_all([closed_versions(history, spec), decided.drop("_keep")], fill_missing=True)
     return purge_expired(whole, spec, run_ts)
 
 
 def opened_versions(
-    changes: DataFrame, judged: DataFrame, spec: HistorySpec, run_ts: datetime
+    changes: DataFrame, with_fates: DataFrame, spec: HistorySpec, run_ts: datetime
 ) -> DataFrame:
     """The run's new versions: one for each changed snapshot row that no version confirms."""
-    confirmed = judged.where(F.col(VERDICT) == CONFIRMED).select(*spec.key).distinct()
+    confirmed = with_fates.where(F.col(FATE) == CONFIRMED).select(*spec.key).distinct()
     unmatched = changes_of_kind(changes, SEVERAL_OPEN).join(confirmed, list(spec.key), "left_anti")
     opening = changes_of_kind(changes, NEW, CHANGED).unionByName(unmatched)
     return stamp_validity(opening, spec, run_ts)
 
 
-def deleted_versions(judged: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The same as ``detect_deleted``, read off the verdicts instead of joined anew."""
-    return judged.where(F.col(VERDICT) == DELETED).select(spec.version_identity)
+def deleted_versions(with_fates: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The same as ``detect_deleted``, read off the fates instead of joined anew."""
+    return with_fates.where(F.col(FATE) == DELETED).select(spec.version_identity)
 
 
 def apply_snapshot(
@@ -148,8 +148,8 @@ def apply_snapshot(
 ) -> DataFrame:
     """The whole history after one run: insert, close and purge. A second run changes nothing."""
     changes = detect_changes(history, snapshot, spec)
-    judged = judge_versions(history, changes, spec, run_ts)
-    return judged.drop(VERDICT).unionByName(opened_versions(changes, judged, spec, run_ts))
+    with_fates = close_outdated(history, changes, spec, run_ts)
+    return with_fates.drop(FATE).unionByName(opened_versions(changes, with_fates, spec, run_ts))
 
 
 def checked_end(spec: HistorySpec, end: Column) -> Column:

@@ -16,7 +16,7 @@ MERGED_VERSIONS = "merged_versions"
 
 
 def beyond_repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The rows that fit no timeline, with the ``reason``: ``null_key`` or ``inverted``."""
+    """The rows that fit no timeline, with the ``reject_reason`` ``null_key`` or ``inverted``."""
     return history.withColumn(REASON, _defect(spec)).where(F.isnotnull(REASON))
 
 

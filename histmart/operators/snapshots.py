@@ -15,10 +15,10 @@ from histmart.operators.rows import cast_columns
 from histmart.sources.files import require_columns
 from histmart.spec import HistorySpec
 
-CONFLICTING = "conflicting"
-REASON = "reason"
-PREVIOUS_RUN = "previous_run"
-NEXT_RUN = "next_run"
+CONFLICTING = "_conflicting"
+REASON = "reject_reason"
+PREVIOUS_RUN = "_previous_run"
+NEXT_RUN = "_next_run"
 
 # More than ten years of hourly runs. Beyond it, the run column cannot be a list of runs.
 MOST_RUNS = 100_000
@@ -38,7 +38,7 @@ def scan_snapshot(snapshot: DataFrame, spec: HistorySpec, carry: Sequence[str] =
 def key_states(snapshot: DataFrame, spec: HistorySpec, per: Sequence[str] = ()) -> DataFrame:
     """One raw row per business key (and ``per`` columns), leaving out null keys.
 
-    ``conflicting`` tells whether the key's rows differ in a tracked column; its values are
+    ``CONFLICTING`` tells whether the key's rows differ in a tracked column; its values are
     then not to be used. Comparing the least row with the greatest finds that out exactly, and
     lets a hot key shrink to one row per task before the shuffle.
     """
@@ -56,7 +56,7 @@ def key_states(snapshot: DataFrame, spec: HistorySpec, per: Sequence[str] = ())
 def quarantined_rows(
     snapshot: DataFrame, conflicts: DataFrame, spec: HistorySpec, per: Sequence[str] = ()
 ) -> DataFrame:
-    """The snapshot rows that cannot become versions, with the ``reason``.
+    """The snapshot rows that cannot become versions, with the ``reject_reason``.
 
     It is ``null_key``, or ``conflict`` for the rows of the keys listed once each in ``conflicts``.
     """
@@ -85,7 +85,7 @@ def snapshot_of(archive: DataFrame, spec: HistorySpec, run_ts: datetime) -> Data
 
 
 def run_calendar(spark: SparkSession, spec: HistorySpec, runs: Sequence[datetime]) -> DataFrame:
-    """Each run with its ``previous_run`` and ``next_run``; as small as the list it is made of."""
+    """Each run with its ``PREVIOUS_RUN`` and ``NEXT_RUN``; as small as the list it is made of."""
     times = [timestamp_sql(run) for run in (None, *runs, None, None)]
     values = ", ".join(f"({', '.join(times[i : i + 3])})" for i in range(len(runs) + 1))
     table = spark.sql(f"VALUES {values}").toDF(PREVIOUS_RUN, spec.run_column, NEXT_RUN)

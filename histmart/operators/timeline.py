@@ -16,21 +16,21 @@ from pyspark.sql import functions as F
 
 from histmart.functions.dates import interval, minute_number
 
-PREVIOUS = "previous"
-NEXT = "next"
-MERGED_ROWS = "merged_rows"
+PREVIOUS = "_previous"
+NEXT = "_next"
+MERGED_ROWS = "_merged_rows"
 
 _MINUTE = "_minute"
 _GROUP = "_group"
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], at: str, *columns: str) -> DataFrame:
-    """Add the struct ``previous`` with ``columns`` of the key's preceding row, null if none."""
+    """Add the struct ``PREVIOUS`` with ``columns`` of the key's preceding row, null if none."""
     return _with_neighbour(rows, key, at, PREVIOUS, F.lag(F.struct(*columns)))
 
 
 def with_next(rows: DataFrame, key: Sequence[str], at: str, *columns: str) -> DataFrame:
-    """Add the struct ``next`` with ``columns`` of the key's following row, null if none."""
+    """Add the struct ``NEXT`` with ``columns`` of the key's following row, null if none."""
     return _with_neighbour(rows, key, at, NEXT, F.lead(F.struct(*columns)))
 
 
@@ -44,7 +44,7 @@ def merge_spells(
 ) -> DataFrame:
     """Merge each run of consecutive rows of a key that have equal ``values`` into one row.
 
-    The result has the key, the values, the first row's ``start`` and ``merged_rows``. If an
+    The result has the key, the values, the first row's ``start`` and ``MERGED_ROWS``. If an
     ``end`` column is named, it also has the last row's end, and a row that starts more than
     ``widest_gap`` after the end of the one before begins a new spell.
     """

@@ -48,7 +48,7 @@ def current_versions(versions: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def passed_over(versions: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The open versions that are not current, for the ``reason`` ``null_key`` or ``outranked``."""
+    """The open versions that are not current, with the reason: ``null_key`` or ``outranked``."""
     candidates, rank = open_versions(versions, spec), F.struct(spec.valid_from, spec.row_hash)
     contested = (
         candidates.groupBy(*spec.key)

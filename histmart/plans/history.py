@@ -227,10 +227,10 @@ def _merge_snapshot(draft: Draft, snapshot: DataFrame, spec: HistorySpec, run_ts
 
     def write_history() -> None:
         in_reach = layout.read_within_reach(draft, HISTORY, spec, run_ts)
-        judged = scd2.judge_versions(in_reach, changes, spec, run_ts)
-        judged = write_versions(draft, HISTORY, judged, spec, run_ts, notes=[scd2.VERDICT])
-        opened = scd2.opened_versions(changes, judged, spec, run_ts)
-        deleted = scd2.deleted_versions(judged, spec)
+        with_fates = scd2.close_outdated(in_reach, changes, spec, run_ts)
+        with_fates = write_versions(draft, HISTORY, with_fates, spec, run_ts, notes=[scd2.FATE])
+        opened = scd2.opened_versions(changes, with_fates, spec, run_ts)
+        deleted = scd2.deleted_versions(with_fates, spec)
         side_by_side(
             draft.spark,
             partial(draft.append, HISTORY, opened, layout.OPEN_PARTITION),

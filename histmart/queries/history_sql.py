@@ -21,7 +21,7 @@ SCD2_RESUME_RUNS = f"SELECT * FROM {sql.after_all_runs('entity_history')}"
 SCD2_BACKFILL = f"SELECT * FROM {sql.after_all_runs(sql.NO_HISTORY)}"
 
 SNAPSHOT_QUARANTINE = f"""
-SELECT {TRACKED}, run_ts, if(entity_id IS NULL, 'null_key', 'conflict') AS reason
+SELECT {TRACKED}, run_ts, if(entity_id IS NULL, 'null_key', 'conflict') AS reject_reason
 FROM source_snapshots
 ANTI JOIN (FROM {sql.variants()} WHERE variants = 1) USING (run_ts, entity_id)
 """

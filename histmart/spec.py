@@ -62,6 +62,8 @@ class HistorySpec:
         reserved = {self.valid_from, self.valid_to, self.row_hash, self.run_column}
         if taken := reserved & set(self.tracked):
             raise ValueError(f"tracked columns clash with the history's own: {sorted(taken)}")
+        if unusable := [name for name in self.tracked if name.startswith("_") or "." in name]:
+            raise ValueError(f"rename columns with a dot or a leading underscore: {unusable}")
         if self.close_offset < timedelta(0):
             raise ValueError("a negative close offset would make versions overlap")
         if self.retention is not None and self.retention <= self.close_offset:

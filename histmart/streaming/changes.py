@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from histmart.functions.dates import timestamp
 from histmart.functions.predicates import complete
 from histmart.operators.joins import join_one
-from histmart.operators.rows import greatest_per_key
+from histmart.operators.rows import greatest_per_key, union_all
 from histmart.operators.timeline import NEXT, merge_spells, with_next
 from histmart.sources.store import Draft, TableStore
 from histmart.streaming import runner
@@ -42,8 +42,11 @@ def stream_upsert(
         draft.declare(table, batch.schema)
         bucket = runner.key_bucket(draft, table, key, buckets)
         touched = runner.touched_partitions(batch, bucket)
-        known = draft.read(table, touched).unionByName(batch, allowMissingColumns=True)
-        runner.rewrite_partitions(draft, table, greatest_per_key(known, key, [at]), bucket, touched)
+        stored = draft.read(table, touched)
+        rivals = union_all([stored.join(batch, list(key), "left_semi"), batch], fill_missing=True)
+        others = stored.join(batch, list(key), "left_anti")
+        merged = union_all([greatest_per_key(rivals, key, [at]), others], fill_missing=True)
+        runner.rewrite_partitions(draft, table, merged, bucket, touched)
 
     return runner.start_merging(changes, store, table, merge, every)
 

@@ -14,6 +14,7 @@ from histmart.functions import dates
 from histmart.functions.emails import usable_address
 from histmart.functions.fingerprint import as_text, fingerprint
 from histmart.operators.rows import cast_columns, filter_changed
+from histmart.spec import schema_of
 from tests.awkward_tables import PING_RESULTS
 from tests.comparison import assert_same_rows
 from tests.samples import ITEMS, at, digest, frame
@@ -116,6 +117,7 @@ def test_run_times_become_the_warehouses_wall_clock():
         {"key": ("size",)},
         {"casts": {"id": StringType()}},
         {"valid_from": "colour"},
+        {"source": schema_of(id=StringType(), _change=StringType())},
         {"close_offset": timedelta(seconds=-1)},
         {"retention": timedelta(0)},
     ],

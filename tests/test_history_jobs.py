@@ -4,7 +4,9 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql.types import StringType
 
+from histmart import HistorySpec, schema_of
 from histmart.errors import InvertedIntervalError, RunOrderError, SchemaError
 from histmart.plans import history as jobs
 from histmart.plans import layout
@@ -164,3 +166,15 @@ def test_a_source_of_nothing_but_keys_with_its_own_column_names(spark, store):
     jobs.run_history(snapshot(spark, [(1, "red"), (1, None)], spec), store, spec, RUNS[1])
     found = store.read(HISTORY).select("colour", "Date de fin")
     assert_same_rows(found, [("red", None), ("blue", at("2025-03-03 05:59"))])
+
+
+def test_tracked_columns_may_be_named_like_the_jobs_own_terms(spark, store):
+    names = ["change", "conflicting", "count", "event", "fate", "next", "next_run", "reason"]
+    spec = HistorySpec(schema_of(**dict.fromkeys(names, StringType())), key=("change",))
+    snapshots = {run_ts: [("key", *[str(run_ts)] * 7), (None,) * 8] for run_ts in RUNS}
+    rows = frame(spark, by_hand.archived(snapshots), spec.archive_schema)
+    jobs.backfill_history(rows.where("month(run_ts) < 6"), store, spec)
+    jobs.run_backlog(rows, store, spec)
+    jobs.repair_history(store, spec)
+    assert_same_rows(store.read(HISTORY), by_hand.after_runs(snapshots))
+    assert_same_rows(store.read(QUARANTINE), by_hand.quarantined(snapshots))

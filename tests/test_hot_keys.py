@@ -69,7 +69,7 @@ def test_neighbours_across_minutes(spark):
         expected += [(key, *times[i : i + 3]) for i in range(len(times) - 2)]
     found = frame(spark, rows, "id long, time timestamp_ntz, value string")
     found = with_next(with_previous(found, ["id"], "time", "time"), ["id"], "time", "time")
-    assert_same_rows(found.select("id", "previous.time", "time", "next.time"), expected)
+    assert_same_rows(found.select("id", "_previous.time", "time", "_next.time"), expected)
 
 
 def test_spells_across_minutes(spark):
@@ -78,7 +78,7 @@ def test_spells_across_minutes(spark):
     table = frame(spark, rows, "id long, time timestamp_ntz, value string")
     found = merge_spells(table, ["id"], "time", ["value"])
     expected = [(*spell[0], len(spell)) for spell in spells]
-    assert_same_rows(found.select("id", "time", "value", "merged_rows"), expected)
+    assert_same_rows(found.select("id", "time", "value", "_merged_rows"), expected)
 
 
 def test_ids_follow_code_points_with_nulls_first(spark):
