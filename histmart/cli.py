@@ -107,7 +107,8 @@ class Context:
     def database(self) -> Database:
         """The database. Its options come from a file, to keep a login off the command line."""
         options_file = self.arguments.options_file
-        options = json.loads(options_file.read_text()) if options_file else {}
+        given = json.loads(options_file.read_text()) if options_file else {}
+        options = {name: str(value) for name, value in given.items()}
         return Database(self.spark, self.arguments.url, options, self.arguments.connections)
 
     def source(self, schema: StructType | None = None) -> DataFrame:

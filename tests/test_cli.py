@@ -5,7 +5,8 @@ from py4j.protocol import Py4JJavaError
 
 from histmart import TableStore
 from histmart.cli import COMMANDS, main
-from histmart.plans.layout import CUSTOMERS, FACT, HISTORY
+from histmart.plans.database import append_history
+from histmart.plans.layout import CHANGE_FEED, CUSTOMERS, FACT, HISTORY
 from histmart.sources.jdbc import embedded_database
 from tests import by_hand
 from tests.comparison import assert_same_rows, data_folder
@@ -86,6 +87,47 @@ def test_every_way_to_a_history_gives_the_same(spark, run, tmp_path, lines):
     assert_same_rows(TableStore(spark, str(tmp_path / "h")).read(HISTORY), expected)
 
 
+def test_a_warehouse_run_step_by_step(spark, run, tmp_path):
+    monday, tuesday = at("2025-01-06"), at("2025-01-07")
+    rows = [(1, "red", "ann", monday), (2, "red", "bob", monday), (1, "blue", "cyd", tuesday)]
+    frame(spark, rows, ITEMS.archive_schema).write.parquet(str(tmp_path / "all"))
+    both = "--history ~/h --mart ~/m"
+    for line in (
+        "history-load --source ~/all --history ~/h --run-time 2025-01-06",
+        f"mart-load {both}",
+        "history-run --source ~/all --history ~/h --run-time 2025-01-07",
+        f"mart-refresh {both} --run-time 2025-01-07",
+        f"mart-refresh {both} --run-time 2025-01-07",
+        f"mart-resolve-keys {both}",
+        "history-repair --history ~/h",
+        f"mart-catch-up {both} --run-time 2026-06-01",
+        f"mart-purge-customers {both} --run-time 2026-06-01",
+        "change-feed --source ~/all --store ~/feed",
+    ):
+        assert run(line) == 0, line
+    mart, feed = (TableStore(spark, str(tmp_path / name)) for name in ("m", "feed"))
+    assert_same_rows(mart.read(FACT).select("id", "colour_id", "valid_from"), [(1, 2, tuesday)])
+    assert_same_rows(mart.read(CUSTOMERS), [(1, "cyd")])
+    changes = [(tuesday, 1, "update", "colour,owner"), (tuesday, 2, "delete", None)]
+    assert_same_rows(feed.read(CHANGE_FEED), changes)
+
+
+def test_a_history_from_a_database_gets_a_mart_with_all_its_versions(spark, run, tmp_path):
+    start, end = at("2025-01-06"), at("2025-01-08")
+    stored = [item_version(1, "red", start), item_version(2, "red", start, end)]
+    frame(spark, [(1, "red", None)], ITEMS.source).write.parquet(str(tmp_path / "today"))
+    (tmp_path / "options.json").write_text('{"queryTimeout": 60}')
+    with embedded_database(spark) as database:
+        append_history(frame(spark, stored, ITEMS.history_schema), database, "items", ITEMS)
+        connection = f"--url {database.url} --options-file ~/options.json --connections 1"
+        assert run(f"history-import {connection} --table items --history ~/h") == 0
+        assert run(f"history-import {connection} --table items --history ~/h") == 1
+        assert run("daily --source ~/today --history ~/h --mart ~/m --run-time 2025-01-09") == 0
+        assert run(f"mart-publish {connection} --mart ~/m") == 0
+    fact = TableStore(spark, str(tmp_path / "m")).read(FACT)
+    assert_same_rows(fact.select("id", "valid_to"), [(1, None), (2, end)])
+
+
 def test_ready_made_queries_are_listed_and_run(spark, run, tmp_path, capsys):
     assert run("queries") == 0
     assert "daily_stock: The number of entities" in capsys.readouterr().out

@@ -8,11 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from histmart import sales
+from histmart.errors import RunOrderError
 from histmart.operators import versions
 from histmart.operators.history import apply_snapshot, versions_to_insert
-from histmart.operators.repair import repair_intervals
+from histmart.operators.repair import repair_intervals, retrack
 from histmart.operators.replay import replay_runs
-from histmart.operators.snapshots import key_states
+from histmart.operators.snapshots import key_states, list_runs
 from tests import by_hand
 from tests.comparison import assert_same_rows
 from tests.samples import ITEMS, at, frame, item_version
@@ -103,6 +105,16 @@ def test_retention_includes_its_boundary_and_spares_open_versions(spark):
     assert_same_rows(versions.purge_expired(history_of(spark, stored), ITEMS, RUNS[3]), stored[1:])
 
 
+def test_a_snapshot_row_without_a_run_is_refused(spark):
+    with pytest.raises(RunOrderError):
+        list_runs(frame(spark, [(1, "red", None, None)], ITEMS.archive_schema), ITEMS)
+
+
+def test_fingerprints_are_not_recomputed_from_cast_values(spark):
+    with pytest.raises(ValueError, match="ping_result"):
+        retrack(frame(spark, [], sales.HISTORY.history_schema), sales.HISTORY.without("ping_date"))
+
+
 def test_repair_never_inverts_and_is_final(spark):
     soon = RUNS[0] + timedelta(seconds=20)
     stored = [item_version(1, "red", RUNS[0]), item_version(1, "blue", soon)]

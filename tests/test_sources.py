@@ -1,7 +1,7 @@
 """Table stores, declared schemas, delimited deliveries and databases."""
 
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -109,10 +109,27 @@ def test_only_own_folders_can_be_removed(spark, tmp_path):
     assert (tmp_path / "theirs").exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_shared_folder(master: str) -> Mock:
+    session = Mock(conf={})
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_nothing_that_only_one_machine_sees(master):
     with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_without_shared_folder(master))
+    with pytest.raises(WarehouseError, match="embedded database"):
+        with embedded_database(session_without_shared_folder(master)):
+            pass
+
+
+def test_a_local_session_may_do_without_a_shared_folder():
+    session = session_without_shared_folder("local[2]")
+    folder = shared_folder(session)
+    assert Path(folder).is_dir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
 def test_run_labels_agree_between_python_and_spark(spark):
