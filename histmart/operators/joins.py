@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
 
 from histmart.sources.files import require_columns
 from histmart.sources.staging import Staging
@@ -20,6 +20,8 @@ _SLOTS = 2**16
 # A slot is hot once it holds this many times its fair share of the rows.
 _HOT_FACTOR = 4
 
+_SCATTER_COLUMNS = 2
+
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 
@@ -63,9 +65,7 @@ def join_one(
         cut = side.withColumn("_slot", slot).join(cuts, "_slot", "left")
         return cut.withColumn("_salt", salt).drop("_slot", "_pieces")
 
-    # A row's input partition separates even identical rows, and unlike a random number it is
-    # the same when a lost task runs again.
-    spread = salted(rows, F.pmod(F.spark_partition_id(), pieces))
+    spread = salted(rows, F.pmod(_scatter(rows, on), pieces))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
@@ -98,6 +98,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _scatter(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A number that varies among the rows of a key, but not when a lost task runs again.
+
+    The input partition separates even identical rows. A few narrow columns, which are cheap to
+    read, also separate the rows of one very large input partition.
+    """
+    narrow = LongType | DateType | TimestampNTZType
+    others = [c.name for c in rows.schema if isinstance(c.dataType, narrow) and c.name not in on]
+    return F.spark_partition_id() + F.hash(*on, *others[:_SCATTER_COLUMNS]).cast("long")
+
+
 def _hot_slots(rows: DataFrame, slot: Column) -> dict[int, int]:
     """The number of pieces for each slot that needs more than one."""
     counts = dict(rows.groupBy(slot).count().collect())

@@ -53,6 +53,12 @@ def test_identical_rows_of_a_hot_key_go_to_several_tasks(spark, hot_key):
     assert largest_share(join_one(rows, lookup, ["id"]).where("count IS NULL OR count > 0")) < 0.45
 
 
+def test_a_hot_key_from_a_single_input_partition_goes_to_several_tasks(spark):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("if(id % 10 = 0, id, 7) AS key", "id")
+    lookup = spark.range(1000).toDF("key").groupBy("key").count()
+    assert largest_share(join_one(rows, lookup, ["key"]).where("count IS NULL OR count > 0")) < 0.45
+
+
 def test_joins_that_salting_would_change_are_refused(spark):
     rows = spark.range(3)
     with pytest.raises(ValueError, match="full"):
