@@ -19,7 +19,7 @@ DEFAULT_SMALLEST_PIECE = 20_000
 _SLOTS = 2**16
 # A slot is hot once it holds this many times its fair share of the rows.
 _HOT_FACTOR = 4
-
+# How many columns beside the key help to choose a row's piece.
 _SCATTER_COLUMNS = 2
 
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
@@ -50,10 +50,11 @@ def join_one(
         raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
     on = list(on)
     require_columns(lookup.schema, StructType([rows.schema[name] for name in on]))
-    if fits_broadcast(lookup) or fits_broadcast(keys_like or rows):
+    counted = rows if keys_like is None else keys_like
+    if fits_broadcast(lookup) or fits_broadcast(counted):
         return rows.join(lookup, on, how)
     slot = F.pmod(F.xxhash64(*on), _SLOTS)
-    hot = _hot_slots(keys_like or rows, slot)
+    hot = _hot_slots(counted, slot)
     if not hot:
         return rows.join(lookup, on, how)
 
