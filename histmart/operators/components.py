@@ -11,13 +11,14 @@ from histmart.operators.joins import join_one
 from histmart.sources.staging import Staging
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, staging: Staging | None = None) -> DataFrame:
     """For every node but the smallest of its component: ``node`` and that smallest, ``root``.
 
     ``edges`` has the two ends of each link as its only columns. Every pass is written to the
     shared folder, which keeps plans short and lets the work survive the loss of executors.
+    The result is a table of ``staging``, so a caller that passes its own can discard it.
     """
-    staging = Staging(edges.sparkSession)
+    staging = staging or Staging(edges.sparkSession)
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = staging.write(downward.where("node != root").distinct())
