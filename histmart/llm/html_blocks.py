@@ -44,8 +44,9 @@ _FRAME_NAMES = set(
     "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
-# The words that mark an article, and those that make a name a remark, as in "has-sidebar".
+# The words that mark an article, the main part of a page, and a mere remark as in "has-sidebar".
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
+_MAIN_NAMES = {"content", "main"}
 _REMARKS = {"category", "has", "no", "tag", "with", "without"}
 
 
@@ -166,9 +167,11 @@ def _zone(tag: str, attributes: dict[str, str], outer: Zone) -> Zone:
     if marks:
         return Zone.FRAME if tag in _BLOCKS else Zone.HIDDEN
     declared = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
-    if outer in (Zone.UNMARKED, Zone.MAIN) and tag in _BLOCKS:
-        return Zone.ARTICLE if declared or names & _ARTICLE_NAMES else outer
-    return outer
+    if outer not in (Zone.UNMARKED, Zone.MAIN) or tag not in _BLOCKS:
+        return outer
+    if declared or names & _ARTICLE_NAMES:
+        return Zone.ARTICLE
+    return Zone.MAIN if names & _MAIN_NAMES else outer
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
