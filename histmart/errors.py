@@ -1,5 +1,11 @@
 """Reasons for which a job refuses to publish its result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class WarehouseError(Exception):
     """Base class of every error that this library raises on purpose."""
@@ -9,6 +15,10 @@ class SchemaError(WarehouseError):
     """An input lacks a declared column or holds it with another type."""
 
 
+class ConversionError(WarehouseError):
+    """A value of a table that is taken over has no exact equivalent in its declared type."""
+
+
 class MissingTableError(WarehouseError):
     """A job needs a table that has not been published."""
 
@@ -26,4 +36,24 @@ class InvertedIntervalError(WarehouseError):
 
 
 class ConstraintError(WarehouseError):
-    """Tables that were about to be published break a key or disagree with each other."""
+    """Tables that were about to be published break a key or disagree with each other.
+
+    Attributes:
+        findings: Where all violations lie as a Parquet table, if the check lists them.
+    """
+
+    def __init__(self, message: str, findings: str | None = None):
+        super().__init__(message)
+        self.findings = findings
+
+
+@contextmanager
+def refusing(complaint: str, refusal: type[WarehouseError]) -> Iterator[None]:
+    """Turn a task's ``raise_error`` whose text starts with ``complaint`` into a ``refusal``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        _, found, rest = str(failure).partition(f"[USER_RAISED_EXCEPTION] {complaint}")
+        if found:
+            raise refusal(complaint + rest.partition(" SQLSTATE")[0]) from failure
+        raise

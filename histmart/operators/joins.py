@@ -90,7 +90,7 @@ def measured(lookup: DataFrame) -> DataFrame:
     if fits_broadcast(lookup):
         return lookup
     # One nearly empty file per task would make a few rows look large.
-    return Staging(lookup.sparkSession).write(lookup.hint("rebalance"))
+    return Staging.current(lookup.sparkSession).write(lookup.hint("rebalance"))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

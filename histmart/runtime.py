@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from histmart.errors import WarehouseError
+from histmart.sources.folders import Folder, OwnFolders
 
 T = TypeVar("T")
 
@@ -40,14 +42,18 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Only a local session without that setting falls back to a temporary folder, which goes when
+    the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="histmart-")
+        temporary = OwnFolders(Folder(spark, tempfile.gettempdir()))
+        name = temporary.new("histmart-")
+        temporary.remove_at_exit(name)
+        folder = temporary.parent / name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -70,5 +76,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     Every action has ended by the time this returns their results or raises the first failure.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

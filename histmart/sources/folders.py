@@ -75,6 +75,14 @@ class OwnFolders:
         self._made.remove(name)
         self.parent._files.delete(self.parent._hadoop_path(self.parent / name), True)
 
+    def remove_at_exit(self, name: str) -> None:
+        """Make a subfolder that ``new`` handed out exist, until the application ends."""
+        if name not in self._made:
+            raise KeyError(name)
+        path = self.parent._hadoop_path(self.parent / name)
+        self.parent._files.mkdirs(path)
+        self.parent._files.deleteOnExit(path)
+
     def remove_all(self) -> None:
         """Remove every subfolder that ``new`` handed out."""
         for name in list(self._made):

@@ -1,16 +1,24 @@
 """Working tables for results that several steps of a job read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from histmart.runtime import shared_folder
 from histmart.sources.folders import Folder, OwnFolders
 
+_OF_RUNNING_JOB: ContextVar["Staging | None"] = ContextVar("staging", default=None)
+
 
 class Staging:
     """Parquet tables in the cluster's shared folder.
 
     Unlike a cache they cut the lineage and survive the loss of executors, and the joins that
-    read them know their real size.
+    read them know their real size. A table that is not discarded lasts as long as the
+    application, so it may back a result that is read later.
     """
 
     def __init__(self, spark: SparkSession):
@@ -18,11 +26,29 @@ class Staging:
         self._folders = OwnFolders(Folder(spark, shared_folder(spark)))
         self._names: dict[DataFrame, str] = {}
 
+    @classmethod
+    @contextmanager
+    def for_job(cls, spark: SparkSession) -> Iterator[Self]:
+        """A staging that is ``current`` within a block, and is discarded when the block ends."""
+        staging = cls(spark)
+        outer = _OF_RUNNING_JOB.set(staging)
+        try:
+            yield staging
+        finally:
+            _OF_RUNNING_JOB.reset(outer)
+            staging.discard_all()
+
+    @staticmethod
+    def current(spark: SparkSession) -> "Staging":
+        """The staging of the job that is running, or a new one outside any job."""
+        return _OF_RUNNING_JOB.get() or Staging(spark)
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, and return them as read from the working table."""
         name = self._folders.new("histmart-stage-")
         path = self._folders.parent / name
         rows.write.parquet(path)
+        self._folders.remove_at_exit(name)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._names[table] = name
         return table
