@@ -1,6 +1,10 @@
 """Reading source files with a declared schema instead of a guessed one."""
 
+import operator
+import re
 import uuid
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from histmart.errors import SchemaError
 
 RAW_RECORD = "raw_record"
 SOURCE_FILE = "source_file"
+FILE = "_file"
 
 # Delimited text that keeps every value: a null is an empty field and an empty text is a pair
 # of quotes; quotes inside a field are doubled, and backslashes and spaces mean nothing special.
@@ -28,6 +33,15 @@ DELIMITED_OPTIONS = {
 
 _SELF_DESCRIBING = ("parquet", "orc")
 
+# By type, a value so far out that the statistics of almost any file rule it out.
+_OUTLANDISH = {
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "double": "-1.7E308",
+    "string": "'\U0010fffd'",
+    "date": "DATE '9999-12-29'",
+}
+
 
 def require_columns(found: StructType, declared: StructType) -> None:
     """Raise ``SchemaError`` unless every declared column is there with its declared type."""
@@ -55,14 +69,33 @@ def read_declared(
     """Read the declared columns of Parquet or ORC data, and fail if the data lacks one.
 
     Spark alone would fill a missing column with nulls, and a history run would then record a
-    change of every entity. The check reads one file's footer.
+    change of every entity. So every file is checked, by tasks that mostly read only its footer.
     """
     if file_format not in _SELF_DESCRIBING:
         raise ValueError(f"{file_format} files don't describe their columns; ingest them first")
-    require_columns(spark.read.load(path, file_format).schema, schema)
+    found = spark.read.load(path, file_format)
+    require_columns(found.schema, schema)
+    if len(found._jdf.inputFiles()) > 1:
+        # Columns that the names of folders supply are in no file.
+        in_files = _footer(spark, found._jdf.inputFiles()[0], file_format).fieldNames()
+        stored = StructType([column for column in schema if column.name in in_files])
+        _require_in_footers(_suspect_files(spark, path, stored, file_format), stored, file_format)
     return spark.read.load(path, file_format, schema)
 
 
+def with_file(rows: DataFrame) -> DataFrame:
+    """Rows straight from a file source, with the ``FILE`` that each comes from."""
+    return rows.withColumn(FILE, F.col("_metadata.file_path"))
+
+
+def from_complete_files(rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    """Undo ``with_file``, after checking that each of the files has all the other columns."""
+    if FILE not in rows.columns:
+        return rows
+    _require_in_footers(_files_with_empty_columns(rows), rows.drop(FILE).schema, file_format)
+    return rows.drop(FILE)
+
+
 def read_delimited(
     spark: SparkSession, paths: list[str], schema: StructType, **options: str
 ) -> DataFrame:
@@ -82,3 +115,43 @@ def read_delimited(
         .csv(paths)
         .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     )
+
+
+def _suspect_files(
+    spark: SparkSession, path: str, schema: StructType, file_format: str
+) -> DataFrame:
+    """Files among which are all that lack a column.
+
+    A missing column is read as an outlandish default value. A filter on that value skips the
+    complete files by their statistics. Columns of a type without such a value are scanned.
+    """
+    defaults = {c.name: _OUTLANDISH.get(c.dataType.simpleString()) for c in schema}
+    fields = [
+        StructField(c.name, c.dataType, True, {"EXISTS_DEFAULT": default} if default else None)
+        for c, default in zip(schema, defaults.values(), strict=True)
+    ]
+    rows = with_file(spark.read.load(path, file_format, StructType(fields)))
+    shows = [F.col(name) == F.expr(default) for name, default in defaults.items() if default]
+    suspects = rows.where(reduce(operator.or_, shows, F.lit(False))).select(FILE).distinct()
+    if scanned := [name for name, default in defaults.items() if not default]:
+        suspects = suspects.union(_files_with_empty_columns(rows.select(FILE, *scanned)))
+    return suspects
+
+
+def _files_with_empty_columns(rows: DataFrame) -> DataFrame:
+    counts = F.array(*(F.count(name) for name in rows.columns if name != FILE))
+    fewest = rows.groupBy(FILE).agg(F.array_min(counts).alias("_values"))
+    return fewest.where("_values = 0").select(FILE)
+
+
+def _require_in_footers(files: DataFrame, schema: StructType, file_format: str) -> None:
+    for (file,) in files.toLocalIterator():
+        try:
+            require_columns(_footer(files.sparkSession, file, file_format), schema)
+        except SchemaError as problem:
+            raise SchemaError(f"{problem} in {file}") from None
+
+
+def _footer(spark: SparkSession, uri: str, file_format: str) -> StructType:
+    literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+    return spark.read.load(literal_path, file_format).schema
