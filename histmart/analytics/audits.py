@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from histmart.functions.predicates import complete
 from histmart.operators.constraints import PROBLEM, ROW_COUNT
-from histmart.operators.dimensions import Dimensions, lookup_keys
+from histmart.operators.dimensions import (
+    ROWS,
+    Dimensions,
+    lookup_keys,
+    members_by_lookup,
+    members_of,
+)
 from histmart.operators.joins import join_one
 from histmart.operators.repair import runs_past
 from histmart.operators.rows import union_all
 from histmart.operators.timeline import NEXT, with_next
+from histmart.runtime import checkpoint
 from histmart.spec import HistorySpec, Lookup
 
 
@@ -89,16 +96,17 @@ def duplicate_members(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def lookup_misses(rows: DataFrame, dimensions: Dimensions, per: str) -> DataFrame:
     """Per ``per`` and lookup, the rows with a null, a stored and an unseen value."""
+    counted = checkpoint(members_by_lookup(rows, list(dimensions), per))
 
     def check(lookup: Lookup, dimension: DataFrame) -> DataFrame:
-        values = rows.groupBy(per, *lookup.columns).agg(F.count("*").alias("_rows"))
+        values = members_of(counted, lookup)
         filled, matched = complete(lookup.columns), F.isnotnull(lookup.id_column)
         outcomes = {"null_rows": ~filled, "matched_rows": matched, "unseen_rows": filled & ~matched}
         return (
             lookup_keys(values, {lookup: dimension})
             .groupBy(per, F.lit(lookup.name).alias("dimension"))
             .agg(
-                *(F.sum(F.col("_rows") * met.cast("int")).alias(n) for n, met in outcomes.items()),
+                *(F.sum(F.col(ROWS) * met.cast("int")).alias(n) for n, met in outcomes.items()),
                 F.count_if(outcomes["unseen_rows"]).alias("unseen_values"),
             )
         )

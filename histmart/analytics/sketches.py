@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from histmart.functions.dates import seconds_between, timestamp_sql
+from histmart.functions.dates import seconds_between
 from histmart.functions.predicates import complete
+from histmart.operators.numbering import assign_surrogate_keys
 from histmart.operators.rows import as_cells
-from histmart.operators.snapshots import list_runs
+from histmart.runtime import checkpoint
 from histmart.spec import HistorySpec
 
 # 2**14 registers or entries give a standard error of about 0.8%.
@@ -49,12 +50,12 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
         F.when(F.col(name).isin(values), F.col(name)).alias(name)
         for name, values in zip(columns, candidates, strict=True)
     ]
+    # The rows without a candidate are counted too, under null, so each column sums to all rows.
+    counts = as_cells(texts.select(listed), columns).groupBy("column_name", "value").count()
     return (
-        as_cells(texts.select(listed), columns)
-        .where(F.isnotnull("value"))
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("estimate"))
-        .where(F.col("estimate") / max(rows.count(), 1) >= share)
+        counts.withColumn("_rows", F.sum("count").over(Window.partitionBy("column_name")))
+        .where(F.isnotnull("value") & (F.col("count") / F.col("_rows") >= share))
+        .select("column_name", "value", F.col("count").alias("estimate"))
     )
 
 
@@ -66,15 +67,15 @@ def snapshot_overlaps(archive: DataFrame, spec: HistorySpec) -> DataFrame:
     run = spec.run_column
     # xxhash64 skips nulls, so it is told where they are.
     state = F.xxhash64(*spec.tracked, *(F.isnull(name) for name in spec.tracked))
-    sketches = archive.groupBy(run).agg(F.theta_sketch_agg(state, _SKETCH_BITS))
-    runs = ", ".join(timestamp_sql(each) for each in list_runs(archive, spec) or [None])
+    per_run = archive.groupBy(run).agg(F.theta_sketch_agg(state, _SKETCH_BITS).alias("_sketch"))
+    sketches = assign_surrogate_keys(checkpoint(per_run), [run], "_number")
     either = F.theta_sketch_estimate(F.theta_union("_earlier", "_later", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("_earlier", "_later"))
     return (
-        sketches.toDF("earlier_run", "_earlier")
-        .selectExpr("*", f"explode(array({runs})) AS later_run")
-        .where("earlier_run < later_run")
-        .join(sketches.toDF("later_run", "_later"), "later_run")
+        sketches.toDF("_number", "later_run", "_later")
+        .where("_number > 1")
+        .withColumn("_number", F.expr("explode(sequence(1L, _number - 1))"))
+        .join(sketches.toDF("_number", "earlier_run", "_earlier"), "_number")
         .select("earlier_run", "later_run", either.alias("union_states"), both.alias("_both"))
         .withColumn("shared_states", F.least("_both", "union_states"))
         .drop("_both")

@@ -14,6 +14,10 @@ from histmart.operators.rows import cast_columns
 from histmart.spec import Lookup
 
 DATE_ID = "date_id"
+ROWS = "_rows"
+
+_LOOKUP = "_lookup"
+_ID = "_id"
 
 Dimensions = Mapping[Lookup, DataFrame]
 
@@ -29,6 +33,39 @@ def build_dimension(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return assign_surrogate_keys(members, lookup.columns, lookup.id_column)
 
 
+def members_by_lookup(rows: DataFrame, lookups: Sequence[Lookup], *per: str) -> DataFrame:
+    """The distinct values of several lookups, and of ``per``, from one scan of ``rows``.
+
+    ``ROWS`` counts each value's rows. ``members_of`` picks one lookup's values out.
+    """
+    columns = list(dict.fromkeys(name for lookup in lookups for name in lookup.columns))
+
+    def entry(lookup: Lookup) -> str:
+        values = (f"`{name}`" if name in lookup.columns else "NULL" for name in columns)
+        return f"'{lookup.name}', {', '.join(values)}"
+
+    names = ", ".join(f"`{name}`" for name in (_LOOKUP, *columns))
+    stacked = F.expr(f"stack({len(lookups)}, {', '.join(map(entry, lookups))}) AS ({names})")
+    return rows.select(*per, stacked).groupBy(*per, _LOOKUP, *columns).agg(F.count("*").alias(ROWS))
+
+
+def members_of(members: DataFrame, lookup: Lookup) -> DataFrame:
+    """One lookup's part of ``members_by_lookup``."""
+    return members.where(F.col(_LOOKUP) == lookup.name)
+
+
+def build_dimensions(rows: DataFrame, lookups: Sequence[Lookup]) -> Dimensions:
+    """``build_dimension`` for several lookups, with one scan and one sort for all of them."""
+    if not lookups:
+        return {}
+    members = members_by_lookup(rows, lookups).drop(ROWS)
+    numbered = assign_surrogate_keys(members, members.columns[1:], _ID, per=_LOOKUP)
+    return {
+        each: members_of(numbered, each).select(F.col(_ID).alias(each.id_column), *each.columns)
+        for each in lookups
+    }
+
+
 def dimension_additions(rows: DataFrame, dimension: DataFrame, lookup: Lookup) -> DataFrame:
     """Members for the values in ``rows`` that a lookup lacks, numbered on from its greatest id.
 

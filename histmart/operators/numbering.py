@@ -1,5 +1,6 @@
 """Dense surrogate keys for tables of any size."""
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,24 +15,32 @@ _POSITION_BITS = 33
 
 
 def assign_surrogate_keys(
-    members: DataFrame, order: Sequence[str], name: str, start: int = 1
+    members: DataFrame, order: Sequence[str], name: str, start: int = 1, per: str | None = None
 ) -> DataFrame:
     """Number rows without gaps from ``start``, ascending by ``order`` with nulls first.
 
     The id becomes the first column. Rows that are distinct in ``order`` always get the same
-    ids, however they are partitioned.
+    ids, however they are partitioned. ``per`` may name a text column with a few values, none of
+    them null, for each of which the numbering starts anew.
 
     A ``row_number`` over the whole table would run in one task. Instead the rows are sorted
     into ranges, each range counts its own rows, and only the size of each range is collected
     to shift those counts. The sorted rows are checkpointed first, because a second evaluation
     could cut the ranges elsewhere.
     """
-    placed = checkpoint(members.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    series = F.col(per) if per else F.lit("")
+    ordered = members.orderBy(series, *order)
+    placed = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     range_number = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
 
-    sizes = dict(placed.groupBy(range_number).count().collect())
-    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    range_sizes, series_sizes = Counter(), Counter()
+    for number, label, size in placed.groupBy(range_number, series).count().collect():
+        range_sizes[number] += size
+        series_sizes[label] += size
+    earlier_sizes = (range_sizes[number] for number in range(max(range_sizes, default=0)))
     first_ids = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=start))
-    first_id = F.get(F.expr(f"array({first_ids})"), range_number)
-    return placed.select((first_id + position).alias(name), *members.columns)
+    id_ = F.get(F.expr(f"array({first_ids})"), range_number) + position
+    for label in sorted(series_sizes)[:-1]:
+        id_ -= F.when(series > label, series_sizes[label]).otherwise(0)
+    return placed.select(id_.alias(name), *members.columns)

@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame
 
 from histmart.errors import ConstraintError
 from histmart.operators.constraints import star_violations
-from histmart.operators.dimensions import Dimensions, build_dimension, dimension_additions
+from histmart.operators.dimensions import (
+    Dimensions,
+    build_dimensions,
+    dimension_additions,
+    members_by_lookup,
+    members_of,
+)
 from histmart.operators.facts import build_fact
-from histmart.runtime import side_by_side
+from histmart.runtime import scratch_path, side_by_side
 from histmart.sources.store import Draft, Release, TableStore
 from histmart.spec import Lookup, StarSpec
 
@@ -24,13 +30,10 @@ def load_star(rows: DataFrame, store: TableStore, star: StarSpec, fact: str) ->
         require_none(key_violations(draft, fact, star, primary_keys(star, fact)), "broken keys")
 
 
-def write_lookups(draft: Draft, rows: DataFrame, lookups: Iterable[Lookup]) -> None:
+def write_lookups(draft: Draft, rows: DataFrame, lookups: Sequence[Lookup]) -> None:
     """Create or replace one table per lookup from the values in ``rows``."""
-
-    def write(lookup: Lookup) -> None:
-        draft.replace(lookup.table, build_dimension(rows, lookup))
-
-    side_by_side(draft.spark, *(partial(write, lookup) for lookup in lookups))
+    built = build_dimensions(rows, lookups).items()
+    side_by_side(draft.spark, *(partial(draft.replace, each.table, table) for each, table in built))
 
 
 def extend_lookups(draft: Draft, rows: DataFrame, lookups: Sequence[Lookup]) -> Dimensions:
@@ -38,9 +41,10 @@ def extend_lookups(draft: Draft, rows: DataFrame, lookups: Sequence[Lookup]) ->
 
     No stored member changes, so the fact's ids stay valid.
     """
+    seen = draft.stage(members_by_lookup(rows, lookups))
 
     def extend(lookup: Lookup) -> DataFrame:
-        additions = dimension_additions(rows, draft.read(lookup.table), lookup)
+        additions = dimension_additions(members_of(seen, lookup), draft.read(lookup.table), lookup)
         return draft.append(lookup.table, additions)
 
     added = side_by_side(draft.spark, *(partial(extend, lookup) for lookup in lookups))
@@ -64,15 +68,27 @@ def parents_of(fact: str, star: StarSpec, keys: Mapping[str, Sequence[str]]) ->
 
 
 def key_violations(
-    release: Release, fact: str, star: StarSpec, keys: Mapping[str, Sequence[str]]
+    release: Release,
+    fact: str,
+    star: StarSpec,
+    keys: Mapping[str, Sequence[str]],
+    fact_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """The broken primary ``keys`` of stored tables, and the fact's broken foreign keys."""
-    tables = {table: release.read(table) for table in keys}
+    """The broken primary ``keys`` of stored tables, and the fact's broken foreign keys.
+
+    Pass ``fact_rows`` to check only that part of the fact.
+    """
+    tables = {table: release.read(table) for table in keys if table != fact}
+    tables[fact] = release.read(fact) if fact_rows is None else fact_rows
     return star_violations(tables, keys, fact, parents_of(fact, star, keys))
 
 
 def require_none(findings: DataFrame, what: str) -> None:
-    """Raise ``ConstraintError``, with a few examples, if there are any ``findings``."""
+    """Raise ``ConstraintError`` if there are any ``findings``, keeping all in the shared folder."""
     # take() would scan the partitions in several growing steps before finding nothing.
     if examples := findings.orderBy(findings.columns).limit(_EXAMPLES_SHOWN).collect():
-        raise ConstraintError(f"{what}, such as {[row.asDict() for row in examples]}")
+        spark, shown = findings.sparkSession, [row.asDict() for row in examples]
+        path = scratch_path(spark, "findings")
+        findings.write.parquet(path)
+        count = spark.read.parquet(path).count()
+        raise ConstraintError(f"{what}: {count} listed in {path}, such as {shown}", path)
