@@ -49,21 +49,31 @@ def set_end_keys(fact: DataFrame, mart: MartSpec, day: date | None = None) -> Da
 
 
 def refresh_fact(
-    fact: DataFrame, additions: DataFrame, deleted: DataFrame, mart: MartSpec, run_ts: datetime
+    fact: DataFrame,
+    additions: DataFrame,
+    deleted: DataFrame,
+    mart: MartSpec,
+    run_ts: datetime,
+    sound: bool = False,
 ) -> DataFrame:
     """The whole fact after one run: append, close superseded and deleted rows, and purge.
 
     End keys are set for the day of the close time, which is the day before for a run that
-    starts just after midnight.
+    starts just after midnight. In a ``sound`` fact, only an addition can supersede an open row.
     """
-    spec = mart.history
-    whole = versions.close_superseded(fact.unionByName(additions), spec, run_ts, listed=deleted)
+    spec, successors = mart.history, additions if sound else None
+    whole = fact.unionByName(additions)
+    whole = versions.close_superseded(whole, spec, run_ts, deleted, successors)
     keyed = set_end_keys(whole, mart, spec.close_time(run_ts).date())
     return versions.purge_expired(keyed, spec, run_ts)
 
 
 def catch_up_fact(
-    fact: DataFrame, history: DataFrame, dimensions: Dimensions, mart: MartSpec, as_of: datetime
+    fact: DataFrame,
+    history: DataFrame,
+    dimensions: Dimensions,
+    mart: MartSpec,
+    as_of: datetime | None,
 ) -> DataFrame:
     """The whole fact, with every version and every end of the history that it missed."""
     spec = mart.history

@@ -1,13 +1,14 @@
 """Preparing full snapshots: fingerprints, stored types and the screening of business keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from histmart.errors import RunOrderError
-from histmart.functions.dates import timestamp, timestamp_sql
+from histmart.errors import RunOrderError, refusing
+from histmart.functions.dates import timestamp
 from histmart.functions.fingerprint import fingerprint
 from histmart.functions.predicates import complete
 from histmart.operators.joins import join_one, measured
@@ -20,8 +21,9 @@ REASON = "reject_reason"
 PREVIOUS_RUN = "_previous_run"
 NEXT_RUN = "_next_run"
 
-# More than ten years of hourly runs. Beyond it, the run column cannot be a list of runs.
-MOST_RUNS = 100_000
+NO_RUN = "a snapshot row names no run"
+
+_RUNS_PER_PAGE = 1000
 
 
 def scan_snapshot(snapshot: DataFrame, spec: HistorySpec, carry: Sequence[str] = ()) -> DataFrame:
@@ -70,13 +72,35 @@ def quarantined_rows(
     )
 
 
-def list_runs(archive: DataFrame, spec: HistorySpec) -> list[datetime]:
-    """The run times of a table of snapshots, in order."""
-    found = archive.select(spec.run_column).distinct().orderBy(spec.run_column)
-    runs = [run for (run,) in found.take(MOST_RUNS + 1)]
-    if len(runs) > MOST_RUNS or None in runs:
-        raise RunOrderError(f"{spec.run_column} must name one of at most {MOST_RUNS} runs")
-    return runs
+def distinct_runs(archive: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The run times of a table of snapshots. Evaluating them fails if a row has none."""
+    run = F.coalesce(spec.run_column, F.raise_error(NO_RUN)).alias(spec.run_column)
+    return archive.select(run).distinct()
+
+
+def run_table(spark: SparkSession, runs: Iterable[datetime], name: str) -> DataFrame:
+    """Run times as a table with the one column ``name``."""
+    times = pa.table({name: pa.array(list(runs), pa.timestamp("us"))})
+    return spark.createDataFrame(times, f"`{name}` timestamp_ntz")
+
+
+def in_order(runs: DataFrame) -> Iterator[datetime]:
+    """The times in a table of distinct runs, fetched a page at a time."""
+    later = runs
+    while True:
+        with refusing(NO_RUN, RunOrderError):
+            page = [run for (run,) in later.orderBy(runs.columns).take(_RUNS_PER_PAGE)]
+        yield from page
+        if len(page) < _RUNS_PER_PAGE:
+            return
+        later = runs.where(runs[0] > timestamp(page[-1]))
+
+
+def middle_run(archive: DataFrame, spec: HistorySpec) -> datetime | None:
+    """The run that half of an archive's runs precede, or ``None`` if there is no run."""
+    runs = distinct_runs(archive, spec)
+    middle = runs.orderBy(spec.run_column).offset(runs.count() // 2).first()
+    return middle and middle[0]
 
 
 def snapshot_of(archive: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
@@ -84,9 +108,11 @@ def snapshot_of(archive: DataFrame, spec: HistorySpec, run_ts: datetime) -> Data
     return archive.where(F.col(spec.run_column) == timestamp(spec.local_time(run_ts)))
 
 
-def run_calendar(spark: SparkSession, spec: HistorySpec, runs: Sequence[datetime]) -> DataFrame:
-    """Each run with its ``PREVIOUS_RUN`` and ``NEXT_RUN``; as small as the list it is made of."""
-    times = [timestamp_sql(run) for run in (None, *runs, None, None)]
-    values = ", ".join(f"({', '.join(times[i : i + 3])})" for i in range(len(runs) + 1))
-    table = spark.sql(f"VALUES {values}").toDF(PREVIOUS_RUN, spec.run_column, NEXT_RUN)
-    return table.where(F.isnotnull(spec.run_column))
+def run_calendar(runs: DataFrame, spec: HistorySpec) -> DataFrame:
+    """A table of distinct runs with each one's ``PREVIOUS_RUN`` and ``NEXT_RUN``.
+
+    The window sees one narrow row per run, and spills if there are very many.
+    """
+    run, by_time = spec.run_column, Window.orderBy(spec.run_column)
+    neighbours = {PREVIOUS_RUN: F.lag(run).over(by_time), NEXT_RUN: F.lead(run).over(by_time)}
+    return runs.toDF(run).withColumns(neighbours)

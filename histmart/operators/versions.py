@@ -94,15 +94,23 @@ def find_superseded(versions: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def close_superseded(
-    versions: DataFrame, spec: HistorySpec, run_ts: datetime, listed: DataFrame | None = None
+    versions: DataFrame,
+    spec: HistorySpec,
+    run_ts: datetime,
+    listed: DataFrame | None = None,
+    successors: DataFrame | None = None,
 ) -> DataFrame:
     """The whole table, with an end on the open versions whose key has a later version.
 
-    With ``listed``, the work of ``close_listed`` is done in the same pass.
+    With ``listed``, the work of ``close_listed`` is done in the same pass. Name the only
+    ``successors`` that can be such later versions, and the table itself is not aggregated.
     """
     candidates = open_versions(versions, spec)
-    open_start = F.when(F.isnull(spec.valid_to), F.col(spec.valid_from))
-    marked = _with_later_start(candidates, versions, spec, open_start)
+    if successors is None:
+        open_start = F.when(F.isnull(spec.valid_to), F.col(spec.valid_from))
+        marked = _with_later_start(candidates, versions, spec, open_start)
+    else:
+        marked = join_one(candidates, latest_starts(successors, spec), spec.key)
     ends = F.col(spec.valid_from) < F.col(LATEST_START)
     if listed is not None:
         marked = _mark_listed(marked, listed, [spec.row_hash, spec.valid_from], candidates)
@@ -126,7 +134,7 @@ def close_absent(
     return _with_ends(versions, marked, spec, run_ts, F.isnull(_LISTED))
 
 
-def retained(spec: HistorySpec, as_of: datetime) -> Column:
+def retained(spec: HistorySpec, as_of: datetime | None) -> Column:
     """Whether a version is open or ends after the retention cutoff."""
     cutoff = spec.cutoff(as_of)
     if cutoff is None:
@@ -134,7 +142,7 @@ def retained(spec: HistorySpec, as_of: datetime) -> Column:
     return F.isnull(spec.valid_to) | (F.col(spec.valid_to) > timestamp(cutoff))
 
 
-def purge_expired(versions: DataFrame, spec: HistorySpec, as_of: datetime) -> DataFrame:
+def purge_expired(versions: DataFrame, spec: HistorySpec, as_of: datetime | None) -> DataFrame:
     """Drop the versions that end at or before the retention cutoff. Open ones always stay."""
     return versions.where(retained(spec, as_of))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from histmart.operators.replay import change_feed
-from histmart.operators.snapshots import key_states, list_runs
+from histmart.operators.snapshots import distinct_runs, key_states
 from histmart.plans.layout import BROKEN_RECORDS, CHANGE_FEED, SNAPSHOTS
 from histmart.sources.files import RAW_RECORD, read_delimited
 from histmart.sources.folders import Folder
@@ -45,6 +45,6 @@ def ingest_deliveries(
 def publish_change_feed(archive: DataFrame, store: TableStore, spec: HistorySpec) -> None:
     """Publish ``change_feed``, organized by run: what each snapshot changed against the last."""
     states = key_states(archive, spec, [spec.run_column])
-    feed = change_feed(states, spec, list_runs(archive, spec))
     with store.publish() as draft:
+        feed = change_feed(states, spec, distinct_runs(archive, spec))
         draft.replace(CHANGE_FEED, feed, run_label_of(spec.run_column))

@@ -12,7 +12,7 @@ class PlannedStop(WarehouseError):
     """A drill stopped the job."""
 
 
-def stopping_at(store: TableStore, runs: Collection[datetime]) -> TableStore:
+def stopping_at(store: TableStore, runs: Collection[datetime | None]) -> TableStore:
     """The same store, but a job stops once it has written, and not published, one of ``runs``."""
 
     def stop(draft: Draft) -> None:

@@ -3,39 +3,51 @@
 Each publishes all its tables at once, so a failed job leaves the previous history readable.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from histmart.errors import InvertedIntervalError, RunOrderError, SchemaError
+from histmart.errors import InvertedIntervalError, RunOrderError, SchemaError, refusing
 from histmart.functions.dates import timestamp
 from histmart.functions.predicates import complete
 from histmart.operators import history as scd2
 from histmart.operators import repair, replay, snapshots, versions
 from histmart.operators.joins import match_keys, without_keys
 from histmart.plans import layout
-from histmart.plans.layout import DELETED_VERSIONS, HISTORY, QUARANTINE, write_versions
+from histmart.plans.layout import (
+    DELETED_VERSIONS,
+    HISTORY,
+    QUARANTINE,
+    expire_run_logs,
+    write_versions,
+)
 from histmart.runtime import side_by_side
 from histmart.sources.files import conform
-from histmart.sources.store import Draft, TableStore, run_label, run_label_of
+from histmart.sources.store import Draft, Release, TableStore, run_label, run_label_of
 from histmart.spec import HistorySpec
 
 # Set in the progress of a history whose every version comes from one of its recorded runs.
 _FROM_EMPTY = "from_empty"
 
+_refusing_inverted_intervals = partial(refusing, scd2.INVERTED_INTERVAL, InvertedIntervalError)
+
+
+def is_blank(history: Release) -> bool:
+    """Whether a store has no history yet, or only one whose every run was undone."""
+    all_undone = history.progress.get(_FROM_EMPTY) and not layout.finished_runs(history)
+    return HISTORY not in history or bool(all_undone)
+
 
 def load_history(
     snapshot: DataFrame, store: TableStore, spec: HistorySpec, run_ts: datetime
 ) -> bool:
     """The first load: ``run_history`` for a store that must not hold another run's history."""
     release = store.latest()
-    if HISTORY in release and spec.local_time(run_ts) not in layout.finished_runs(release):
+    if not is_blank(release) and not layout.has_finished(release, spec.local_time(run_ts)):
         raise RunOrderError(f"{store.path} already holds a history")
     return run_history(snapshot, store, spec, run_ts)
 
@@ -61,42 +73,48 @@ def run_history(
     with _refusing_inverted_intervals(), store.publish() as draft:
         if not layout.begin_run(draft, run_ts):
             return False
+        sound = HISTORY not in draft or layout.is_sound(draft)
         step = _merge_snapshot if HISTORY in draft else _start_history
         step(draft, snapshot, spec, run_ts)
         expire_run_logs(draft, spec)
+        if sound:
+            layout.mark_sound(draft)
     return True
 
 
 def run_backlog(archive: DataFrame, store: TableStore, spec: HistorySpec) -> list[datetime]:
     """Apply the archive's unfinished runs in order, publishing each. Returns those runs."""
-    pending = pending_runs(archive, store, spec)
-    for run_ts in pending:
+    applied = []
+    for run_ts in pending_runs(archive, store, spec):
         run_history(snapshots.snapshot_of(archive, spec, run_ts), store, spec, run_ts)
-    return pending
+        applied.append(run_ts)
+    return applied
 
 
-def pending_runs(archive: DataFrame, store: TableStore, spec: HistorySpec) -> list[datetime]:
+def pending_runs(archive: DataFrame, store: TableStore, spec: HistorySpec) -> Iterator[datetime]:
     """The runs of an archive that the store has not finished, in order."""
-    finished = set(layout.finished_runs(store.latest()))
-    return [run for run in snapshots.list_runs(archive, spec) if run not in finished]
+    finished = layout.all_runs(store.latest(), spec.run_column)
+    runs = snapshots.distinct_runs(archive, spec)
+    return snapshots.in_order(runs.join(finished, spec.run_column, "left_anti"))
 
 
 def backfill_history(
-    archive: DataFrame,
-    store: TableStore,
-    spec: HistorySpec,
-    runs: Sequence[datetime] | None = None,
+    archive: DataFrame, store: TableStore, spec: HistorySpec, runs: DataFrame | None = None
 ) -> None:
     """Replace the history by the one that all snapshots of an archive give, in a single pass.
 
-    Name the ``runs`` if the archive may lack some, which then count as empty snapshots.
+    Pass a table of all ``runs`` if the archive may lack some, which count as empty snapshots.
     """
     archive = conform(archive, spec.archive_schema)
-    if runs is None:
-        runs = snapshots.list_runs(archive, spec)
-    runs = sorted({spec.local_time(run) for run in runs})
+    named = archive if runs is None else runs.toDF(spec.run_column)
     with _refusing_inverted_intervals(), store.publish() as draft:
-        history, quarantined = _replay(draft, archive, spec, runs)
+        with refusing(snapshots.NO_RUN, RunOrderError):
+            states, _ = side_by_side(
+                store.spark,
+                partial(draft.stage, snapshots.key_states(archive, spec, [spec.run_column])),
+                partial(layout.record_runs, draft, snapshots.distinct_runs(named, spec)),
+            )
+        history, quarantined = _replay(draft, archive, states, spec)
         side_by_side(
             store.spark,
             partial(write_versions, draft, HISTORY, history, spec),
@@ -104,9 +122,9 @@ def backfill_history(
         )
         draft.drop_partitions(DELETED_VERSIONS, lambda run: True)
         draft.progress[_FROM_EMPTY] = True
-        layout.record_runs(draft, runs)
         expire_run_logs(draft, spec)
         layout.mark_revised(draft)
+        layout.mark_sound(draft)
 
 
 def restate_history(
@@ -120,14 +138,15 @@ def restate_history(
     with _refusing_inverted_intervals(), store.publish() as draft:
         if not draft.progress.get(_FROM_EMPTY):
             raise RunOrderError("this history is older than its recorded runs; roll back instead")
-        runs = layout.finished_runs(draft)
-        if lacking := set(runs) - set(snapshots.list_runs(archive, spec)):
-            raise RunOrderError(f"the archive lacks the finished run of {min(lacking)}")
-        applied = F.col(spec.run_column).isin([timestamp(run) for run in runs])
-        archive = conform(archive, spec.archive_schema).where(applied)
+        run = spec.run_column
+        runs, present = layout.all_runs(draft, run), snapshots.distinct_runs(archive, spec)
+        if lacking := next(snapshots.in_order(runs.join(present, run, "left_anti")), None):
+            raise RunOrderError(f"the archive lacks the finished run of {lacking}")
+        archive = match_keys(conform(archive, spec.archive_schema), runs, [run])
         keys = draft.stage(late.select(*spec.key).distinct())
         affected = match_keys(archive, keys, spec.key).union(archive.where(~complete(spec.key)))
-        replayed, quarantined = _replay(draft, affected, spec, runs)
+        states = draft.stage(snapshots.key_states(affected, spec, [run]))
+        replayed, quarantined = _replay(draft, affected, states, spec)
         replayed = draft.stage(replayed)
 
         stored = draft.read(HISTORY)
@@ -142,19 +161,34 @@ def restate_history(
             partial(draft.replace, QUARANTINE, quarantined, run_label_of(spec.run_column)),
         )
         expire_run_logs(draft, spec)
-        layout.mark_revised(draft)
+        layout.mark_revised(draft, keys)
+        if layout.is_sound(draft):
+            layout.mark_sound(draft)
 
 
 def roll_back_history(store: TableStore, spec: HistorySpec, run_ts: datetime) -> None:
-    """Undo the run at ``run_ts`` and all later ones, so that they can be repeated."""
+    """Undo the run at ``run_ts`` and all later ones, so that they can be repeated.
+
+    If there is nothing to undo, nothing is published.
+    """
     run_ts = spec.local_time(run_ts)
+    opened = F.col(spec.valid_from) >= timestamp(run_ts)
+    closed = F.col(spec.valid_to) >= timestamp(spec.close_time(run_ts))
     with store.publish() as draft:
-        earlier = versions.roll_back(draft.read(HISTORY), spec, run_ts)
-        write_versions(draft, HISTORY, earlier, spec, run_ts)
+        stored, sound = draft.read(HISTORY), layout.is_sound(draft)
+        recorded = any(run >= run_ts for run in layout.finished_runs(draft))
+        if not recorded and stored.where(opened | closed).isEmpty():
+            return
+        # An inverted version that an undone run opened may lie in any month.
+        all_in_reach = sound or stored.where(opened & ~layout.within_reach(spec, run_ts)).isEmpty()
+        reach = [run_ts] if all_in_reach else []
+        write_versions(draft, HISTORY, versions.roll_back(stored, spec, run_ts), spec, *reach)
         for log in (QUARANTINE, DELETED_VERSIONS):
             draft.drop_partitions(log, lambda run: run >= run_label(run_ts))
-        layout.record_runs(draft, [run for run in layout.finished_runs(draft) if run < run_ts])
-        layout.mark_revised(draft)
+        layout.record_runs(draft, layout.all_runs(draft).where(F.col("run") < timestamp(run_ts)))
+        layout.mark_revised(draft, undone=run_ts)
+        if sound:
+            layout.mark_sound(draft)
 
 
 def repair_history(store: TableStore, spec: HistorySpec) -> DataFrame:
@@ -171,6 +205,7 @@ def repair_history(store: TableStore, spec: HistorySpec) -> DataFrame:
             partial(draft.append, layout.SET_ASIDE, repair.beyond_repair(stored, spec)),
         )
         layout.mark_revised(draft)
+        layout.mark_sound(draft)
     return annotated
 
 
@@ -183,30 +218,15 @@ def retrack_history(store: TableStore, spec: HistorySpec) -> DataFrame:
         merged = repair.retrack(draft.read(HISTORY), spec)
         annotated = write_versions(draft, HISTORY, merged, spec, notes=[repair.MERGED_VERSIONS])
         if QUARANTINE in draft:
-            draft.keep_columns(QUARANTINE, [*spec.tracked, spec.run_column, snapshots.REASON])
+            kept = {*spec.tracked, spec.run_column, snapshots.REASON}
+            columns = [column for column in draft.schema(QUARANTINE) if column.name in kept]
+            draft.redeclare(QUARANTINE, StructType(columns))
         layout.mark_revised(draft)
+        if layout.is_sound(draft):
+            layout.mark_sound(draft)
     return annotated
 
 
-def expire_run_logs(draft: Draft, spec: HistorySpec) -> None:
-    """Drop the quarantined rows and deleted versions of runs beyond the retention period."""
-    runs = layout.finished_runs(draft)
-    if runs and (cutoff := spec.cutoff(runs[-1])):
-        for log in (QUARANTINE, DELETED_VERSIONS):
-            draft.drop_partitions(log, lambda run: run <= run_label(cutoff))
-
-
-@contextmanager
-def _refusing_inverted_intervals() -> Iterator[None]:
-    """Turn the task failure behind an inverted interval into an ``InvertedIntervalError``."""
-    try:
-        yield
-    except (PySparkException, Py4JJavaError) as failure:
-        if f"[USER_RAISED_EXCEPTION] {scd2.INVERTED_INTERVAL}" in str(failure):
-            raise InvertedIntervalError(scd2.INVERTED_INTERVAL) from failure
-        raise
-
-
 def _start_history(draft: Draft, snapshot: DataFrame, spec: HistorySpec, run_ts: datetime) -> None:
     states = draft.stage(snapshots.key_states(snapshot, spec))
     opened = scd2.initial_versions(states, spec, run_ts)
@@ -223,6 +243,9 @@ def _merge_snapshot(draft: Draft, snapshot: DataFrame, spec: HistorySpec, run_ts
     stored = draft.read(HISTORY)
     if set(stored.columns) != set(spec.history_schema.fieldNames()):
         raise SchemaError(f"the spec does not fit the stored history's columns {stored.columns}")
+    if layout.is_sound(draft):
+        # No closed version starts after its key's open one, so none can matter.
+        stored = draft.read(HISTORY, [layout.OPEN_PARTITION])
     changes = draft.stage(scd2.detect_changes(stored, snapshot, spec))
 
     def write_history() -> None:
@@ -252,13 +275,11 @@ def _quarantine(
 
 
 def _replay(
-    draft: Draft, archive: DataFrame, spec: HistorySpec, runs: Sequence[datetime]
+    draft: Draft, archive: DataFrame, states: DataFrame, spec: HistorySpec
 ) -> tuple[DataFrame, DataFrame]:
-    """The retained versions and the quarantined rows of an archive."""
-    per_run = [spec.run_column]
-    states = draft.stage(snapshots.key_states(archive, spec, per_run))
-    history = replay.replay_runs(states, spec, runs)
-    if runs:
+    """The retained versions and the quarantined rows of an archive after the draft's runs."""
+    history = replay.replay_runs(states, spec, layout.all_runs(draft))
+    if runs := layout.finished_runs(draft):
         history = versions.purge_expired(history, spec, runs[-1])
     conflicts = states.where(snapshots.CONFLICTING)
-    return history, snapshots.quarantined_rows(archive, conflicts, spec, per_run)
+    return history, snapshots.quarantined_rows(archive, conflicts, spec, [spec.run_column])

@@ -1,7 +1,7 @@
 """What the history and mart stores hold, and how the jobs record their progress in them."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from histmart.errors import RunOrderError
 from histmart.functions.dates import month_start, next_month, timestamp
-from histmart.sources.store import Draft, Release
+from histmart.operators.snapshots import run_table
+from histmart.sources.store import Draft, Release, run_label
 from histmart.spec import HistorySpec
 
 _log = logging.getLogger(__name__)
@@ -19,13 +20,14 @@ HISTORY = "history"
 QUARANTINE = "quarantine"
 DELETED_VERSIONS = "deleted_versions"
 RESTATEMENTS = "restatements"
-SET_ASIDE = "set_aside"
+REVISED_KEYS = "revised_keys"
 
 # Tables of a mart store, next to its lookups and its own quarantine.
 FACT = "fact_versions"
 CUSTOMERS = "dim_customer"
 CALENDAR = "dim_date"
 CUSTOMER_CHANGES = "customer_changes"
+CUSTOMER_LOG = "customer_log"
 PURGED_CUSTOMERS = "purged_customers"
 RESOLVED_KEYS = "resolved_keys"
 KEY_VIOLATIONS = "key_violations"
@@ -35,47 +37,140 @@ SNAPSHOTS = "snapshots"
 BROKEN_RECORDS = "broken_records"
 CHANGE_FEED = "change_feed"
 
+# Tables of any store.
+EARLIER_RUNS = "earlier_runs"
+ERASURES = "erasures"
+SET_ASIDE = "set_aside"
+
 OPEN_PARTITION = "open"
 
+# A release lists its latest runs, between one and two times this many. The others are a table.
+RECENT_RUNS = 1000
+# A mart that is more revisions behind than this is built anew.
+_REVISIONS_WITH_KEYS = 1000
+
 
 def finished_runs(release: Release) -> list[datetime]:
-    """The runs whose results a release holds, in order."""
+    """The latest runs whose results a release holds, in order. ``all_runs`` has every one."""
     return [datetime.fromisoformat(run) for run in release.progress.get("runs", [])]
 
 
-def record_runs(draft: Draft, runs: Iterable[datetime]) -> None:
-    """Set the runs whose results the draft will hold."""
-    draft.progress["runs"] = [run.isoformat() for run in runs]
+def all_runs(release: Release, name: str = "run") -> DataFrame:
+    """The runs whose results a release holds, as a table with the one column ``name``."""
+    recent = run_table(release.spark, finished_runs(release), name)
+    return recent.union(release.read(EARLIER_RUNS)) if EARLIER_RUNS in release else recent
+
+
+def has_finished(release: Release, run_ts: datetime) -> bool:
+    """Whether a release holds the results of a run."""
+    recent = finished_runs(release)
+    if EARLIER_RUNS in release and run_ts < recent[0]:
+        return not all_runs(release).where(F.col("run") == timestamp(run_ts)).isEmpty()
+    return run_ts in recent
+
+
+def record_runs(draft: Draft, runs: DataFrame | Sequence[datetime]) -> None:
+    """Set the runs whose results the draft will hold, from distinct times."""
+    if not isinstance(runs, DataFrame):
+        runs = run_table(draft.spark, runs, "run")
+    runs = runs.toDF("run")
+    recent = sorted(run for (run,) in runs.orderBy(F.desc("run")).take(RECENT_RUNS))
+    if len(recent) == RECENT_RUNS:
+        draft.replace(EARLIER_RUNS, runs.where(F.col("run") < timestamp(recent[0])))
+    else:
+        draft.drop(EARLIER_RUNS)
+    draft.progress["runs"] = [run.isoformat() for run in recent]
 
 
 def begin_run(draft: Draft, run_ts: datetime) -> bool:
     """Record a run in the draft. Returns False if it has been finished before."""
     finished = finished_runs(draft)
-    if run_ts in finished:
+    if has_finished(draft, run_ts):
         _log.info("the run of %s has been finished before", run_ts)
         return False
     if finished and run_ts < finished[-1]:
         raise RunOrderError(f"the run of {run_ts} lies before the finished run of {finished[-1]}")
-    record_runs(draft, [*finished, run_ts])
+    if len(finished) >= 2 * RECENT_RUNS:
+        record_runs(draft, all_runs(draft))
+    draft.progress.setdefault("runs", []).append(run_ts.isoformat())
     return True
 
 
+def expire_run_logs(draft: Draft, spec: HistorySpec) -> None:
+    """Drop what the logs hold of runs beyond the retention period."""
+    runs = finished_runs(draft)
+    if runs and (cutoff := spec.cutoff(runs[-1])):
+        for log in (QUARANTINE, DELETED_VERSIONS, CUSTOMER_LOG):
+            draft.drop_partitions(log, lambda run: run <= run_label(cutoff))
+
+
+def is_sound(release: Release) -> bool:
+    """Whether the job that published a release, or a draft's base, vouched for it.
+
+    In a sound history or fact every key has one orderly timeline, and in a sound mart all keys
+    hold. A job can then leave the settled months unread. Any other publication ends the promise.
+    """
+    return release.progress.get("sound_in") == release.number - isinstance(release, Draft)
+
+
+def mark_sound(draft: Draft) -> None:
+    """Vouch for the draft. This is a job's last step."""
+    draft.progress["sound_in"] = draft.number
+
+
 def revision(release: Release) -> int:
     """How often a history's past was rewritten; for a mart, the count it is in step with."""
     return release.progress.get("revision", 0)
 
 
-def mark_revised(draft: Draft) -> None:
-    """Record that the draft rewrites the history's past, so that a mart has to start over."""
-    draft.progress["revision"] = revision(draft) + 1
+def mark_revised(
+    draft: Draft, keys: DataFrame | None = None, undone: datetime | None = None
+) -> None:
+    """Record that the draft rewrites the history's past, so that a mart has to start over.
+
+    Args:
+        keys: The only keys whose past changes.
+        undone: The first run that the draft undoes.
+    """
+    number = draft.progress["revision"] = revision(draft) + 1
+    oldest = _revision_label(number - _REVISIONS_WITH_KEYS)
+    draft.drop_partitions(REVISED_KEYS, lambda label: keys is None or label < oldest)
+    if keys is not None:
+        draft.append(REVISED_KEYS, keys, _revision_label(number))
+    if undone:
+        draft.progress.setdefault("rollbacks", []).append([number, undone.isoformat()])
+
+
+def revised_keys(history: Release, mart: Release) -> DataFrame | None:
+    """The keys whose past changed since the mart was in step, if revisions name them all."""
+    missed = {_revision_label(n + 1) for n in range(revision(mart), revision(history))}
+    if missed and missed <= history.partitions(REVISED_KEYS):
+        return history.read(REVISED_KEYS, missed).distinct()
+    return None
+
+
+def first_undone_run(history: Release, mart: Release) -> datetime | None:
+    """How far the history was rolled back since the mart was in step, if at all."""
+    rollbacks = history.progress.get("rollbacks", [])
+    missed = [datetime.fromisoformat(run) for number, run in rollbacks if number > revision(mart)]
+    return min(missed, default=None)
 
 
 def record_in_step(draft: Draft, history: Release) -> None:
     """Record that the mart in the draft reflects a release of the history."""
-    record_runs(draft, finished_runs(history))
+    if finished_runs(draft) != finished_runs(history):
+        draft.drop(EARLIER_RUNS)
+        if EARLIER_RUNS in history:
+            draft.replace(EARLIER_RUNS, history.read(EARLIER_RUNS))
+    draft.progress["runs"] = list(history.progress.get("runs", []))
     draft.progress["revision"] = revision(history)
 
 
+def version_partition(spec: HistorySpec) -> Column:
+    """Where a version is stored: open ones apart, closed ones by the month of their end."""
+    return F.coalesce(month_start(spec.valid_to).cast("string"), F.lit(OPEN_PARTITION))
+
+
 def write_versions(
     draft: Draft,
     table: str,
@@ -84,7 +179,7 @@ def write_versions(
     *runs: datetime,
     notes: Sequence[str] = (),
 ) -> DataFrame:
-    """Store a history or a fact: open versions apart, closed ones by the month of their end.
+    """Store a history or a fact by its ``version_partition``.
 
     Name ``runs`` if ``versions`` differs from the stored table only by their work. Just the
     versions ``within_reach`` of them are then written, and the other months stay where they are.
@@ -93,8 +188,7 @@ def write_versions(
     settled = _settled_partitions(draft, table, spec, runs)
     if settled:
         versions = versions.where(within_reach(spec, *runs))
-    partition = F.coalesce(month_start(spec.valid_to).cast("string"), F.lit(OPEN_PARTITION))
-    return draft.replace(table, versions, partition, keep=settled, notes=notes)
+    return draft.replace(table, versions, version_partition(spec), keep=settled, notes=notes)
 
 
 def read_within_reach(
@@ -112,6 +206,10 @@ def within_reach(spec: HistorySpec, *runs: datetime) -> Column:
     return end.isNull() | (end < first) | (end >= limit)
 
 
+def _revision_label(number: int) -> str:
+    return f"{number:010d}"
+
+
 def _settled_partitions(
     release: Release, table: str, spec: HistorySpec, runs: Sequence[datetime]
 ) -> set[str]:
@@ -120,7 +218,8 @@ def _settled_partitions(
     if not runs or None in stored:
         return set()
     first, limit = _settled_months(spec, runs)
-    return {month for month in stored if first.isoformat() <= month < limit.isoformat()}
+    settled = {month for month in stored if first.isoformat() <= month < limit.isoformat()}
+    return settled if settled.isdisjoint(release.patched(table)) else set()
 
 
 def _settled_months(spec: HistorySpec, runs: Sequence[datetime]) -> tuple[date, date]:

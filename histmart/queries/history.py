@@ -47,10 +47,9 @@ def scd2_resume_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     The middle run is stopped once it has written its tables. The restart knows only the path.
     """
     rows = tables.archive(spark, data_dir)
-    runs = snapshots.list_runs(rows, HISTORY)
     store = tables.history_store(spark, data_dir)
     with suppress(PlannedStop):
-        jobs.run_backlog(rows, stopping_at(store, runs[len(runs) // 2 :]), HISTORY)
+        jobs.run_backlog(rows, stopping_at(store, [snapshots.middle_run(rows, HISTORY)]), HISTORY)
     jobs.run_backlog(rows, store, HISTORY)
     return store.read(layout.HISTORY)
 
@@ -71,11 +70,11 @@ def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_restate_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that late rows make to a history built from the punctual ones."""
-    rows = tables.read(spark, data_dir, "source_snapshots")
+    rows = tables.archive(spark, data_dir, "landed_at")
     late = F.col("landed_at") > F.col(HISTORY.run_column)
     spec = replace(HISTORY, retention=None)
     store = tables.new_store(spark, "history")
-    jobs.backfill_history(rows.where(~late), store, spec, snapshots.list_runs(rows, spec))
+    jobs.backfill_history(rows.where(~late), store, spec, snapshots.distinct_runs(rows, spec))
     jobs.restate_history(rows, rows.where(late), store, spec)
     return store.read(layout.RESTATEMENTS)
 

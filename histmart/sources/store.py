@@ -15,16 +15,18 @@ import copy
 import json
 import logging
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from histmart.errors import ConcurrentPublishError, MissingTableError
+from histmart.sources import patches
 from histmart.sources.files import conform, require_columns
 from histmart.sources.folders import Folder, OwnFolders
 from histmart.sources.staging import Staging
@@ -35,6 +37,12 @@ _RELEASES = "_releases"
 _REJECTED = "rejected"
 _PARTITION = "partition_label"
 _WRITTEN_FOLDER = re.compile(r"(?P<release>[0-9]{8})-[0-9a-f]{32}")
+_RUN_LABEL = "%Y%m%dT%H%M%S%f"
+
+# Beyond this many, a table's patches are merged into one. If they then hold this share of its
+# rows, the table is written anew instead.
+MOST_PATCHES = 32
+_PATCHED_SHARE = 0.2
 
 # A column of labels, or one label for all rows. Labels consist of letters, digits and hyphens.
 Partition = Column | str | None
@@ -42,7 +50,12 @@ Partition = Column | str | None
 
 def run_label(run_ts: datetime) -> str:
     """The partition of a run in tables that are organized by run. Labels sort like runs."""
-    return run_ts.strftime("%Y%m%dT%H%M%S%f")
+    return run_ts.strftime(_RUN_LABEL)
+
+
+def labelled_run(label: str) -> datetime:
+    """The reverse of ``run_label``."""
+    return datetime.strptime(label, _RUN_LABEL)
 
 
 def run_label_of(column: str) -> Column:
@@ -81,7 +94,11 @@ class Release:
 
     def partitions(self, table: str) -> set[str | None]:
         """The partitions of a table. ``None`` stands for rows stored without a partition."""
-        return {part["partition"] for part in self._parts(table)}
+        return {part["partition"] for part in self._parts(table)} | self.patched(table)
+
+    def patched(self, table: str) -> set[str | None]:
+        """The partitions in which patches add, change or remove rows."""
+        return {label for patch in self._patches(table) for label in patch["partitions"]}
 
     def paths(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders of a table, or those that can hold rows of the given partitions."""
@@ -92,8 +109,21 @@ class Release:
         ]
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows in ``paths(table, partitions)``, read with the declared schema."""
-        return self._read_paths(self.paths(table, partitions), self.schema(table))
+        """The rows in ``paths(table, partitions)`` and in all patches, as declared."""
+        rows = self._read_paths(self.paths(table, partitions), self.schema(table))
+        if not self._patches(table):
+            return rows
+        return patches.overlay(rows, self._read_patches(table), self._patches(table)[0]["key"])
+
+    def patch_paths(self, table: str) -> list[str]:
+        """The folders of a table's patches."""
+        return [self._folder / patch["folder"] for patch in self._patches(table)]
+
+    def _read_patches(self, table: str) -> DataFrame:
+        row = self.schema(table)
+        key = StructType([row[name] for name in self._patches(table)[0]["key"]])
+        layout = key.add(patches.NEW, row).add(patches.ORDER, LongType())
+        return self._read_paths(self.patch_paths(table), layout)
 
     def _read_paths(self, paths: list[str], schema: StructType) -> DataFrame:
         if paths:
@@ -104,6 +134,9 @@ class Release:
     def _parts(self, table: str) -> list[dict[str, Any]]:
         return self._tables[table]["parts"] if table in self else []
 
+    def _patches(self, table: str) -> list[dict[str, Any]]:
+        return self._tables.get(table, {}).get("patches", [])
+
     def _content(self) -> dict[str, Any]:
         return {"tables": self._tables, "progress": self.progress}
 
@@ -114,10 +147,10 @@ class Draft(Release):
     Different tables may be written from different threads.
     """
 
-    def __init__(self, base: Release):
+    def __init__(self, base: Release, staging: Staging):
         super().__init__(base.spark, base._folder, base.number + 1, copy.deepcopy(base._content()))
         self._written = OwnFolders(self._folder)
-        self._staging = Staging(self.spark)
+        self._staging = staging
 
     def declare(self, table: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
@@ -140,9 +173,11 @@ class Draft(Release):
         """Create or replace a table, and return ``rows`` as they were written.
 
         Args:
-            keep: Partitions that stay in the table, next to ``rows``.
+            keep: Partitions that stay in the table, next to ``rows``. None may be ``patched``.
             notes: Columns that are written and returned, but are no part of the table.
         """
+        if not self.patched(table).isdisjoint(keep):
+            raise ValueError(f"keeping a patched partition of {table} would undo its patches")
         schema = StructType([column for column in rows.schema if column.name not in notes])
         kept = [part for part in self._parts(table) if part["partition"] in keep]
         if kept:
@@ -157,6 +192,9 @@ class Draft(Release):
         If there are no rows, no folder is left behind, unless a label names the partition.
         """
         self.declare(table, rows.schema)
+        if self._patches(table):
+            # A patch would hide an appended row with one of its keys.
+            self.replace(table, self.read(table))
         schema = self.schema(table)
         written = self._write(table, conform(rows, schema), partition)
         if partition is None and self._read_back(written, schema).isEmpty():
@@ -164,6 +202,48 @@ class Draft(Release):
         self._define(table, schema, self._parts(table) + written)
         return self._read_back(written, schema)
 
+    def patch(
+        self,
+        table: str,
+        key: Sequence[str],
+        before: DataFrame,
+        after: DataFrame,
+        partition: Column | None = None,
+    ) -> None:
+        """Replace the stored rows ``before`` by ``after``, writing only those that differ.
+
+        The table must be unique in ``key``, and partitioned by ``partition`` if at all.
+        """
+        changes = patches.differences(before, conform(after, self.schema(table)), key)
+        order = max((patch["order"] for patch in self._patches(table)), default=0) + 1
+        changes = changes.withColumn(patches.ORDER, F.lit(order).cast("long"))
+        (part,) = self._write(table, changes.hint("rebalance"), None)
+        rows = self._read_back([part], changes.schema).select(
+            F.inline(F.array_compact(F.array(patches.OLD, patches.NEW)))
+        )
+        label = F.lit(None) if partition is None else partition
+        labels = [found for (found,) in rows.select(label.cast("string")).distinct().collect()]
+        if not labels:
+            self._written.remove(part["folder"])
+            return
+        patch = {"folder": part["folder"], "key": list(key), "order": order, "partitions": labels}
+        self._tables[table].setdefault("patches", []).append(patch)
+        if len(self._patches(table)) > MOST_PATCHES:
+            self._compact(table, partition)
+
+    def filter(self, table: str, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite a table as the rows that ``keep`` leaves of it, each in its old partition."""
+        labels, schema = self.partitions(table), self.schema(table)
+        if None in labels or not labels or self._patches(table):
+            self.replace(table, keep(self.read(table)))
+            return
+        parts = (self.read(table, [each]).withColumn(_PARTITION, F.lit(each)) for each in labels)
+        written = self._write(table, keep(reduce(DataFrame.union, parts)), F.col(_PARTITION))
+        # A partition that has lost all its rows still tells that its run took place.
+        for label in labels - {part["partition"] for part in written}:
+            written += self._write(table, self._read_paths([], schema), label)
+        self._define(table, schema, written)
+
     def refill(self, table: str, rows: DataFrame) -> None:
         """Empty an existing table and fill it with ``rows``, keeping its definition."""
         schema = self.schema(table)
@@ -181,10 +261,9 @@ class Draft(Release):
         for part in self._write(table, rows, F.when(accepted, partition).otherwise(_REJECTED)):
             self._parts(rejects if part["partition"] == _REJECTED else table).append(part)
 
-    def keep_columns(self, table: str, columns: Collection[str]) -> None:
-        """Narrow a table's definition to ``columns``, without rewriting its files."""
-        kept = [column for column in self.schema(table) if column.name in columns]
-        self._define(table, StructType(kept), self._parts(table))
+    def redeclare(self, table: str, schema: StructType) -> None:
+        """Drop columns of a table or add null ones, without rewriting its files."""
+        self._tables[table]["schema"] = schema.toNullable().jsonValue()
 
     def drop(self, table: str) -> None:
         """Leave a table out of the release, if it is there."""
@@ -201,6 +280,17 @@ class Draft(Release):
         """Compute ``rows`` once, into a working table that lasts as long as the draft."""
         return self._staging.write(rows)
 
+    def _compact(self, table: str, partition: Partition) -> None:
+        last = self._patches(table)[-1]
+        merged = patches.latest(self._read_patches(table), last["key"])
+        stored = self._read_paths(self.paths(table), self.schema(table))
+        if merged.count() > _PATCHED_SHARE * stored.count():
+            self.replace(table, self.read(table), partition)
+        else:
+            (part,) = self._write(table, merged, None)
+            whole = {"folder": part["folder"], "partitions": list(self.patched(table))}
+            self._tables[table]["patches"] = [last | whole]
+
     def _define(self, table: str, schema: StructType, parts: list[dict[str, Any]]) -> None:
         self._tables[table] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
@@ -213,7 +303,10 @@ class Draft(Release):
             rows.write.parquet(self._folder / folder)
             return [{"folder": folder, "partition": partition}]
         labelled = rows.withColumn(_PARTITION, partition.cast("string"))
-        labelled.write.partitionBy(_PARTITION).parquet(self._folder / folder)
+        # Rebalancing keeps every task from writing a small file to every partition, and still
+        # splits a partition that is too large for one task.
+        balanced = labelled.hint("rebalance", _PARTITION)
+        balanced.write.partitionBy(_PARTITION).parquet(self._folder / folder)
         names = self._folder.names(folder)
         if not names:
             self._written.remove(folder)
@@ -243,10 +336,14 @@ class TableStore:
     def latest(self) -> Release:
         """The last published release; an empty one with the number 0 before the first."""
         name = self._folder.last_match(f"{_RELEASES}/[0-9]*.json")
-        if name is None:
+        return self.release(int(name.removesuffix(".json")) if name else 0)
+
+    def release(self, number: int) -> Release:
+        """A release by its number. An earlier one is readable until its folders are removed."""
+        if not number:
             return Release(self.spark, self._folder, 0, {"tables": {}, "progress": {}})
-        content = json.loads(self._folder.read_text(f"{_RELEASES}/{name}"))
-        return Release(self.spark, self._folder, int(name.removesuffix(".json")), content)
+        content = json.loads(self._folder.read_text(f"{_RELEASES}/{number:08d}.json"))
+        return Release(self.spark, self._folder, number, content)
 
     def read(self, table: str) -> DataFrame:
         """A table of the latest release."""
@@ -256,23 +353,22 @@ class TableStore:
     def publish(self) -> Iterator[Draft]:
         """Open a draft, and publish it if the block ends normally and changed anything."""
         base = self.latest()
-        draft = Draft(base)
-        try:
-            yield draft
-            if draft._content() == base._content():
-                return
-            if self._audit:
-                self._audit(draft)
-        except Exception:
-            draft._written.remove_all()
-            raise
-        finally:
-            draft._staging.discard_all()
+        with Staging.for_job(self.spark) as staging:
+            draft = Draft(base, staging)
+            try:
+                yield draft
+                if draft._content() == base._content():
+                    return
+                if self._audit:
+                    self._audit(draft)
+            except Exception:
+                draft._written.remove_all()
+                raise
         name = f"{_RELEASES}/{draft.number:08d}.json"
         if not self._folder.create_text(name, json.dumps(draft._content())):
             draft._written.remove_all()
             raise ConcurrentPublishError(f"another job has published to {self.path}; run again")
-        changed = [table for table in draft.tables if draft.paths(table) != base.paths(table)]
+        changed = [t for t in draft.tables if draft._tables[t] != base._tables.get(t)]
         _log.info("published release %d of %s: %s", draft.number, self.path, ", ".join(changed))
 
     def unused_folders(self) -> list[str]:
@@ -282,7 +378,7 @@ class TableStore:
         earlier release is running. Folders of a draft that is being written are not included.
         """
         release = self.latest()
-        used = {path for table in release.tables for path in release.paths(table)}
+        used = {path for t in release.tables for path in release.paths(t) + release.patch_paths(t)}
         unused = []
         for table in self._folder.names():
             for name in self._folder.names(table):

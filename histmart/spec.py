@@ -4,11 +4,19 @@ Operators and jobs take their column names, types and rules from these objects,
 code serves any flat source. ``histmart.sales`` holds the specs of the sales warehouse.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from histmart.functions.dates import WAREHOUSE_ZONE, wall_clock
 
@@ -110,9 +118,11 @@ class HistorySpec:
         """The end that a run gives to the versions it closes."""
         return self.local_time(run_ts) - self.close_offset
 
-    def cutoff(self, as_of: datetime) -> datetime | None:
-        """Versions that end at or before this time have expired."""
-        return None if self.retention is None else self.local_time(as_of) - self.retention
+    def cutoff(self, as_of: datetime | None) -> datetime | None:
+        """Versions that end at or before this time have expired. Without ``as_of``, none has."""
+        if self.retention is None or as_of is None:
+            return None
+        return self.local_time(as_of) - self.retention
 
     def without(self, *columns: str) -> "HistorySpec":
         """The same history with ``columns`` no longer tracked."""
@@ -188,8 +198,28 @@ class MartSpec:
         """The layout of the customer dimension."""
         return [*self.history.key, *self.customer_attributes]
 
+    @property
+    def customer_schema(self) -> StructType:
+        """The customer dimension's columns with their types."""
+        return self._schema_of(self.customer_columns)
+
+    @property
+    def fact_schema(self) -> StructType:
+        """The fact's columns with their types."""
+        return self._schema_of(self.star.fact_columns)
+
+    def lookup_schema(self, lookup: Lookup) -> StructType:
+        """The layout of a stored lookup: its id, then its values as the history stores them."""
+        return self._schema_of([lookup.id_column, *lookup.columns])
+
     @property
     def end_key(self) -> str:
         """The fact column that holds the calendar key of a version's end."""
         keys = self.star.date_keys.items()
         return next(name for name, source in keys if source == self.history.valid_to)
+
+    def _schema_of(self, columns: Iterable[str]) -> StructType:
+        types = {column.name: column.dataType for column in self.history.history_schema}
+        types |= {lookup.id_column: LongType() for lookup in self.star.lookups}
+        types |= dict.fromkeys(self.star.date_keys, IntegerType())
+        return schema_of(**{name: types[name] for name in columns})

@@ -1,5 +1,5 @@
 """Streaming jobs that keep stored tables current as files land.
 
 None of them uses a watermark, because no row may be dropped as late. Their state is the stored
-table itself, partitioned so that a batch rewrites only the parts it touches.
+table itself, to which a batch writes only the rows or the partitions that it changes.
 """

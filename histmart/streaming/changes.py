@@ -22,6 +22,9 @@ from histmart.streaming import runner
 # order, which also lets later batches skip its old files.
 MOST_LOG_FOLDERS = 200
 
+# The time of a key's earliest change in a batch.
+_SINCE = "_since"
+
 
 def stream_upsert(
     changes: DataFrame,
@@ -29,24 +32,23 @@ def stream_upsert(
     table: str,
     key: Sequence[str],
     at: str,
-    buckets: int = runner.DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep in ``table`` each key's latest change by the time column ``at``.
 
     The table may start as a dimension without that column; any change then beats a stored row.
+    A batch writes only the rows that it changes.
     """
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         batch = draft.stage(greatest_per_key(batch, key, [at]))
-        draft.declare(table, batch.schema)
-        bucket = runner.key_bucket(draft, table, key, buckets)
-        touched = runner.touched_partitions(batch, bucket)
-        stored = draft.read(table, touched)
-        rivals = union_all([stored.join(batch, list(key), "left_semi"), batch], fill_missing=True)
-        others = stored.join(batch, list(key), "left_anti")
-        merged = union_all([greatest_per_key(rivals, key, [at]), others], fill_missing=True)
-        runner.rewrite_partitions(draft, table, merged, bucket, touched)
+        if table not in draft:
+            draft.replace(table, batch)
+            return
+        draft.redeclare(table, union_all([draft.read(table), batch], fill_missing=True).schema)
+        stored = draft.stage(draft.read(table).join(batch, list(key), "left_semi"))
+        winners = greatest_per_key(union_all([stored, batch], fill_missing=True), key, [at])
+        draft.patch(table, key, stored, winners)
 
     return runner.start_merging(changes, store, table, merge, every)
 
@@ -57,29 +59,29 @@ def stream_change_history(
     table: str,
     key: Sequence[str],
     at: str,
-    buckets: int = runner.DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep in ``table`` the ``versions_from_changes`` of all changes so far.
 
     The changes themselves are kept in ``<table>_changes``: one that repeats the value before it
     opens no version today, but does once a late change lands in between. A batch recomputes
-    each of its keys only from that key's earliest change in the batch.
+    each of its keys only from that key's earliest change in the batch, and writes only the
+    versions that change.
     """
     log = f"{table}_changes"
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        bucket = runner.key_bucket(draft, table, key, buckets)
         draft.declare(log, batch.schema)
         batch = draft.append(log, batch.where(complete([*key, at])))
-        touched = runner.touched_partitions(batch, bucket)
         if table in draft:
             (earliest,) = batch.select(F.min(at)).first()
             recent = draft.read(log).where(F.col(at) >= timestamp(earliest))
-            revised = _revise(draft.read(table, touched), recent, batch, key, at)
+            first_changes = draft.stage(batch.groupBy(*key).agg(F.min(at).alias(_SINCE)))
+            unsettled = draft.stage(_unsettled(draft.read(table), first_changes, key))
+            revised = _revise(unsettled, join_one(recent, first_changes, key, "inner"), key, at)
+            draft.patch(table, [*key, "valid_from"], unsettled.drop(_SINCE), revised)
         else:
-            revised = versions_from_changes(batch, key, at)
-        runner.rewrite_partitions(draft, table, revised, bucket, touched)
+            draft.replace(table, versions_from_changes(batch, key, at))
         if len(draft.paths(log)) > MOST_LOG_FOLDERS:
             draft.replace(log, draft.read(log).orderBy(at))
 
@@ -95,20 +97,15 @@ def versions_from_changes(changes: DataFrame, key: Sequence[str], at: str) -> Da
     )
 
 
-def _revise(
-    history: DataFrame, log: DataFrame, batch: DataFrame, key: Sequence[str], at: str
-) -> DataFrame:
-    """The history after ``batch``, given the history before it and the log that includes it."""
-    first_changes = batch.groupBy(*key).agg(F.min(at).alias("_since"))
-    since = F.col("_since")
-    stored = join_one(history, first_changes, key)
-    settled = since.isNull() | (F.isnotnull("valid_to") & (F.col("valid_to") < since))
-    running = stored.where(~settled & (F.col("valid_from") < since))
-    replayed = (
-        join_one(log, first_changes, key, "inner")
-        .where(F.col(at) >= since)
-        .select(batch.columns)
-        .union(running.withColumnRenamed("valid_from", at).select(batch.columns))
-    )
-    unchanged = stored.where(settled).select(history.columns)
-    return unchanged.unionByName(versions_from_changes(replayed, key, at))
+def _unsettled(history: DataFrame, first_changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions that had not ended before their key's first change in the batch."""
+    of_batch = join_one(history, first_changes, key, "inner")
+    return of_batch.where(F.isnull("valid_to") | (F.col("valid_to") >= F.col(_SINCE)))
+
+
+def _revise(unsettled: DataFrame, log: DataFrame, key: Sequence[str], at: str) -> DataFrame:
+    """What takes the place of the ``unsettled`` versions, given the log that includes the batch."""
+    running = unsettled.where(F.col("valid_from") < F.col(_SINCE)).drop("valid_to")
+    replayed = log.where(F.col(at) >= F.col(_SINCE))
+    changes = replayed.unionByName(running.withColumnRenamed("valid_from", at))
+    return versions_from_changes(changes.drop(_SINCE), key, at)

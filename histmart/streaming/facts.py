@@ -33,7 +33,7 @@ def stream_fact_load(
         month = month_start(start).cast("string")
         months, earliest = batch.select(F.collect_set(month), F.min(start)).first()
         recent = draft.read(FACT).where(F.col(start) >= timestamp(earliest))
-        missing = missing_versions(batch, recent, history)
+        missing = missing_versions(batch, recent.where(month.isin(months)), history)
         additions = build_fact(missing, read_lookups(draft, spec.star.lookups), spec.star)
         if draft.paths(FACT_ADDITIONS, months):
             known = draft.read(FACT_ADDITIONS, months).unionByName(additions)

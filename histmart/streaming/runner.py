@@ -3,27 +3,32 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from histmart.errors import RunOrderError
+from histmart.sources.files import FILE, from_complete_files, with_file
 from histmart.sources.store import Draft, TableStore
 
-# Suits small tables. Aim at buckets of about a gigabyte when starting a large one.
-DEFAULT_BUCKETS = 8
-
 Merge = Callable[[DataFrame, Draft], None]
 
 
 def read_landing(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that land in ``path``, read with a declared schema."""
+    """A stream of the Parquet files that land in ``path``, read with a declared schema.
+
+    Each row names its file, so that ``start_merging`` can refuse a file that lacks a column.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return with_file(reader.parquet(path))
+
+
+def narrowed(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of a stream, which still names its files if it did."""
+    return stream.select(*columns, *({FILE} & set(stream.columns)))
 
 
 def start_merging(
@@ -47,7 +52,7 @@ def start_merging(
             if number not in (published, published + 1):
                 raise RunOrderError(f"batch {number} does not follow published batch {published}")
             if number > published:
-                merge(batch, draft)
+                merge(from_complete_files(batch), draft)
                 draft.progress[mark] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -59,11 +64,6 @@ def start_merging(
     )
 
 
-def key_bucket(draft: Draft, table: str, key: Sequence[str], buckets: int) -> Column:
-    """The partition of a key. A table keeps the number of buckets that it began with."""
-    return F.pmod(F.xxhash64(*key), draft.progress.setdefault(f"buckets:{table}", buckets))
-
-
 def touched_partitions(rows: DataFrame, partition: Column) -> set[str]:
     """The partitions that ``rows`` belong to; no more than the table will have folders."""
     return {label for (label,) in rows.select(partition.cast("string")).distinct().collect()}
@@ -72,10 +72,5 @@ def touched_partitions(rows: DataFrame, partition: Column) -> set[str]:
 def rewrite_partitions(
     draft: Draft, table: str, rows: DataFrame, partition: Column, touched: set[str]
 ) -> None:
-    """Replace what ``draft.read(table, touched)`` returns by ``rows``.
-
-    Rebalancing keeps every task from writing a small file to every partition, and still
-    splits a partition that is too large for one task.
-    """
-    balanced = rows.withColumn("_label", partition).hint("rebalance", "_label").drop("_label")
-    draft.replace(table, balanced, partition, keep=draft.partitions(table) - touched - {None})
+    """Replace what ``draft.read(table, touched)`` returns by ``rows``."""
+    draft.replace(table, rows, partition, keep=draft.partitions(table) - touched - {None})

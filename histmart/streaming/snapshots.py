@@ -2,24 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from histmart.errors import RunOrderError
-from histmart.functions.dates import floor_time
+from histmart.functions.dates import floor_time, timestamp
 from histmart.functions.predicates import complete
 from histmart.operators import snapshots, versions
-from histmart.operators.joins import match_keys, without_keys
+from histmart.operators.joins import match_keys
 from histmart.operators.replay import replay_runs
-from histmart.operators.rows import union_all
 from histmart.plans import layout
-from histmart.plans.history import expire_run_logs
 from histmart.plans.layout import HISTORY, QUARANTINE, SNAPSHOTS
 from histmart.runtime import side_by_side
-from histmart.sources.files import conform
-from histmart.sources.store import Draft, Release, TableStore, run_label, run_label_of
+from histmart.sources.files import require_columns
+from histmart.sources.store import Draft, Release, TableStore, labelled_run, run_label, run_label_of
 from histmart.spec import HistorySpec
 from histmart.streaming import runner
 
@@ -33,17 +32,22 @@ def stream_snapshot_history(
 
     While a snapshot is still landing, the keys it lacks so far count as deleted; their rows
     undo that when they come. The rows are archived in ``snapshots``, and those with null or
-    conflicting keys are in ``quarantine``.
+    conflicting keys are in ``quarantine``. A batch of further rows of known runs writes only the
+    versions that change, and tells the mart their keys.
     """
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         _require_all_rows_archived(draft)
         draft.declare(HISTORY, spec.history_schema)
+        known = _archived_runs(draft)
         batch = draft.append(SNAPSHOTS, batch, run_label_of(spec.run_column))
-        if landed := snapshots.list_runs(batch, spec):
-            _merge_rows(batch, landed, draft, spec)
+        if landed := list(snapshots.in_order(snapshots.distinct_runs(batch, spec))):
+            _merge_rows(batch, landed, known, draft, spec)
+        layout.mark_sound(draft)
 
-    return runner.start_merging(conform(rows, spec.archive_schema), store, HISTORY, merge, every)
+    require_columns(rows.schema, spec.archive_schema)
+    needed = runner.narrowed(rows, spec.archive_schema.fieldNames())
+    return runner.start_merging(needed, store, HISTORY, merge, every)
 
 
 def stream_landing_monitor(
@@ -73,59 +77,81 @@ def stream_landing_monitor(
         totals = known.groupBy(run, "window_start").agg(*(F.sum(n).alias(n) for n in counts))
         runner.rewrite_partitions(draft, LANDING_COUNTS, totals, partition, touched)
 
-    needed = rows.select(run, landed_at, *spec.key)
+    needed = runner.narrowed(rows, [run, landed_at, *spec.key])
     return runner.start_merging(needed, store, LANDING_COUNTS, merge, every)
 
 
 def _merge_rows(
-    batch: DataFrame, landed: Sequence[datetime], draft: Draft, spec: HistorySpec
+    batch: DataFrame,
+    landed: Sequence[datetime],
+    known: Sequence[datetime],
+    draft: Draft,
+    spec: HistorySpec,
 ) -> None:
     """Roll the history back to before the batch's earliest run, and replay from there.
 
     A run that is new concerns every key, since absence from it is a deletion. Further rows of
     known runs concern only their own keys.
     """
-    known = layout.finished_runs(draft)
     runs = sorted({*known, *landed})
     since = _replay_start(known, landed[0], spec)
     again = [run for run in runs if run >= since]
-    labels = {run_label(run) for run in again}
-
-    keyed = complete(spec.key)
-    keys = draft.stage(batch.select(*spec.key).distinct()) if runs == known else None
+    keys = draft.stage(batch.groupBy(*spec.key).agg(F.min(spec.run_column).alias("_first_run")))
 
     def concerned(table: DataFrame) -> DataFrame:
-        if keys is None:
-            return table
-        return match_keys(table, keys, spec.key).union(table.where(~keyed))
-
-    def unconcerned(table: DataFrame) -> DataFrame:
-        if keys is None:
-            return table.where(F.lit(False))
-        return without_keys(table.where(keyed), keys, spec.key)
+        return match_keys(table, keys, spec.key) if runs == known else table
 
-    rows, per_run = concerned(draft.read(SNAPSHOTS, labels)), [spec.run_column]
-    states = draft.stage(snapshots.key_states(rows, spec, per_run))
+    rows = concerned(draft.read(SNAPSHOTS, {run_label(run) for run in again}))
+    states = draft.stage(snapshots.key_states(rows, spec, [spec.run_column]))
 
     def write_history() -> None:
-        history = draft.read(HISTORY)
-        before = versions.roll_back(concerned(history), spec, since)
-        replayed = replay_runs(states, spec, again, versions.open_versions(before, spec))
-        whole = union_all([unconcerned(history), versions.closed_versions(before, spec), replayed])
+        stored = concerned(draft.read(HISTORY))
+        if runs == known:
+            stored = draft.stage(stored)
+        before = versions.roll_back(stored, spec, since)
+        calendar = snapshots.run_table(draft.spark, again, spec.run_column)
+        replayed = replay_runs(states, spec, calendar, versions.open_versions(before, spec))
+        whole = versions.closed_versions(before, spec).unionByName(replayed)
         retained = versions.purge_expired(whole, spec, runs[-1])
-        layout.write_versions(draft, HISTORY, retained, spec, since, runs[-1])
-
-    def write_quarantine() -> None:
-        conflicts = states.where(snapshots.CONFLICTING)
-        rejects = snapshots.quarantined_rows(rows, conflicts, spec, per_run)
-        draft.declare(QUARANTINE, rejects.schema)
-        rejects = rejects.unionByName(unconcerned(draft.read(QUARANTINE, labels)))
-        runner.rewrite_partitions(draft, QUARANTINE, rejects, run_label_of(spec.run_column), labels)
+        if runs == known:
+            draft.patch(HISTORY, spec.version_key, stored, retained, layout.version_partition(spec))
+        else:
+            layout.write_versions(draft, HISTORY, retained, spec, since, runs[-1])
 
+    write_quarantine = partial(_quarantine, batch, landed, states, draft, spec)
     side_by_side(draft.spark, write_history, write_quarantine)
     layout.record_runs(draft, runs)
-    expire_run_logs(draft, spec)
-    layout.mark_revised(draft)
+    layout.expire_run_logs(draft, spec)
+    if known and runs[: len(known)] == known:
+        late = keys.where(F.col("_first_run") <= timestamp(known[-1]))
+        layout.mark_revised(draft, late.select(*spec.key))
+    else:
+        layout.mark_revised(draft)
+
+
+def _quarantine(
+    batch: DataFrame, landed: Sequence[datetime], states: DataFrame, draft: Draft, spec: HistorySpec
+) -> None:
+    """Append the batch's rejects, and the earlier rows that it brings into conflict.
+
+    A further row never ends a conflict, so nothing has to leave the quarantine.
+    """
+    per_run, labels = [spec.run_column], {run_label(run) for run in landed}
+    on, conflicts = [*per_run, *spec.key], states.where(snapshots.CONFLICTING)
+    rejects = snapshots.quarantined_rows(batch, conflicts, spec, per_run)
+    draft.declare(QUARANTINE, rejects.schema)
+
+    listed = draft.read(QUARANTINE, labels).select(on).distinct()
+    fresh = draft.stage(conflicts.select(on).join(listed, on, "left_anti"))
+    archived = match_keys(draft.read(SNAPSHOTS, labels), fresh, on)
+    earlier = archived.exceptAll(match_keys(batch, fresh, on))
+    rejects = rejects.unionByName(earlier.withColumn(snapshots.REASON, F.lit("conflict")))
+    draft.append(QUARANTINE, rejects, run_label_of(spec.run_column))
+
+
+def _archived_runs(release: Release) -> list[datetime]:
+    """The runs of which rows have landed. Each has a folder, so the release lists them all."""
+    return sorted(map(labelled_run, release.partitions(SNAPSHOTS)))
 
 
 def _replay_start(known: Sequence[datetime], earliest: datetime, spec: HistorySpec) -> datetime:
@@ -138,7 +164,8 @@ def _replay_start(known: Sequence[datetime], earliest: datetime, spec: HistorySp
 
 def _require_all_rows_archived(release: Release) -> None:
     """Refuse a history with runs from elsewhere; replaying those would delete their keys."""
-    finished = {run_label(run) for run in layout.finished_runs(release)}
-    archived = release.partitions(SNAPSHOTS) if SNAPSHOTS in release else None
-    if HISTORY in release and finished != archived:
+    finished, archived = layout.finished_runs(release), _archived_runs(release)
+    if layout.EARLIER_RUNS in release:
+        archived = archived[-len(finished) :]
+    if HISTORY in release and (SNAPSHOTS not in release or finished != archived):
         raise RunOrderError("the stream can only continue a history that it has built itself")

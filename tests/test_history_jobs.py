@@ -74,6 +74,13 @@ def test_a_rolled_back_run_can_be_repeated(spark, store):
     assert_same_rows(store.read(QUARANTINE), by_hand.quarantined(SNAPSHOTS))
 
 
+def test_a_rollback_finds_an_inverted_version_in_a_settled_month(store):
+    settled = item_version(1, "red", RUNS[0], RUNS[1])
+    start_with(store, [settled, item_version(2, "red", RUNS[2], RUNS[1])])
+    jobs.roll_back_history(store, ITEMS, RUNS[2])
+    assert_same_rows(store.read(HISTORY), [settled])
+
+
 def test_restating_late_rows_gives_the_history_of_all_rows(spark, store):
     rows = by_hand.archived(SNAPSHOTS)
     late, punctual = rows[::5], [row for number, row in enumerate(rows) if number % 5]

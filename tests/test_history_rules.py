@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
-from itertools import combinations, product
+from itertools import combinations, islice, product
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +14,15 @@ from histmart.operators import versions
 from histmart.operators.history import apply_snapshot, versions_to_insert
 from histmart.operators.repair import repair_intervals, retrack
 from histmart.operators.replay import replay_runs
-from histmart.operators.snapshots import key_states, list_runs
+from histmart.operators.snapshots import (
+    distinct_runs,
+    in_order,
+    key_states,
+    run_calendar,
+    run_table,
+)
+from histmart.plans import layout
+from histmart.plans.history import run_history
 from tests import by_hand
 from tests.comparison import assert_same_rows
 from tests.samples import ITEMS, at, frame, item_version
@@ -39,13 +47,14 @@ def test_replay_of_every_possible_life_of_a_key(spark, spec):
         for step, run_ts in enumerate(RUNS)
     }
     archive = frame(spark, by_hand.archived(snapshots), spec.archive_schema)
-    replayed = replay_runs(key_states(archive, spec, ["run_ts"]), spec, RUNS)
+    states = key_states(archive, spec, ["run_ts"])
+    replayed = replay_runs(states, spec, run_table(spark, RUNS, "run_ts"))
     found = versions.purge_expired(replayed, spec, RUNS[-1])
     assert_same_rows(found, by_hand.after_runs(snapshots, spec))
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_one_run_on_every_kind_of_damaged_history(spark):
+def test_one_run_on_every_kind_of_damaged_history(spark, store):
     pool = list(product(["red", "blue", "green"], RUNS[:2], [None, RUNS[1]]))
     stored = [chosen for size in range(4) for chosen in combinations(pool, size)]
     cases = [(None, (pool, ["red"])), *enumerate(product(stored, [*SIGHTINGS, ["green"]]))]
@@ -59,6 +68,11 @@ def test_one_run_on_every_kind_of_damaged_history(spark):
     assert_same_rows(found, by_hand.after_run(history, snapshot, RUNS[2]))
     assert_same_rows(apply_snapshot(history_of(spark, found), incoming, ITEMS, RUNS[2]), found)
 
+    with store.publish() as draft:
+        layout.write_versions(draft, layout.HISTORY, history_of(spark, history), ITEMS)
+    run_history(incoming, store, ITEMS, RUNS[2])
+    assert_same_rows(store.read(layout.HISTORY), found)
+
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
@@ -106,8 +120,27 @@ def test_retention_includes_its_boundary_and_spares_open_versions(spark):
 
 
 def test_a_snapshot_row_without_a_run_is_refused(spark):
+    archive = frame(spark, [(1, "red", None, None)], ITEMS.archive_schema)
     with pytest.raises(RunOrderError):
-        list_runs(frame(spark, [(1, "red", None, None)], ITEMS.archive_schema), ITEMS)
+        list(in_order(distinct_runs(archive, ITEMS)))
+
+
+def test_there_may_be_any_number_of_runs(spark, store):
+    first, count = at("2025-01-01"), 120_000
+    runs = spark.range(count).selectExpr(f"TIMESTAMP_NTZ '{first}' + make_dt_interval(0, 0, id)")
+    steps = run_calendar(runs, ITEMS).selectExpr("run_ts - _previous_run", "_next_run - run_ts")
+    minute = timedelta(minutes=1)
+    expected = [(None, minute, 1), (minute, minute, count - 2), (minute, None, 1)]
+    assert_same_rows(steps.toDF("back", "on").groupBy("back", "on").count(), expected)
+
+    with store.publish() as draft:
+        layout.record_runs(draft, runs)
+        assert not layout.begin_run(draft, first)
+        assert layout.begin_run(draft, first + count * minute)
+    recorded = layout.all_runs(store.latest())
+    assert len(layout.finished_runs(store.latest())) == layout.RECENT_RUNS + 1
+    assert recorded.count() == count + 1
+    assert list(islice(in_order(recorded), 2500)) == [first + n * minute for n in range(2500)]
 
 
 def test_fingerprints_are_not_recomputed_from_cast_values(spark):

@@ -167,10 +167,11 @@ def test_extending_a_lookup_twice_adds_its_members_once(spark, store):
 
 
 def test_a_star_with_a_repeated_fact_key_is_not_published(spark, store):
-    rows = frame(spark, [(1, "red", None), (1, "blue", None)], ITEMS.source)
-    with pytest.raises(ConstraintError, match="duplicate"):
+    rows = frame(spark, [(key // 2, "red", None) for key in range(24)], ITEMS.source)
+    with pytest.raises(ConstraintError, match="12 listed in .*duplicate") as refusal:
         star.load_star(rows, store, StarSpec(("id",), ("id", "colour_id"), (COLOUR,)), "items")
     assert store.latest().tables == []
+    assert spark.read.parquet(refusal.value.findings).count() == 12
 
 
 def test_every_kind_of_broken_key_is_found(spark):

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from histmart import TableStore, sales
+from histmart import TableStore, Warehouse, sales
+from histmart.operators.constraints import interval_mismatches
 from histmart.operators.overwrite import upsert
-from histmart.plans.layout import FACT, HISTORY, QUARANTINE
+from histmart.plans.layout import CUSTOMERS, FACT, HISTORY, QUARANTINE
 from histmart.streaming import changes, facts, snapshots
 from histmart.streaming.runner import read_landing
 from tests import by_hand
@@ -63,7 +64,7 @@ def test_a_late_older_correction_never_overwrites_a_newer_one(spark, store, land
         changes.stream_upsert(stream, store, "dim", KEY, "changed_at").awaitTermination()
     latest = {row[0]: row for row in winners(batches)}
     assert_same_rows(store.read("dim"), [*latest.values(), (99, "z", None)])
-    assert len(set(before.paths("dim")) - set(store.latest().paths("dim"))) == 1
+    assert store.latest().paths("dim") == before.paths("dim")
 
     refreshed = upsert(store.read("dim"), frame(spark, [(3, "y")], sales.CUSTOMER_SCHEMA), KEY)
     assert_same_rows(refreshed.where("entity_id = 3"), [(3, "y", latest[3][2])])
@@ -106,6 +107,56 @@ def test_the_history_is_right_after_every_batch_of_snapshot_rows(store, land):
         assert_same_rows(store.read(QUARANTINE), by_hand.quarantined(unexpired))
 
 
+def rows_written(store: TableStore) -> int:
+    """The rows in all files that the store's latest release wrote."""
+    folders = Path(store.path).glob(f"*/{store.latest().number:08d}-*")
+    return sum(pq.read_metadata(f).num_rows for each in folders for f in each.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("stream", "rows_per_key"), [(changes.stream_upsert, 1), (changes.stream_change_history, 3)]
+)
+def test_a_batch_of_corrections_writes_only_its_keys(store, land, stream, rows_per_key):
+    for email, keys, day in (("a", range(2000), 0), ("b", range(0, 2000, 200), 1)):
+        rows = [(key, email, START + timedelta(days=day)) for key in keys]
+        landed = land(rows, sales.CORRECTION_SCHEMA)
+        stream(landed, store, "t", KEY, "changed_at").awaitTermination()
+    assert rows_written(store) == 10 * rows_per_key
+    assert store.read("t").where("email = 'b'").count() == 10
+
+
+def test_late_snapshot_rows_write_only_their_keys_to_history_and_mart(new_store, land):
+    warehouse = Warehouse(new_store("history"), new_store("mart"), ITEM_MART)
+    runs, late = [START + timedelta(days=days) for days in (0, 40, 120)], range(0, 2000, 200)
+
+    def deliver(rows):
+        stream = land(rows, ITEMS.archive_schema)
+        snapshots.stream_snapshot_history(stream, warehouse.history, ITEMS).awaitTermination()
+        warehouse.sync_mart()
+        fact, history = warehouse.mart.read(FACT), warehouse.history.read(HISTORY)
+        assert interval_mismatches(fact, history, ITEMS).isEmpty()
+
+    everyone = [(key, "red", "ann") for key in [*range(2000), *[None] * 500]]
+    punctual = [row for row in everyone if row[0] not in late]
+    deliver(by_hand.archived({runs[0]: everyone, runs[1]: punctual}))
+    deliver([(key, "red", "bob", runs[1]) for key in late])
+    # The archived row, its version and its key; then the fact row, the customer and its log.
+    assert rows_written(warehouse.history) == rows_written(warehouse.mart) == 30
+    assert warehouse.mart.read(CUSTOMERS).where("owner = 'bob'").count() == 10
+
+    deliver([(0, "red", "bob", runs[2]), (1, "blue", "ann", runs[0])])
+    assert warehouse.history.read(HISTORY).count() == 2010
+
+
+def test_a_landed_file_without_a_tracked_column_is_refused(spark, store, land, tmp_path):
+    land([(1, "red", None, START)], ITEMS.archive_schema)
+    land([(2, "red", START)], ITEMS.without("owner").archive_schema)
+    stream = read_landing(spark, str(tmp_path / "landing"), ITEMS.archive_schema)
+    with pytest.raises(StreamingQueryException, match="column owner is missing in .*1.parquet"):
+        snapshots.stream_snapshot_history(stream, store, ITEMS).awaitTermination()
+    assert store.latest().number == 0
+
+
 def test_a_history_from_elsewhere_is_not_streamed_into(spark, store, land):
     with store.publish() as draft:
         draft.replace(HISTORY, frame(spark, [item_version(1, "a", START)], ITEMS.history_schema))
