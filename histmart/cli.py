@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from histmart.errors import RunOrderError, WarehouseError
 from histmart.operators.snapshots import snapshot_of
-from histmart.plans import archive, database, history, layout, mart, upkeep
+from histmart.plans import archive, database, history, layout, mart, sync, takeover, upkeep
+from histmart.plans.erasure import erase_entities
+from histmart.plans.mending import repair_keys
 from histmart.plans.warehouse import Warehouse
 from histmart.queries.catalog import all_queries
 from histmart.runtime import build_session
@@ -64,6 +66,15 @@ OPTIONS = {
     "url": {"required": True, "help": "the JDBC URL of the database"},
     "connections": {"type": int, "default": 8, "help": "parallel connections (default: 8)"},
     "options-file": {"type": Path, "help": "a JSON object of JDBC options, such as the login"},
+    "types-file": {
+        "type": Path,
+        "help": 'a JSON object of column types for new tables, such as {"email": "VARCHAR(4000)"}',
+    },
+    "mapping-file": {"type": Path, "help": "a JSON object that maps our column names to theirs"},
+    "origins-file": {
+        "type": Path,
+        "help": 'a JSON object that maps our table names to {"table": ..., "columns": {...}}',
+    },
 }
 
 
@@ -104,11 +115,18 @@ class Context:
         """The history, the mart and their spec, with which every mart job begins."""
         return self.store("history"), self.store("mart"), self.mart_spec
 
+    def json(self, option: str) -> dict:
+        """The object in the JSON file that an option names; an empty one if it is not given."""
+        file = getattr(self.arguments, option)
+        return json.loads(file.read_text(encoding="utf-8")) if file else {}
+
+    def warehouse(self) -> Warehouse:
+        """The history together with the mart."""
+        return Warehouse(*self.both_stores(), strict=not getattr(self.arguments, "lenient", False))
+
     def database(self) -> Database:
         """The database. Its options come from a file, to keep a login off the command line."""
-        options_file = self.arguments.options_file
-        given = json.loads(options_file.read_text()) if options_file else {}
-        options = {name: str(value) for name, value in given.items()}
+        options = {name: str(value) for name, value in self.json("options_file").items()}
         return Database(self.spark, self.arguments.url, options, self.arguments.connections)
 
     def source(self, schema: StructType | None = None) -> DataFrame:
@@ -157,8 +175,28 @@ def command(*options: str) -> Callable[[Command], Command]:
 @command("source", "format", "history", "mart", "run-time", "lenient")
 def daily(context: Context) -> None:
     """Apply a snapshot to the history and then to the mart; the first call sets both up."""
-    warehouse = Warehouse(*context.both_stores(), strict=not context.arguments.lenient)
-    warehouse.daily_run(context.snapshot(), context.run_time)
+    context.warehouse().daily_run(context.snapshot(), context.run_time)
+
+
+@command("history", "mart", "run-time", "lenient")
+def rollback(context: Context) -> None:
+    """Undo a run and all later ones in the history and the mart."""
+    context.warehouse().roll_back(context.run_time)
+
+
+@command("history", "mart", "run-time", "url", "options-file", "connections", "types-file")
+def database_sync(context: Context) -> None:
+    """Send a database what has changed in the history and the mart up to a run."""
+    types = context.json("types_file")
+    sync.send_run(context.warehouse(), context.database(), context.run_time, types)
+
+
+@command("source", "format", "store")
+def erase(context: Context) -> None:
+    """Erase the source's keys from all tables of a store, and list the folders left to remove."""
+    listed, key = context.source(), context.history_spec.key
+    for path in erase_entities(listed, context.store("store"), key):
+        print(path)
 
 
 @command("source", "format", "history", "run-time")
@@ -210,11 +248,12 @@ def history_retrack(context: Context) -> None:
     history.retrack_history(context.store("history"), context.history_spec)
 
 
-@command("url", "options-file", "connections", "table", "history")
+@command("url", "options-file", "connections", "table", "mapping-file", "history")
 def history_import(context: Context) -> None:
     """Copy a history out of a database table, to continue it here."""
-    table, store = context.arguments.table, context.store("history")
-    database.import_history(context.database(), table, store, context.history_spec)
+    origin = takeover.Origin(context.arguments.table, context.json("mapping_file"))
+    store = context.store("history")
+    takeover.import_history(context.database(), origin, store, context.history_spec)
 
 
 @command("history", "run-time")
@@ -260,11 +299,25 @@ def mart_purge_customers(context: Context) -> None:
     upkeep.purge_customers(*context.both_stores(), context.run_time)
 
 
-@command("mart", "url", "options-file", "connections", "with-keys")
+@command("history", "mart")
+def mart_repair_keys(context: Context) -> None:
+    """Make the primary and foreign keys of a mart that was taken over hold."""
+    repair_keys(*context.both_stores())
+
+
+@command("url", "options-file", "connections", "origins-file", "mart")
+def mart_import(context: Context) -> None:
+    """Copy a mart out of a database, with all its ids, to continue it here."""
+    origins = {name: takeover.Origin(**each) for name, each in context.json("origins_file").items()}
+    takeover.import_mart(context.database(), origins, context.store("mart"), context.mart_spec)
+
+
+@command("mart", "url", "options-file", "connections", "with-keys", "types-file")
 def mart_publish(context: Context) -> None:
     """Replace the mart's tables in a database, and verify what arrived."""
     release, target = context.store("mart").latest(), context.database()
-    database.publish_mart(release, target, context.mart_spec, context.arguments.with_keys)
+    with_keys, types = context.arguments.with_keys, context.json("types_file")
+    database.publish_mart(release, target, context.mart_spec, with_keys, types)
     database.verify_publication(release, target, context.mart_spec)
 
 
@@ -290,6 +343,18 @@ def attach(context: Context) -> None:
         draft.attach(context.arguments.table, path, context.spark.read.parquet(path).schema)
 
 
+@command("source", "format", "store", "table", "mapping-file")
+def import_files(context: Context) -> None:
+    """Copy an exported table of a history or a mart, restoring our names and types."""
+    table = context.arguments.table
+    schemas = takeover.table_schemas(context.history_spec)
+    schemas |= takeover.table_schemas(context.arguments.spec)
+    if table not in schemas:
+        raise WarehouseError(f"--table must be one of {', '.join(schemas)}")
+    rows = takeover.restore_layout(context.source(), schemas[table], context.json("mapping_file"))
+    takeover.import_tables({table: rows}, context.store("store"), context.history_spec)
+
+
 @command("store")
 def unused_folders(context: Context) -> None:
     """List the folders of a store that its latest release no longer needs."""

@@ -2,7 +2,18 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
+
+INEXACT = "no exact value for"
+
+_SIGNIFICANT_BITS = {FloatType: 24, DoubleType: 53}
 
 # A whole text that is one decimal numeral. Spark's own cast also accepts padding, "NaN",
 # hexadecimal and type suffixes such as "1d", which would turn result codes into numbers.
@@ -25,3 +36,21 @@ def convert(value: Column, source: DataType, target: DataType, strict: bool = Fa
         return converted
     complaint = F.concat(F.lit(f"not a valid {target.simpleString()}: "), value.cast("string"))
     return F.when(value.isNotNull(), F.coalesce(converted, F.raise_error(complaint)))
+
+
+def restore(value: Column, source: DataType, target: DataType, name: str) -> Column:
+    """``value`` as ``target``, or an error that starts with ``INEXACT`` if that would change it.
+
+    So 7.0 becomes the id 7, but 7.5 does not, nor a floating-point number too large to tell
+    neighbouring integers apart.
+    """
+    if source == target:
+        return value
+    converted = value.try_cast(target)
+    exact = converted.try_cast(source) == value
+    if isinstance(source, StringType):
+        exact |= convert(value, source, target).isNotNull()
+    elif isinstance(target, IntegralType) and type(source) in _SIGNIFICANT_BITS:
+        exact &= F.abs(value) < 2 ** _SIGNIFICANT_BITS[type(source)]
+    complaint = F.concat(F.lit(f"{INEXACT} {name}: "), value.cast("string"))
+    return F.when(value.isNull() | exact, converted).otherwise(F.raise_error(complaint))

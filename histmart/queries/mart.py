@@ -10,21 +10,30 @@ from pyspark.sql import functions as F
 from histmart.operators import facts, versions
 from histmart.operators.dimensions import DATE_ID, lookup_values
 from histmart.operators.joins import join_one
-from histmart.operators.snapshots import list_runs
+from histmart.operators.snapshots import middle_run
 from histmart.plans import layout, star, upkeep
 from histmart.plans import mart as jobs
 from histmart.plans.drills import PlannedStop, stopping_at
+from histmart.plans.erasure import erase_entities
 from histmart.plans.history import repair_history
 from histmart.plans.layout import FACT
-from histmart.plans.warehouse import Warehouse
+from histmart.plans.mending import repair_keys
 from histmart.queries import tables
 from histmart.queries.tables import LAST_RUN
 from histmart.sales import FLAGS, HISTORY, LOOKUPS, MART, PING
-from histmart.sources.store import Release
 from histmart.spec import Lookup, StarSpec
 
 DAY_WITHOUT_END_KEYS = date(2026, 3, 1)
 
+TABLES_OF_ENTITIES = (
+    "source_snapshots",
+    "entity_history",
+    "fact_versions",
+    "dim_customer",
+    "email_corrections",
+    "deleted_stage",
+)
+
 ORDER_STAR = StarSpec(
     fact_key=("o_orderkey",),
     fact_columns=("o_orderkey", "buyer_id", "state_id", "order_date_id", "o_totalprice"),
@@ -40,7 +49,7 @@ def mart_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of a mart newly built from the open versions, with each customer's e-mail."""
     mart = tables.new_store(spark, "mart")
     jobs.load_mart(tables.history_store(spark, data_dir), mart, MART)
-    return _fact_with_emails(mart.latest())
+    return tables.fact_with_emails(mart.latest())
 
 
 def mart_refresh(spark: SparkSession, data_dir: str, run_ts: datetime = LAST_RUN) -> DataFrame:
@@ -48,7 +57,7 @@ def mart_refresh(spark: SparkSession, data_dir: str, run_ts: datetime = LAST_RUN
     history = tables.history_store(spark, data_dir, with_deleted=True)
     mart = tables.mart_store(spark, data_dir)
     jobs.refresh_mart(history, mart, MART, run_ts)
-    return _fact_with_emails(mart.latest())
+    return tables.fact_with_emails(mart.latest())
 
 
 def mart_catch_up(spark: SparkSession, data_dir: str, as_of: datetime = LAST_RUN) -> DataFrame:
@@ -71,14 +80,22 @@ def mart_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.mart_violations(tables.mart_store(spark, data_dir).latest(), MART)
 
 
+def mart_repair_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact, with e-mails, once its keys hold, and a mark on each row whose ids moved."""
+    mart = tables.mart_store(spark, data_dir)
+    fact = repair_keys(tables.history_store(spark, data_dir), mart, MART)
+    *stored, repaired = fact.columns
+    return tables.fact_with_emails(mart.latest(), fact).select(*stored, "email", repaired)
+
+
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warehouse set up from the earliest snapshot: its fact joined to all its dimensions."""
-    warehouse = _new_warehouse(spark)
+    warehouse = tables.new_warehouse(spark)
     warehouse.first_load(*tables.first_snapshot(spark, data_dir))
     release = warehouse.mart.latest()
     calendar = release.read(layout.CALENDAR)
     weekdays = calendar.select(F.col(DATE_ID).alias("valid_from_id"), "weekday_name")
-    flat = lookup_values(_fact_with_emails(release), star.read_lookups(release, LOOKUPS))
+    flat = lookup_values(tables.fact_with_emails(release), star.read_lookups(release, LOOKUPS))
     members = [name for lookup in LOOKUPS for name in (lookup.id_column, *lookup.columns)]
     version = ["entity_id", "row_hash", "email", "status", *members, *FLAGS, "valid_from"]
     return join_one(flat, weekdays, ["valid_from_id"]).select(*version, *weekdays.columns)
@@ -91,13 +108,20 @@ def warehouse_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     restart completes it.
     """
     archive = tables.archive(spark, data_dir)
-    runs = list_runs(archive, HISTORY)
-    warehouse = _new_warehouse(spark)
-    stopping = replace(warehouse, mart=stopping_at(warehouse.mart, runs[len(runs) // 2 :]))
+    warehouse = tables.new_warehouse(spark)
+    stopping = replace(warehouse, mart=stopping_at(warehouse.mart, [middle_run(archive, HISTORY)]))
     with suppress(PlannedStop):
         stopping.run_all(archive)
     warehouse.run_all(archive)
-    return _fact_with_emails(warehouse.mart.latest())
+    return tables.fact_with_emails(warehouse.mart.latest())
+
+
+def warehouse_erase_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's rows before and after the entities staged as deleted are erased from all."""
+    locations = {table: tables.path_of(data_dir, table) for table in TABLES_OF_ENTITIES}
+    store = tables.new_store(spark, "erased")
+    erase_entities(tables.read(spark, data_dir, "deleted_stage"), store, HISTORY.key, locations)
+    return store.read(layout.ERASURES)
 
 
 def star_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,12 +183,3 @@ def fact_resolve_late_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = tables.mart_store(spark, data_dir)
     upkeep.resolve_late_keys(tables.history_store(spark, data_dir), mart, MART, PING)
     return mart.read(layout.RESOLVED_KEYS)
-
-
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(tables.new_store(spark, "history"), tables.new_store(spark, "mart"), MART)
-
-
-def _fact_with_emails(mart: Release) -> DataFrame:
-    fact = mart.read(FACT)
-    return join_one(fact, mart.read(layout.CUSTOMERS), HISTORY.key).select(*fact.columns, "email")

@@ -3,9 +3,10 @@
 from histmart.queries import shared_sql as sql
 from histmart.queries.dimensions_sql import additions
 from histmart.queries.history_sql import HISTORY_REPAIR_INTERVALS, SCD2_BACKFILL, SCD2_INITIAL_LOAD
+from histmart.queries.mart import TABLES_OF_ENTITIES
 from histmart.queries.quality import DIMENSION_KEYS
 from histmart.queries.shared_sql import FLAGS, LAST_RUN
-from histmart.sales import PING
+from histmart.sales import FACT_SCHEMA, LOOKUPS, PING
 
 _CLOSE_TIME = f"{LAST_RUN} - INTERVAL 1 MINUTE"
 _RETAINED = f"(valid_to <= {LAST_RUN} - INTERVAL 365 DAY) IS NOT TRUE"
@@ -93,6 +94,40 @@ HAVING entity_id IS NULL OR count(*) > 1
 UNION ALL {_MISSING_MEMBERS}
 """
 
+_SURVIVING_IDS = ", ".join(
+    f"""(SELECT min(b.{lookup.id_column}) FROM {lookup.table} a, {lookup.table} b
+        WHERE a.{lookup.id_column} = f.{lookup.id_column}
+            AND {" AND ".join(f"a.{n} IS NOT DISTINCT FROM b.{n}" for n in lookup.columns)})
+        AS {lookup.id_column}"""
+    for lookup in LOOKUPS
+)
+_IDS = ", ".join(lookup.id_column for lookup in LOOKUPS)
+
+MART_REPAIR_KEYS = f"""
+WITH kept AS (
+    FROM fact_versions WHERE entity_id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY entity_id, valid_from
+        ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in FACT_SCHEMA.names)})),
+followed AS (SELECT * REPLACE ({_SURVIVING_IDS}), [{_IDS}] AS stored_ids FROM kept f)
+SELECT f.* EXCLUDE (stored_ids), if(c.entity_id IS NULL, h.email, c.email) AS email,
+    stored_ids IS DISTINCT FROM [{_IDS}] AS repaired
+FROM followed f
+LEFT JOIN dim_customer c ON c.entity_id = f.entity_id
+LEFT JOIN {sql.latest_versions()} h ON h.entity_id = f.entity_id
+"""
+
+WAREHOUSE_ERASE_ENTITIES = """
+WITH listed AS (SELECT DISTINCT entity_id FROM deleted_stage WHERE entity_id IS NOT NULL)
+""" + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, l.entity_id, count(t.entity_id) AS rows_before,
+        0 AS rows_after
+    FROM listed l LEFT JOIN {table} t ON t.entity_id = l.entity_id
+    GROUP BY l.entity_id
+    UNION ALL
+    SELECT '{table}', NULL, count(*), count(*) FROM {table} ANTI JOIN listed USING (entity_id)"""
+    for table in TABLES_OF_ENTITIES
+)
+
 FACT_RESOLVE_LATE_KEYS = f"""
 WITH extended AS (FROM dim_ping UNION ALL FROM {additions("entity_history", PING)})
 SELECT entity_id, valid_from, row_hash, min(e.ping_id) AS ping_id, ping_result, ping_date
@@ -116,14 +151,19 @@ LEFT JOIN new_dim_route USING (route_id)
 LEFT JOIN new_dim_ping USING (ping_id)
 """
 
-WAREHOUSE_DAILY_RUNS = f"""
-WITH loaded AS ({SCD2_INITIAL_LOAD}), {sql.new_lookups("loaded")},
-final AS MATERIALIZED ({SCD2_BACKFILL})
-SELECT f.*, email
-FROM {sql.fact_rows("final", "new_")} f
-JOIN (SELECT entity_id, last(email ORDER BY valid_from) AS email FROM final GROUP BY entity_id)
-    USING (entity_id)
-"""
+
+def warehouse_fact(history: str) -> str:
+    """The fact, with e-mails, of a history whose first run built the lookups."""
+    return f"""
+    WITH loaded AS ({SCD2_INITIAL_LOAD}), {sql.new_lookups("loaded")},
+    final AS MATERIALIZED ({history})
+    SELECT f.*, email
+    FROM {sql.fact_rows("final", "new_")} f
+    JOIN (SELECT entity_id, last(email ORDER BY valid_from) AS email FROM final GROUP BY entity_id)
+        USING (entity_id)"""
+
+
+WAREHOUSE_DAILY_RUNS = warehouse_fact(SCD2_BACKFILL)
 
 STAR_FROM_TABLE = f"""
 SELECT o_orderkey, buyer_id, state_id, {sql.day_id("o_orderdate")} AS order_date_id, o_totalprice

@@ -1,19 +1,23 @@
 """The tables that the queries read, and working stores made from them."""
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from histmart import sales
 from histmart.errors import RunOrderError
 from histmart.operators.dimensions import Dimensions
+from histmart.operators.joins import join_one
 from histmart.operators.snapshots import snapshot_of
 from histmart.plans import layout
+from histmart.plans.warehouse import Warehouse
 from histmart.runtime import scratch_path
 from histmart.sources.files import read_declared
-from histmart.sources.store import TableStore
+from histmart.sources.jdbc import Database, embedded_database
+from histmart.sources.store import Release, TableStore
 from histmart.spec import Lookup, schema_of
 
 # Default times: the stored history ends with the last run, whose mart refresh is still due.
@@ -27,7 +31,7 @@ SCHEMAS = {
     "deleted_stage": sales.DELETED_SCHEMA,
     "fact_versions": sales.FACT_SCHEMA,
     "dim_customer": sales.CUSTOMER_SCHEMA,
-    **{lookup.table: sales.lookup_schema(lookup) for lookup in sales.LOOKUPS},
+    **{lookup.table: sales.MART.lookup_schema(lookup) for lookup in sales.LOOKUPS},
     "email_corrections": sales.CORRECTION_SCHEMA,
     "events": schema_of(
         event_id=LongType(),
@@ -78,9 +82,14 @@ def lookups(spark: SparkSession, data_dir: str, *wanted: Lookup) -> Dimensions:
     return {lookup: read(spark, data_dir, lookup.table) for lookup in wanted or sales.LOOKUPS}
 
 
-def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run and the tracked columns of all snapshots. Fails if the source lacks one."""
-    return read_declared(spark, path_of(data_dir, "source_snapshots"), sales.HISTORY.archive_schema)
+def archive(spark: SparkSession, data_dir: str, *untracked: str) -> DataFrame:
+    """The run, the tracked and some ``untracked`` columns of all snapshots.
+
+    Fails if any file of the source lacks one of them.
+    """
+    more = (sales.DELIVERY_SCHEMA[name] for name in untracked)
+    schema = StructType([*sales.HISTORY.archive_schema, *more])
+    return read_declared(spark, path_of(data_dir, "source_snapshots"), schema)
 
 
 def first_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, datetime]:
@@ -97,6 +106,23 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, scratch_path(spark, label))
 
 
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty sales warehouse in the shared folder."""
+    return Warehouse(new_store(spark, "history"), new_store(spark, "mart"), sales.MART)
+
+
+def fact_with_emails(mart: Release, fact: DataFrame | None = None) -> DataFrame:
+    """The mart's fact, or some ``fact`` rows, with each customer's e-mail."""
+    rows = mart.read(layout.FACT) if fact is None else fact
+    contacts = mart.read(layout.CUSTOMERS)
+    return join_one(rows, contacts, sales.HISTORY.key).select(*rows.columns, "email")
+
+
+def connected(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
+    """The given database, or else an embedded one for the length of a block."""
+    return nullcontext(database) if database else embedded_database(spark)
+
+
 def history_store(spark: SparkSession, data_dir: str, with_deleted: bool = False) -> TableStore:
     """A working copy of the stored history and, on request, of its staged deletions."""
     tables = {layout.HISTORY: "entity_history"}

@@ -81,7 +81,7 @@ DELIVERY_SCHEMA = StructType(
     ]
 )
 
-CUSTOMER_SCHEMA = schema_of(entity_id=LongType(), email=StringType())
+CUSTOMER_SCHEMA = MART.customer_schema
 
 CORRECTION_SCHEMA = schema_of(
     entity_id=LongType(), email=StringType(), changed_at=TimestampNTZType()
@@ -90,10 +90,3 @@ CORRECTION_SCHEMA = schema_of(
 DELETED_SCHEMA = schema_of(
     entity_id=LongType(), valid_from=TimestampNTZType(), row_hash=StringType()
 )
-
-
-def lookup_schema(lookup: Lookup) -> StructType:
-    """The layout of a stored lookup: its id, then its values as the history stores them."""
-    stored = HISTORY.history_schema
-    values = {name: stored[name].dataType for name in lookup.columns}
-    return schema_of(**{lookup.id_column: LongType()}, **values)

@@ -128,6 +128,39 @@ def test_a_history_from_a_database_gets_a_mart_with_all_its_versions(spark, run,
     assert_same_rows(fact.select("id", "valid_to"), [(1, None), (2, end)])
 
 
+def test_a_source_with_one_incomplete_file_publishes_nothing(spark, run, tmp_path, capsys):
+    rows = frame(spark, [(1, "red", "ann", at("2025-01-06"))], ITEMS.archive_schema)
+    for part in (rows, rows.drop("owner"), rows):
+        part.write.parquet(str(tmp_path / "all"), mode="append")
+    assert run("history-backfill --source ~/all --history ~/h") == 1
+    assert "column owner is missing" in capsys.readouterr().err
+    assert not (tmp_path / "h").exists()
+
+
+def test_a_warehouse_moves_through_a_database_and_is_looked_after(spark, run, tmp_path, capsys):
+    rows = [(1, "red", "ann", at("2025-01-06")), (2, "red", "bob", at("2025-01-07"))]
+    frame(spark, rows, ITEMS.archive_schema).write.parquet(str(tmp_path / "all"))
+    both, moved = "--history ~/h --mart ~/m --run-time", "--history ~/h2 --mart ~/m2"
+    with embedded_database(spark) as database:
+        for line in (
+            f"daily --source ~/all {both} 2025-01-06",
+            f"daily --source ~/all {both} 2025-01-07",
+            f"rollback {both} 2025-01-07",
+            f"database-sync {both} 2025-01-06 --url {database.url}",
+            f"mart-import --url {database.url} --mart ~/m2",
+        ):
+            assert run(line) == 0, line
+        exported = database.scan(HISTORY).selectExpr("* EXCEPT (id)", "double(id) AS number")
+        exported.write.parquet(str(tmp_path / "export"))
+    (tmp_path / "names.json").write_text('{"id": "number"}')
+    target = "--store ~/h2 --table history --mapping-file ~/names.json"
+    assert run(f"import-files --source ~/export {target}") == run(f"mart-repair-keys {moved}") == 0
+    mart = TableStore(spark, str(tmp_path / "m2"))
+    assert_same_rows(mart.read(CUSTOMERS), [(1, "ann")])
+    assert run("erase --source ~/all --store ~/m2") == 0
+    assert mart.read(FACT).isEmpty() and CUSTOMERS in capsys.readouterr().out
+
+
 def test_ready_made_queries_are_listed_and_run(spark, run, tmp_path, capsys):
     assert run("queries") == 0
     assert "daily_stock: The number of entities" in capsys.readouterr().out

@@ -1,5 +1,7 @@
 """Table stores, declared schemas, delimited deliveries and databases."""
 
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -17,7 +19,7 @@ from histmart.errors import (
     SchemaError,
     WarehouseError,
 )
-from histmart.plans import database, layout
+from histmart.plans import database, layout, takeover
 from histmart.plans.archive import ingest_deliveries
 from histmart.queries import tables
 from histmart.runtime import shared_folder
@@ -125,8 +127,9 @@ def test_a_cluster_gets_nothing_that_only_one_machine_sees(master):
             pass
 
 
-def test_a_local_session_may_do_without_a_shared_folder():
+def test_a_local_session_may_do_without_a_shared_folder(spark):
     session = session_without_shared_folder("local[2]")
+    session._jvm, session._jsc = spark._jvm, spark._jsc
     folder = shared_folder(session)
     assert Path(folder).is_dir()
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
@@ -145,6 +148,41 @@ def test_a_declared_column_must_be_in_the_files(spark, tmp_path):
         read_declared(spark, path, ITEMS.source, "orc")
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+@pytest.mark.parametrize("lacking", ["id", "text", "day", "flag"])
+def test_a_declared_column_must_be_in_every_file(spark, tmp_path, lacking, file_format):
+    path = str(tmp_path / "a source")
+    # Complete files that look suspicious: one of nulls, one of the values that mark a gap.
+    outlandish = (1 - 2**63, "\U0010fffd", date(9999, 12, 29), True)
+    for number, row in enumerate([(None,) * 4, outlandish]):
+        rows = frame(spark, [row], "id long, text string, day date, flag boolean")
+        rows.write.save(f"{path}/part={number}", file_format)
+    schema = rows.withColumn("part", F.lit(0)).schema
+    assert read_declared(spark, path, schema, file_format).count() == 2
+
+    rows.drop(lacking).write.save(f"{path}/part=2", file_format)
+    with pytest.raises(SchemaError, match=f"column {lacking} is missing"):
+        read_declared(spark, path, schema, file_format)
+
+
+def test_patches_are_laid_over_a_table_until_they_are_compacted(spark, store, monkeypatch):
+    monkeypatch.setattr("histmart.sources.store.MOST_PATCHES", 2)
+    state = dict.fromkeys(range(20), 0)
+    with store.publish() as draft:
+        draft.replace("a", frame(spark, state.items(), "id long, value long"))
+    base = store.latest().paths("a")
+    steps = [({1: 1, 2: None}, 1), ({1: 1}, 1), ({2: 2, 30: 2}, 2), ({1: None}, 1), ({1: 4}, 2)]
+    for changes, patches in [*steps, (dict.fromkeys(range(9), 5), 0)]:
+        assert store.latest().paths("a") == base
+        state = {key: value for key, value in (state | changes).items() if value is not None}
+        with store.publish() as draft:
+            after = frame(spark, state.items(), draft.schema("a"))
+            draft.patch("a", ["id"], draft.read("a"), after)
+        assert_same_rows(store.read("a"), list(state.items()))
+        assert len(store.latest().patch_paths("a")) == patches
+        assert set(store.unused_folders()).isdisjoint(store.latest().patch_paths("a"))
+
+
 def test_deliveries_are_ingested_once_and_broken_records_are_kept(store, tmp_path):
     inbox, run = tmp_path / "inbox", "2025-03-09 02:30:00"
     sound = f'1;;"";{run}\n2; NULL ;"a;""b""\r\n\\";{run}.000250\n'
@@ -206,7 +244,7 @@ def test_a_history_can_move_out_of_its_database(spark, store):
     stored = [item_version(1, "red", at("2025-01-06"), at("2025-02-01 05:59"))]
     with embedded_database(spark) as source:
         database.append_history(frame(spark, stored, ITEMS.history_schema), source, "items", ITEMS)
-        database.import_history(source, "items", store, ITEMS)
+        takeover.import_history(source, "items", store, ITEMS)
     assert_same_rows(store.read(layout.HISTORY), stored)
 
 
@@ -224,6 +262,39 @@ def test_an_append_whose_task_wrote_twice_adds_nothing(spark, monkeypatch):
         assert_same_rows(target.read("numbers", numbers(spark).schema), [(1,)])
 
 
+def test_an_append_moves_bounded_batches_and_a_retry_adds_the_rest(spark, monkeypatch):
+    rows, execute = numbers(spark, 1, 1, 1, 1, None, 2, 3), Database.execute
+
+    def failing_second_batch(target, *statements):
+        if statements[-1].endswith("= 1"):
+            raise OSError("connection lost")
+        execute(target, *statements)
+
+    with embedded_database(spark) as embedded:
+        target = replace(embedded, batch_rows=3)
+        with monkeypatch.context() as patched, pytest.raises(OSError):
+            patched.setattr(Database, "execute", failing_second_batch)
+            target.append("numbers", rows)
+        assert target.count("numbers") == 3
+        for _ in range(2):
+            target.append("numbers", rows.repartition(2))
+            assert_same_rows(target.read("numbers", rows.schema), rows)
+        target.append("numbers", rows, load="on purpose")
+        assert target.count("numbers") == 14
+        target.drop("numbers")
+        target.append("numbers", rows)
+        assert target.count("numbers") == 7
+
+
+def test_a_failed_publication_leaves_the_earlier_tables(spark):
+    release = tables.mart_store(spark, data_folder("sf0.001")).latest()
+    with embedded_database(spark) as target:
+        database.publish_mart(release, target, MART, types={"row_hash": "VARCHAR(100)"})
+        with pytest.raises((PySparkException, Py4JJavaError), match="truncation"):
+            database.publish_mart(release, target, MART, types={"row_hash": "VARCHAR(2)"})
+        database.verify_publication(release, target, MART)
+
+
 @pytest.fixture
 def jvm_in_berlin(spark):
     zones = spark._jvm.java.util.TimeZone
