@@ -6,30 +6,43 @@ from math import isclose
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
-from histmart.queries.tables import SCHEMAS, path_of
+# Spark's name for each type of DuckDB's.
+_SPARK_TYPES = {
+    "BOOLEAN": "boolean",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "HUGEINT": "bigint",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def data_folder(name: str) -> str:
     """One of the folders of tables in ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and the rows that DuckDB gives."""
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, as names and Spark types, and the rows that DuckDB gives."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            if Path(path := path_of(data_dir, table)).exists():
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(str(each), str(each)) for each in result.types]
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """Both have the same columns in the same order, and the same rows equally often."""
+    """Both have the same columns and types in order, and the same rows equally often."""
     columns, expected = run_sql(sql, data_dir)
-    assert actual.columns == columns
+    assert actual.dtypes == columns
     assert_same_rows(actual, expected)
 
 
