@@ -145,9 +145,11 @@ class _Job:
             for docs in _distinct_rows(batches):
                 yield from fragments.cut_fragments(docs, width)
 
-        wanted = join_one(self.docs, places, ["row"], "inner")
-        passes = [self._sort(wanted, cut, self._partitions_for(places, fragment_bytes))]
+        # A phase of its own, so that the join's shuffle is gone before that of the fragments.
+        wanted = self.phases.write(join_one(self.docs, places, ["row"], "inner"))
         self.phases.discard(places)
+        passes = [self._sort(wanted, cut, self._partitions_for(wanted, fragment_bytes))]
+        self.phases.discard(wanted)
         while not (winners := passes[-1].where("text IS NOT NULL")).isEmpty():
             partitions = self._partitions_for(winners, width + 4 * F.size("starts"))
             passes.append(self._sort(winners.select(FRAGMENTS.names), iter, partitions))
