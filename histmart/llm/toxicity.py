@@ -198,11 +198,16 @@ def _count_pairs(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, ...
 
 def _vocabulary(batches: list[pa.Array], min_texts: int) -> np.ndarray:
     """The ascending hashes of the features that occur in at least ``min_texts`` texts."""
-    hashes = np.concatenate([_count_pairs(*_occurrences(texts)[:2])[1] for texts in batches])
-    hashes.sort()
-    later = hashes[min_texts - 1 :]
-    frequent = later[later == hashes[: len(later)]]
-    return frequent[runs(frequent)[0]]
+    per_batch = [np.sort(_count_pairs(*_occurrences(texts)[:2])[1]) for texts in batches]
+    # Merging one range of hashes at a time avoids a second copy of them all.
+    bounds = np.arange(1, 16, dtype=np.uint32) << 28
+    ranged = (np.split(hashes, np.searchsorted(hashes, bounds)) for hashes in per_batch)
+    frequent = []
+    for parts in zip(*ranged, strict=True):
+        hashes = np.sort(np.concatenate(parts))
+        starts, counts = runs(hashes)
+        frequent.append(hashes[starts[counts >= min_texts]])
+    return np.concatenate(frequent)
 
 
 def _feature_values(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
