@@ -26,6 +26,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(named(name), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where a lambda in ``body`` reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def set_aside(rows: DataFrame, **inputs: Column) -> DataFrame:
     """A working table of ``inputs``, in which the columns of ``rows`` ride along out of the way."""
     own = (named(name).alias(f"_own{i}") for i, name in enumerate(rows.columns))

@@ -102,9 +102,8 @@ def shared_places(places: pa.RecordBatch, group_size: int) -> pa.RecordBatch:
 
 def places_by_row(places: pa.RecordBatch) -> pa.RecordBatch:
     """All places of some rows as lists per row, in which those of a repeated row stand once."""
-    row, start = places["row"].to_numpy(), places["start"].to_numpy()
-    order = np.lexsort((start, row))
-    places = places.take(order[runs(row[order], start[order])[0]])
+    places = places.take(np.lexsort((places["start"].to_numpy(), places["row"].to_numpy())))
+    places = places.take(runs(*(column.to_numpy() for column in places.columns))[0])
     first, sizes = runs(places["row"].to_numpy())
     lists = (list_array(column, offsets_of(sizes)) for column in places.columns[1:])
     return pa.record_batch([places["row"].take(first), *lists], PLACE_LISTS)
@@ -114,10 +113,13 @@ def cut_fragments(docs: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     """The fragments of documents that come with their lists of places."""
     data, offsets = arrays.bytes_of(docs["text"])
     doc = owners(docs["start"].value_lengths().to_numpy())
-    start, windows, group, pieces = (docs[name].flatten() for name in PLACES.names[1:])
-    lengths = windows.to_numpy().astype(np.int64) + width - 1
-    for part in slices(lengths, _COPY_BYTES):
-        text = _substrings(data, offsets[doc[part]] + start[part].to_numpy(), lengths[part])
+    start, windows, group, pieces = (docs[name].flatten().to_numpy() for name in PLACES.names[1:])
+    lengths = windows.astype(np.int64) + width - 1
+    # Two documents with one row hash get each other's places too. That only costs some work.
+    within_text = np.flatnonzero(start + lengths <= np.diff(offsets)[doc])
+    for some in slices(lengths[within_text], _COPY_BYTES):
+        part = within_text[some]
+        text = _substrings(data, offsets[doc[part]] + start[part], lengths[part])
         starts = list_array(start[part], np.arange(len(text) + 1))
         ids = docs["doc"].take(doc[part]), docs["row"].take(doc[part])
         yield pa.record_batch([*ids, starts, text, group[part], pieces[part]], FRAGMENTS)

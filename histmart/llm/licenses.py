@@ -54,13 +54,14 @@ def scan_licenses(
         content=F.concat(F.md5(content), is_license_file.cast("string")),
     )
     spark = files.sparkSession
-    staging, results = Staging(spark), Staging(spark)
+    staging, results = Staging(spark), Staging.current(spark)
     try:
         passages = staging.write(_passages(working))
         matches = staging.write(_best_templates(passages, templates, threshold))
         stated = join_one(passages.drop("passage"), matches, ["passage_id"], "inner")
         own = results.write(stated.groupBy("content").agg(_strongest().alias("own")))
-        declared = stated.where("is_license_file").groupBy("folder").agg(_strongest().alias("above"))
+        by_folder = stated.where("is_license_file").groupBy("folder")
+        declared = by_folder.agg(_strongest().alias("above"))
         above = results.write(_nearest_above(working.select("folder").distinct(), declared))
     finally:
         staging.discard_all()

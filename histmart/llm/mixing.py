@@ -94,7 +94,7 @@ def _with_copies(
         sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = staging.write(_weigh(sizes, weights))
         targets = _fill(sources, budget, max_epochs)
-        plan = Staging(docs.sparkSession).write(_choose_repeats(targets, draws, staging))
+        plan = Staging.current(docs.sparkSession).write(_choose_repeats(targets, draws, staging))
         planned = join_one(working, plan, ["source"], keys_like=draws)
     finally:
         staging.discard_all()

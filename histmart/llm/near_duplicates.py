@@ -20,7 +20,7 @@ from histmart.llm.arrays import binary_array, bytes_of
 from histmart.llm.columns import map_texts, named, own_name, restore, set_aside, text_or_empty
 from histmart.llm.darts import WeightedSets
 from histmart.llm.linking import Linker
-from histmart.llm.phases import Phases
+from histmart.llm.phases import Phases, write_result
 from histmart.operators.joins import join_one
 
 _COORDINATE_BYTES = 4
@@ -136,7 +136,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = docs.select("digest", F.make_valid_utf8("text").alias("payload"))
         texts = texts.dropDuplicates(["digest"]).join(members, "digest").select("node", "payload")
         classes = Linker(phases.write(texts), similarity.match_texts, phases).classes(members)
-        return Phases(docs.sparkSession).write(_name_classes(nodes, classes))
+        return write_result(_name_classes(nodes, classes))
     finally:
         phases.discard_all()
 

@@ -1,6 +1,9 @@
 """Working tables for jobs that shuffle the corpus in several phases."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from histmart.sources.staging import Staging
 
@@ -15,10 +18,21 @@ class Phases(Staging):
     """
 
     def write(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_CLEANUP)
-        settings.set(_CLEANUP, "true")
-        try:
+        with _dropping_shuffles(rows.sparkSession):
             return super().write(rows)
-        finally:
-            settings.set(_CLEANUP, before)
+
+
+def write_result(rows: DataFrame) -> DataFrame:
+    """Write the table behind an operator's result. It lasts as long as the caller's job."""
+    with _dropping_shuffles(rows.sparkSession):
+        return Staging.current(rows.sparkSession).write(rows)
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from histmart.llm.columns import WORD, restore, set_aside, text_or_empty
+from histmart.llm.columns import WORD, let, restore, set_aside, text_or_empty
 from histmart.llm.stop_words import STOP_WORDS
 
 # The counts that a rule can name.
@@ -93,11 +93,6 @@ def apply_quality_rules(
     return restore(docs, judged, [*MEASURES, "failed_rules", "kept"])
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where a lambda in ``body`` reads it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _measures(text: Column, stop_words: Collection[str]) -> Column:
     spellings = sorted({*stop_words, *(word.capitalize() for word in stop_words)})
 
@@ -124,7 +119,7 @@ def _measures(text: Column, stop_words: Collection[str]) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: measure(words, lines)))
+    return let(all_words, lambda words: let(all_lines, lambda lines: measure(words, lines)))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -146,6 +141,6 @@ def _repeat_words(words: Column) -> Column:
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(F.sort_array(placed), covered))
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
 
-    return _let(F.transform(starts, window_at), count)
+    return let(F.transform(starts, window_at), count)

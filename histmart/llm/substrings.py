@@ -29,10 +29,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from histmart.llm import fragments
 from histmart.llm.arrays import text_slices
-from histmart.llm.columns import BATCH_BYTES, named, own_name, restore, set_aside, text_or_empty
+from histmart.llm.columns import (
+    BATCH_BYTES,
+    let,
+    named,
+    own_name,
+    restore,
+    set_aside,
+    text_or_empty,
+)
 from histmart.llm.fragments import FRAGMENTS, OUTCOMES, PLACE_LISTS, PLACES, SPAN_LISTS, SPANS
 from histmart.llm.parcels import Batches, receive, send
-from histmart.llm.phases import Phases
+from histmart.llm.phases import Phases, write_result
 from histmart.operators.joins import join_one
 
 # To find the anchors that could overload a partition, one document in so many is read. Those seen
@@ -44,7 +52,7 @@ _MOST_HOT_ANCHORS = 1_000_000
 _ANCHOR_BITS = 30
 
 # The end of a UTF-8 sequence at the start of some bytes, or the beginning of one at their end.
-_CUT_CHARACTER = r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
+_CUT_CHARACTER = r"\A[\x80-\xBF]+|([\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
 
 
 @dataclass(frozen=True)
@@ -115,7 +123,7 @@ def _with_spans(docs: DataFrame, width: int, key: str, text: str, sizes: Sizes)
     )
     phases = Phases(docs.sparkSession)
     try:
-        spans = Phases(docs.sparkSession).write(_Job(rivals, width, sizes, phases).spans())
+        spans = write_result(_Job(rivals, width, sizes, phases).spans())
     finally:
         phases.discard_all()
 
@@ -123,8 +131,11 @@ def _with_spans(docs: DataFrame, width: int, key: str, text: str, sizes: Sizes)
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     starts = F.concat(F.array(F.lit(0)), "spans.end")
     ends = F.concat("spans.start", F.array(F.length("text")))
-    parts = F.zip_with(starts, ends, lambda a, b: F.substring("text", a + 1, b - a).cast("string"))
-    return marked.withColumn("kept_parts", parts)
+
+    def parts(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+
+    return marked.withColumn("kept_parts", let(F.col("text"), parts))
 
 
 class _Job:

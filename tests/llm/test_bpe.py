@@ -72,7 +72,8 @@ def test_tables_make_the_round_trip(spark):
 def test_odd_ids_are_decoded_like_the_library_does(spark):
     half_an_emoji = LIBRARY.encode("🙂").ids[:1]
     lists = [[], [*half_an_emoji, 64], [64, 10**6, 50256]]
-    rows = spark.createDataFrame([*enumerate([*lists, None, [None, -1]])], "doc_id long, ids array<int>")
+    numbered = list(enumerate([*lists, None, [None, -1]]))
+    rows = spark.createDataFrame(numbered, "doc_id long, ids array<int>")
     expected = [LIBRARY.decode(ids, skip_special_tokens=False) for ids in lists] + ["", ""]
     assert by_id(bpe.decode_ids(rows, CODEC), "decoded") == dict(enumerate(expected))
 

@@ -24,7 +24,7 @@ def greek(seed: int, words: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(greek if i % 2 else prose)(i, 40) for i in range(40)] + [None, "123"]
-    label = F.expr("CASE WHEN doc_id > 39 THEN 'xx' WHEN doc_id > 1 THEN if(doc_id % 2 = 1, 'el', 'la') END")
+    label = F.get(F.lit([None, None, *["la", "el"] * 19, "xx", "xx"]), F.col("doc_id").cast("int"))
     docs = documents(spark, enumerate(texts)).withColumn("lang", label)
     return language.train_language_model(docs, QUICK)
 
@@ -34,7 +34,7 @@ def test_only_labelled_texts_with_letters_are_learnt_from(model):
 
 
 def test_the_whole_text_decides(spark, model):
-    texts = [prose(1, 200) + greek(2, 20_000), greek(3, 200) + prose(4, 20_000), greek(5, 2).upper()]
+    texts = [prose(1, 200) + greek(2, 9000), greek(3, 200) + prose(4, 9000), greek(5, 2).upper()]
     found = language.identify_language(documents(spark, enumerate(texts)), model)
     assert by_id(found, "lang_pred") == {0: "el", 1: "la", 2: "el"}
 

@@ -63,7 +63,8 @@ def test_a_value_right_at_a_bound_passes(spark):
     twice = "the b c d e f the b c d e "
     texts = [twice + sentence(0, 38), twice + sentence(0, 36) + " x"]
     found = apply_quality_rules(documents(spark, enumerate(texts)))
-    assert by_id(found, "n_words", "n_repeat_words", "kept") == {0: (50, 10, True), 1: (49, 10, False)}
+    expected = {0: (50, 10, True), 1: (49, 10, False)}
+    assert by_id(found, "n_words", "n_repeat_words", "kept") == expected
 
 
 def test_the_table_of_rules_is_the_callers(spark):
