@@ -73,7 +73,9 @@ class OwnFolders:
     def remove(self, name: str) -> None:
         """Remove a subfolder that ``new`` handed out; any other name is a ``KeyError``."""
         self._made.remove(name)
-        self.parent._files.delete(self.parent._hadoop_path(self.parent / name), True)
+        path = self.parent._hadoop_path(self.parent / name)
+        self.parent._files.delete(path, True)
+        self.parent._files.cancelDeleteOnExit(path)
 
     def remove_at_exit(self, name: str) -> None:
         """Make a subfolder that ``new`` handed out exist, until the application ends."""

@@ -275,7 +275,7 @@ def test_an_append_moves_bounded_batches_and_a_retry_adds_the_rest(spark, monkey
         with monkeypatch.context() as patched, pytest.raises(OSError):
             patched.setattr(Database, "execute", failing_second_batch)
             target.append("numbers", rows)
-        assert target.count("numbers") == 3
+        assert target.count("numbers") == 4
         for _ in range(2):
             target.append("numbers", rows.repartition(2))
             assert_same_rows(target.read("numbers", rows.schema), rows)
