@@ -22,6 +22,9 @@ _HOT_FACTOR = 4
 # How many columns beside the key help to choose a row's piece.
 _SCATTER_COLUMNS = 2
 
+# The most 64-bit words that a Bloom filter has: enough for some tens of millions of keys.
+_FILTER_WORDS = 2**22
+
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 
@@ -81,6 +84,29 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return join_one(rows, keys.select(*on).distinct(), on, "left_anti").select(rows.columns)
 
 
+def sieve(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], also: Column | None = None
+) -> DataFrame:
+    """The rows whose key is in ``keys`` or that ``also`` picks, and few others, without a shuffle.
+
+    It spares a selective join most of its shuffle when ``keys`` is too large to broadcast. What is
+    broadcast instead is a Bloom filter of bounded size, with two bits of one word per key.
+    """
+    if fits_broadcast(keys) or fits_broadcast(rows):
+        return rows
+    digest = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(digest, 12), _FILTER_WORDS).alias("_word")
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), distance.cast("int"))
+        for distance in (digest.bitwiseAND(63), F.shiftright(digest, 6).bitwiseAND(63))
+    )
+    bits = first.bitwiseOR(second)
+    words = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    passes = F.col("_bits").bitwiseAND(bits) == bits
+    probed = rows.select("*", word).join(words, "_word", "left")
+    return probed.where(passes if also is None else passes | also).select(rows.columns)
+
+
 def measured(lookup: DataFrame) -> DataFrame:
     """A lookup with its real size, for one that is usually a small selection from a large table.
 

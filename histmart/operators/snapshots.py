@@ -11,7 +11,7 @@ from histmart.errors import RunOrderError, refusing
 from histmart.functions.dates import timestamp
 from histmart.functions.fingerprint import fingerprint
 from histmart.functions.predicates import complete
-from histmart.operators.joins import join_one, measured
+from histmart.operators.joins import join_one, measured, sieve
 from histmart.operators.rows import cast_columns
 from histmart.sources.files import require_columns
 from histmart.spec import HistorySpec
@@ -65,8 +65,9 @@ def quarantined_rows(
     on = [*per, *spec.key]
     listed = measured(conflicts.select(on)).withColumn(REASON, F.lit("conflict"))
     reason = F.when(complete(spec.key), F.col(REASON)).otherwise("null_key")
+    suspects = sieve(snapshot, listed, on, also=~complete(spec.key))
     return (
-        join_one(snapshot, listed, on)
+        join_one(suspects, listed, on, keys_like=snapshot)
         .select(*snapshot.columns, reason.alias(REASON))
         .where(F.isnotnull(REASON))
     )

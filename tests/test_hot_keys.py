@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from histmart.errors import SchemaError
 from histmart.operators.components import connected_components
-from histmart.operators.joins import join_one
+from histmart.operators.joins import join_one, sieve
 from histmart.operators.numbering import assign_surrogate_keys
 from histmart.operators.temporal import lookup_as_of
 from histmart.operators.timeline import merge_spells, with_next, with_previous
@@ -141,3 +141,15 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     edges += [(1, 2), (2, 3), (3, 1), (2, 1), (9, 9)]
     found = connected_components(frame(spark, edges, "a long, b long"))
     assert_same_rows(found, [(n, min(group)) for group in groups for n in group if n != min(group)])
+
+
+def test_a_sieve_keeps_every_match_and_little_else(spark):
+    rows, keys = spark.range(200_000), spark.range(0, 200_000, 100)
+    kept = {id_ for (id_,) in sieve(rows, keys, ["id"], also=F.col("id") == 7).collect()}
+    assert kept >= {7, *range(0, 200_000, 100)} and len(kept) < 2100
+
+
+def test_numbering_can_start_anew_for_each_series(spark):
+    rows = spark.range(300).selectExpr("id", "elt(int(id % 3) + 1, 'b', 'ä', 'Z') AS series")
+    numbered = assign_surrogate_keys(rows, ["id"], "number", per="series")
+    assert_same_rows(numbered.select("id", "number"), [(n, n // 3 + 1) for n in range(300)])
