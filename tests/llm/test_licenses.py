@@ -34,7 +34,7 @@ def test_notices_count_anywhere_but_mere_mentions_do_not(spark):
         prose(0, 30_000) + "\nThis work is licensed under the MIT licence.": "MIT",
         "Text.\nLicensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "# note\n" * 20_000 + "All rights reserved.": PROPRIETARY,
-        "The driver showed a license and asked for permission to park under the bridge.": None,
+        "The visitor showed a license and asked for permission to park under the bridge.": None,
     }
     files = spark.createDataFrame([(str(i), text) for i, text in enumerate(cases)], SCHEMA)
     found = by_id(scan_licenses(files), "license", key="path")
