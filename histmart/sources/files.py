@@ -73,14 +73,13 @@ def read_declared(
     """
     if file_format not in _SELF_DESCRIBING:
         raise ValueError(f"{file_format} files don't describe their columns; ingest them first")
-    found = spark.read.load(path, file_format)
-    require_columns(found.schema, schema)
-    if len(found._jdf.inputFiles()) > 1:
-        # Columns that the names of folders supply are in no file.
-        in_files = _footer(spark, found._jdf.inputFiles()[0], file_format).fieldNames()
-        stored = StructType([column for column in schema if column.name in in_files])
+    rows = conform(spark.read.load(path, file_format), schema)
+    if len(rows._jdf.inputFiles()) > 1:
+        # To any schema, Spark adds the columns that the names of folders supply. No file has those.
+        from_folders = spark.read.load(path, file_format, f"{FILE} string").columns
+        stored = StructType([column for column in schema if column.name not in from_folders])
         _require_in_footers(_suspect_files(spark, path, stored, file_format), stored, file_format)
-    return spark.read.load(path, file_format, schema)
+    return rows
 
 
 def with_file(rows: DataFrame) -> DataFrame:

@@ -160,9 +160,11 @@ def test_a_declared_column_must_be_in_every_file(spark, tmp_path, lacking, file_
     schema = rows.withColumn("part", F.lit(0)).schema
     assert read_declared(spark, path, schema, file_format).count() == 2
 
-    rows.drop(lacking).write.save(f"{path}/part=2", file_format)
-    with pytest.raises(SchemaError, match=f"column {lacking} is missing"):
-        read_declared(spark, path, schema, file_format)
+    for folder in (f"{path}/part=0", f"{path}/part=1"):
+        rows.drop(lacking).write.save(folder, file_format, "overwrite")
+        with pytest.raises(SchemaError, match=f"column {lacking} is missing"):
+            read_declared(spark, path, schema, file_format)
+        rows.write.save(folder, file_format, "overwrite")
 
 
 def test_patches_are_laid_over_a_table_until_they_are_compacted(spark, store, monkeypatch):
