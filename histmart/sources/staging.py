@@ -43,11 +43,11 @@ class Staging:
         """The staging of the job that is running, or a new one outside any job."""
         return _OF_RUNNING_JOB.get() or Staging(spark)
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute ``rows`` once, and return them as read from the working table."""
         name = self._folders.new("histmart-stage-")
         path = self._folders.parent / name
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         self._folders.remove_at_exit(name)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._names[table] = name
