@@ -132,16 +132,15 @@ def compare(fragments: pa.RecordBatch, width: int, group_size: int) -> Iterator[
     windows of a group that is only a piece go on, as fragments, to meet those of the other pieces.
     """
     fragments = fragments.take(np.argsort(fragments["group"].to_numpy()))
-    for some in _whole_groups(fragments, _SETTLE_BYTES):
+    for some in _whole_groups(fragments["text"], fragments["group"].to_numpy(), _SETTLE_BYTES):
         batch = fragments[some]
-        found = []
-        for part in _whole_groups(batch, _SORT_BYTES):
-            fragment, shift, fresh = sorted_windows(*arrays.bytes_of(batch["text"][part]), width)
-            found.append((part.start + fragment, shift, fresh))
-        fragment, shift, fresh = map(np.concatenate, zip(*found, strict=True))
-
-        content, doc = np.cumsum(fresh) - 1, batch["doc"].to_numpy()[fragment]
-        lost = doc > np.minimum.reduceat(doc, np.flatnonzero(fresh))[content]
+        counts = arrays.byte_lengths(batch["text"]) - width + 1
+        fragment, shift, content = owners(counts), ranges(0, counts), _name_windows(batch, width)
+
+        doc = np.repeat(batch["doc"].to_numpy(), counts)
+        earliest = np.full(len(content), doc.max())
+        np.minimum.at(earliest, content, doc)
+        lost = doc > earliest[content]
         yield _as_outcomes(_spans(batch, fragment[lost], shift[lost], width))
         if (going := ~lost & (batch["pieces"].to_numpy()[fragment] > 1)).any():
             windows = fragment[going], shift[going], content[going]
@@ -189,14 +188,31 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
     return arrays.binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
 
 
-def _whole_groups(fragments: pa.RecordBatch, limit: int) -> Iterator[slice]:
-    """Slices of about ``limit`` bytes of fragments that are sorted by group, cutting no group."""
-    first, _ = runs(fragments["group"].to_numpy())
-    bounds = np.append(first, len(fragments))
-    for part in slices(np.add.reduceat(arrays.byte_lengths(fragments["text"]), first), limit):
+def _whole_groups(texts: pa.Array, group: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices of about ``limit`` bytes of texts that are sorted by group, cutting no group."""
+    first, _ = runs(group)
+    bounds = np.append(first, len(texts))
+    for part in slices(np.add.reduceat(arrays.byte_lengths(texts), first), limit):
         yield slice(int(bounds[part.start]), int(bounds[part.stop]))
 
 
+def _name_windows(fragments: pa.RecordBatch, width: int) -> np.ndarray:
+    """A name for each window of each fragment: its run of equal prefixes in the suffix array.
+
+    Copies of a fragment have the same suffixes, so they enter the array once.
+    """
+    coded = fragments["text"].dictionary_encode()
+    texts, copy_of = coded.dictionary, coded.indices.to_numpy()
+    group = fragments["group"].to_numpy()[runs(np.maximum.accumulate(copy_of))[0]]
+    counts = arrays.byte_lengths(texts) - width + 1
+    first = offsets_of(counts)
+    names = np.empty(first[-1], np.int64)
+    for part in _whole_groups(texts, group, _SORT_BYTES):
+        text, shift, fresh = sorted_windows(*arrays.bytes_of(texts[part]), width)
+        names[first[part][text] + shift] = first[part.start] + np.cumsum(fresh) - 1
+    return names[ranges(first[copy_of], counts[copy_of])]
+
+
 def _merge(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
     """Merge each owner's sorted intervals: the first input of each result, its start, its end."""
     reach = np.maximum.accumulate(owner << 32 | end)
@@ -216,8 +232,7 @@ def _occurrences(
 def _spans(
     fragments: pa.RecordBatch, fragment: np.ndarray, shift: np.ndarray, width: int
 ) -> pa.RecordBatch:
-    """The spans that some windows cover."""
-    fragment, shift = np.divmod(np.sort(fragment * _MOST_WINDOWS + shift), _MOST_WINDOWS)
+    """The spans that some windows, in ascending order, cover."""
     at, shift, end = _merge(fragment, shift, shift + width)
     start, counts = _occurrences(fragments, fragment[at], shift)
     ids = fragments.select(["doc", "row"]).take(np.repeat(fragment[at], counts))
