@@ -17,9 +17,9 @@ class Phases(Staging):
     all its phases at once. Nothing reads them again: a lost task restarts from the table.
     """
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, compression: str | None = "zstd") -> DataFrame:
         with _dropping_shuffles(rows.sparkSession):
-            return super().write(rows)
+            return super().write(rows, compression)
 
 
 def write_result(rows: DataFrame) -> DataFrame:
