@@ -21,8 +21,8 @@ from histmart.sources.staging import Staging
 # By source name; or a pattern that repeats over the sources in code point order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# The leading bits of a draw that make its slot. A source has at most 65,536 slots.
-_SLOT_BITS = 16
+# How many leading bits of a draw make its slot, from the coarsest pass to the last.
+_SLOT_BITS = (8, 16, 64)
 
 
 def plan_mix(
@@ -145,25 +145,24 @@ def _choose_repeats(targets: DataFrame, draws: DataFrame, staging: Staging) -> D
     """Add each source's whole ``epochs``, and the ``last_draw`` that is taken once more.
 
     Documents are taken in the order of their draws until the fraction of an epoch is used up.
-    One running sum per source would put a large source in one task. So the first sum runs over
-    slots of draws, and the second only over the one slot in which the fraction ends.
+    One running sum per source would put a large source in one task. So the sum runs over slots of
+    draws, and each further pass cuts only the slot in which the fraction ends into finer ones.
     """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = targets.withColumn("epochs", epochs)
-    fractions = targets.selectExpr("source", "target - epochs * source_size AS wanted")
-    slotted = draws.withColumn("slot", F.shiftright("draw", 64 - _SLOT_BITS))
-
-    def still_wanted(order: str) -> Column:
-        so_far = F.sum("size").over(Window.partitionBy("source").orderBy(order))
-        return F.col("wanted") - (so_far - F.col("size"))
-
-    slots = slotted.groupBy("source", "slot").agg(F.sum("size").alias("size"))
-    slots = join_one(slots, fractions, ["source"]).withColumn("wanted", still_wanted("slot"))
-    borders = staging.write(slots.where("wanted > 0 AND wanted <= size").drop("size"))
-
-    inside = join_one(slotted, borders, ["source", "slot"], "inner")
-    inside = inside.groupBy("source", "wanted", "draw").agg(F.sum("size").alias("size"))
-    last = inside.withColumn("wanted", still_wanted("draw")).where("wanted > 0 AND wanted <= size")
-    cuts = last.selectExpr("source", "try_subtract(draw, int(wanted < size / 2)) AS last_draw")
+    earlier = F.sum("size").over(Window.partitionBy("source").orderBy("slot")) - F.col("size")
+
+    slot = F.lit(0)
+    borders = targets.selectExpr("source", "0 AS slot", "target - epochs * source_size AS wanted")
+    for bits in _SLOT_BITS:
+        slotted = draws.withColumn("slot", slot)
+        inside = join_one(slotted, borders.drop("size"), ["source", "slot"], "inner")
+        slot = F.shiftright("draw", 64 - bits).alias("slot")
+        finer = inside.groupBy("source", "wanted", slot).agg(F.sum("size").alias("size"))
+        finer = finer.withColumn("wanted", F.col("wanted") - earlier)
+        borders = staging.write(finer.where("wanted > 0 AND wanted <= size"))
+
+    # The document on the border is taken if at least half of it is wanted.
+    cuts = borders.selectExpr("source", "try_subtract(slot, int(wanted < size / 2)) AS last_draw")
     plan = targets.join(cuts, "source", "left").hint("rebalance")
     return plan.select("source", "source_size", "target", "epochs", "last_draw")
