@@ -112,7 +112,7 @@ def _marked_article(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
     """The blocks that the markup calls the article, or else the main part, if that is credible."""
 
     def prose(some: Sequence[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in some)
+        return sum(block.prose for block in some)
 
     candidates = [block for block in blocks if not _is_frame(block)]
     for outside in ((Zone.UNMARKED, Zone.MAIN), (Zone.UNMARKED,)):

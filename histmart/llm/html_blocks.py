@@ -1,10 +1,12 @@
-"""Cutting an HTML page into blocks of visible text, in one pass that broken markup cannot stop."""
+"""Cutting an HTML page into blocks of visible text, in linear time however broken its markup is."""
 
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import accumulate
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -32,7 +34,8 @@ _MUTE = set("audio button canvas datalist label object option select svg templat
 _SELF_ENDING = {"a", "dd", "dt", "li", "option", "p", "td", "th", "tr"}
 
 # The elements, ARIA roles and words of class names or ids that mark what surrounds an article.
-_FRAME_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav", "search"}
+_LANDMARKS = {"aside", "dialog", "footer", "header", "menu", "nav", "search"}
+_FRAME_TAGS = _LANDMARKS | {"form"}
 _FRAME_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
@@ -49,6 +52,9 @@ _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 _MAIN_NAMES = {"content", "main"}
 _REMARKS = {"category", "has", "no", "tag", "with", "without"}
 
+# An element needs this many characters outside links to count as the wrapper of a page.
+_LEAST_WRAPPED_PROSE = 200
+
 
 class Zone(Enum):
     """What the markup around a block says about it."""
@@ -69,37 +75,85 @@ class Block:
     link_density: float
     zone: Zone
     is_heading: bool
+    is_headline: bool
+
+    @property
+    def prose(self) -> float:
+        """How many characters stand outside links."""
+        return len(self.text) * (1 - self.link_density)
 
 
 def split_blocks(page: str) -> list[Block]:
-    """The page's non-empty blocks in order, with references decoded and white space collapsed."""
-    reader, position = _Reader(), 0
-    while markup := _MARKUP.search(page, position):
-        reader.text(page[position : markup.start()])
-        position, tag = markup.end(), (markup["tag"] or "").lower()
-        if markup["end"]:
-            reader.close(tag)
-        elif tag in _RAW and not markup["attributes"].endswith("/"):
-            end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(page, position)
-            position = end.start() if end else len(page)
-        elif tag:
-            reader.open(tag, markup["attributes"])
-    reader.text(page[position:])
-    reader.end_block()
-    return reader.blocks
+    """The page's non-empty blocks in order, with references decoded and white space collapsed.
+
+    A form around the whole page, a layout named after its sidebar or a menu that is never closed
+    looks like a frame. If such a wrapper leaves no article, the page is read once more without
+    its marks. The frames inside it still count.
+    """
+    reader = _Reader()
+    blocks = reader.read(page)
+    if all(block.zone is not Zone.ARTICLE for block in blocks) and (wrappers := reader.wrappers()):
+        return _Reader(wrappers).read(page)
+    return blocks
+
+
+@dataclass
+class _Frame:
+    """An element that is a frame or lies in one: where its tag starts, its depth and its blocks."""
+
+    position: int
+    depth: int
+    first_block: int
+    end_block: int | None = None
 
 
 class _Reader:
-    """Follows the open elements, and gathers the text of the block being read."""
+    """Follows the open elements, and gathers the text of the block being read.
 
-    def __init__(self):
-        self.blocks: list[Block] = []
+    The elements whose tags start at the positions ``wrappers`` are not taken for frames.
+    """
+
+    def __init__(self, wrappers: Collection[int] = ()):
+        self._wrappers = wrappers
+        self._blocks: list[Block] = []
+        self._open_frames: list[_Frame] = []
+        self._doubtful_frames: list[_Frame] = []
         self._stack = [("", Zone.UNMARKED)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._chars = self._link_chars = 0
         self._in_link = self._after_break = False
-        self._context = Zone.UNMARKED, False
+        self._context = Zone.UNMARKED, False, False
+
+    def read(self, page: str) -> list[Block]:
+        position = 0
+        while markup := _MARKUP.search(page, position):
+            self.text(page[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self.close(tag)
+            elif tag in _RAW and not markup["attributes"].endswith("/"):
+                end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(page, position)
+                position = end.start() if end else len(page)
+            elif tag:
+                self.open(tag, markup["attributes"], markup.start())
+        self.text(page[position:])
+        self.end_block()
+        return self._blocks
+
+    def wrappers(self) -> set[int]:
+        """Where the frames start that hold the page's last headline and most of its prose."""
+        headlines = [number for number, block in enumerate(self._blocks) if block.is_headline]
+        if not headlines:
+            return set()
+        before = [0, *accumulate(block.prose for block in self._blocks)]
+        needed = max(before[-1] / 2, _LEAST_WRAPPED_PROSE)
+
+        def wraps(frame: _Frame) -> bool:
+            held = range(len(self._blocks))[frame.first_block : frame.end_block]
+            return headlines[-1] in held and before[held.stop] - before[held.start] > needed
+
+        return {f.position for f in self._doubtful_frames + self._open_frames if wraps(f)}
 
     def text(self, raw: str) -> None:
         zone = self._stack[-1][1]
@@ -111,9 +165,9 @@ class _Reader:
             self._chars += chars
             self._link_chars += chars * self._in_link
             self._after_break = False
-            self._context = zone, any(self._open[tag] for tag in _HEADINGS)
+            self._context = zone, any(self._open[tag] for tag in _HEADINGS), self._open["h1"] > 0
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, position: int) -> None:
         if tag in _BLOCKS:
             self.end_block()
             self.close("p")
@@ -125,7 +179,11 @@ class _Reader:
             values = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)}
             # Highlighted source code has class names such as "comment".
             in_code = self._open["pre"] or self._open["code"]
-            self._stack.append((tag, _zone(tag, {} if in_code else values, self._stack[-1][1])))
+            outer, is_wrapper = self._stack[-1][1], position in self._wrappers
+            zone = _zone(tag, {} if in_code else values, outer, is_wrapper)
+            if zone is Zone.FRAME and tag in _BLOCKS:
+                self._open_frames.append(_Frame(position, len(self._stack), len(self._blocks)))
+            self._stack.append((tag, zone))
             self._open[tag] += 1
             self._in_link |= tag == "a" and "href" in values
 
@@ -136,11 +194,17 @@ class _Reader:
         while self._open[tag] > remaining:
             self._open[self._stack.pop()[0]] -= 1
         self._in_link &= self._open["a"] > 0
+        while self._open_frames and self._open_frames[-1].depth >= len(self._stack):
+            frame = self._open_frames.pop()
+            frame.end_block = len(self._blocks)
+            # A landmark that ends with its own end tag is what it says it is.
+            if tag not in _LANDMARKS or frame.depth > len(self._stack):
+                self._doubtful_frames.append(frame)
 
     def end_block(self) -> None:
         if self._chars:
             text = " ".join("".join(self._parts).split())
-            self.blocks.append(Block(text, self._link_chars / self._chars, *self._context))
+            self._blocks.append(Block(text, self._link_chars / self._chars, *self._context))
         self._parts.clear()
         self._chars = self._link_chars = 0
 
@@ -152,7 +216,7 @@ class _Reader:
         self._after_break = True
 
 
-def _zone(tag: str, attributes: dict[str, str], outer: Zone) -> Zone:
+def _zone(tag: str, attributes: dict[str, str], outer: Zone, is_wrapper: bool) -> Zone:
     """The zone inside an element that stands in the zone ``outer``."""
     if outer is Zone.HIDDEN or tag in _MUTE or _is_hidden(attributes):
         return Zone.HIDDEN
@@ -164,7 +228,7 @@ def _zone(tag: str, attributes: dict[str, str], outer: Zone) -> Zone:
     marks = names & _FRAME_NAMES | {tag} & _FRAME_TAGS | {role} & _FRAME_ROLES
     if marks == {"header"} and outer in (Zone.ARTICLE, Zone.ARTICLE_HEADER):
         return Zone.ARTICLE_HEADER
-    if marks:
+    if marks and not is_wrapper:
         return Zone.FRAME if tag in _BLOCKS else Zone.HIDDEN
     declared = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
     if outer not in (Zone.UNMARKED, Zone.MAIN) or tag not in _BLOCKS:

@@ -39,6 +39,30 @@ def test_boilerplate_goes_around_and_inside_the_text(wrapper, frame):
     assert main_blocks(f"<body class='has-sidebar nav'>{frame}{text}{frame}") == [FIRST, SECOND]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page>{frame}<article>{text}</article>{frame}</form>",
+        "<form><div class='layout sidebar-left'>{frame}<div>{text}</div></div></form>",
+        "<main><article class='post comments-open'>{text}{frame}</article></main>",
+        "<body><nav><a href=/>Home</a>{frame}<article>{text}</article></body>",
+        "<header><h1><a href=/>Site</a></h1>{frame}<article>{text}",
+    ],
+    ids=["form", "nested", "flag", "open menu", "cut off"],
+)
+@pytest.mark.parametrize("frame", FRAMES, ids=range(len(FRAMES)))
+def test_what_wraps_the_whole_text_is_no_frame(layout, frame):
+    page = layout.format(frame=frame, text=f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>")
+    assert main_blocks(page) == ["Title", FIRST, SECOND]
+
+
+def test_a_frame_does_not_become_the_text_by_being_long():
+    long = f"<p>{FIRST}<p>{SECOND}"
+    assert main_blocks(f"<header><h1>Site</h1>{long}</header>") == []
+    assert main_blocks(f"<h1>Gone</h1><div class=comments>{long}</div>") == []
+    assert main_blocks(f"<div class=banner><h1>Sale</h1>{long}</div><article>Hi.") == ["Hi."]
+
+
 def test_short_blocks_follow_their_nearest_decided_neighbours():
     page = (
         f"<div>Welcome</div>{LINKS}<div>Today</div><h1>Title</h1><div>{FIRST}</div>"
