@@ -84,16 +84,23 @@ def member_ids(dimension: DataFrame, lookup: Lookup) -> DataFrame:
     return usable.groupBy(*lookup.columns).agg(F.min(lookup.id_column).alias(lookup.id_column))
 
 
-def lookup_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+def lookup_keys(rows: DataFrame, dimensions: Dimensions, unique: bool = False) -> DataFrame:
     """Add each lookup's id. A null, half-null or unseen value gets a null id.
 
     Values are first converted to the types that the lookup stores. No row is lost or repeated.
+
+    Args:
+        unique: Promises that no lookup holds a value twice, which saves a shuffle of each.
     """
     for lookup, dimension in dimensions.items():
         rows = cast_columns(rows, {n: dimension.schema[n].dataType for n in lookup.columns})
     keyed = rows
     for lookup, dimension in dimensions.items():
-        keyed = join_one(keyed, member_ids(dimension, lookup), lookup.columns, keys_like=rows)
+        if unique:
+            ids = dimension.select(*lookup.columns, lookup.id_column)
+        else:
+            ids = member_ids(dimension, lookup)
+        keyed = join_one(keyed, ids, lookup.columns, keys_like=rows)
     return keyed
 
 

@@ -14,10 +14,15 @@ from histmart.operators.rows import union_all
 from histmart.spec import HistorySpec, Lookup, MartSpec, StarSpec
 
 
-def build_fact(rows: DataFrame, dimensions: Dimensions, star: StarSpec) -> DataFrame:
-    """One fact row per row: values give way to lookup ids, and dates get calendar keys."""
+def build_fact(
+    rows: DataFrame, dimensions: Dimensions, star: StarSpec, unique: bool = False
+) -> DataFrame:
+    """One fact row per row: values give way to lookup ids, and dates get calendar keys.
+
+    ``unique`` means the same as for ``lookup_keys``.
+    """
     date_keys = {name: date_key(source) for name, source in star.date_keys.items()}
-    return lookup_keys(rows, dimensions).withColumns(date_keys).select(*star.fact_columns)
+    return lookup_keys(rows, dimensions, unique).withColumns(date_keys).select(*star.fact_columns)
 
 
 def daily_delta(history: DataFrame, spec: HistorySpec, day: date) -> DataFrame:

@@ -16,7 +16,7 @@ from histmart.operators.dimensions import (
 )
 from histmart.operators.facts import build_fact
 from histmart.runtime import scratch_path, side_by_side
-from histmart.sources.store import Draft, Release, TableStore
+from histmart.sources.store import Draft, Partition, Release, TableStore
 from histmart.spec import Lookup, StarSpec
 
 _EXAMPLES_SHOWN = 5
@@ -25,11 +25,19 @@ _EXAMPLES_SHOWN = 5
 def load_star(rows: DataFrame, store: TableStore, star: StarSpec, fact: str) -> None:
     """Create or replace the lookups and the table ``fact``, unless that would break a key."""
     with store.publish() as draft:
-        write_lookups(draft, rows, star.lookups)
-        draft.replace(fact, build_fact(rows, read_lookups(draft, star.lookups), star))
+        write_star(draft, rows, star, fact)
         require_none(key_violations(draft, fact, star, primary_keys(star, fact)), "broken keys")
 
 
+def write_star(
+    draft: Draft, rows: DataFrame, star: StarSpec, fact: str, partition: Partition = None
+) -> None:
+    """Create or replace the lookups from the values in ``rows``, and then the table ``fact``."""
+    write_lookups(draft, rows, star.lookups)
+    lookups = read_lookups(draft, star.lookups)
+    draft.replace(fact, build_fact(rows, lookups, star, unique=True), partition)
+
+
 def write_lookups(draft: Draft, rows: DataFrame, lookups: Sequence[Lookup]) -> None:
     """Create or replace one table per lookup from the values in ``rows``."""
     built = build_dimensions(rows, lookups).items()
