@@ -88,13 +88,21 @@ _LICENSES = {
     "CC-BY-NC-SA-4.0": _commons("Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _commons("Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _commons("Attribution-ShareAlike"),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "CC0-1.0": (
+        "CC0 1.0 Universal Public Domain Dedication",
+        "Creative Commons Legal Code CC0 1.0 Universal",
+    ),
+    "GFDL-1.2": ("GNU Free Documentation License, version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, version 1.3",),
+    "GPL-1.0": _gnu("General", "1"),
     "GPL-2.0": _gnu("General", "2"),
     "GPL-3.0": _gnu("General", "3"),
     "ISC": ("ISC License", _ISC),
+    "LGPL-2.0": _gnu("Library General", "2"),
     "LGPL-2.1": _gnu("Lesser General", "2.1"),
     "LGPL-3.0": _gnu("Lesser General", "3"),
     "MIT": ("MIT License", _MIT),
+    "MPL-1.1": ("Mozilla Public License, version 1.1",),
     "MPL-2.0": ("Mozilla Public License, version 2.0", _MOZILLA),
     "Unlicense": ("Unlicense", _UNLICENSE),
 }

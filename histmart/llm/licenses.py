@@ -1,9 +1,9 @@
 """Licence scans of a tree of files, with built-in functions only.
 
-Licence files, header comments and lines that speak of rights are compared with templates by the
-cosine of their TF-IDF vectors. The vectors are sparse: rows of a term and a weight, multiplied by
-a join on the term. A file that states no licence inherits that of the licence file in the nearest
-directory above it, which a join on the prefixes of its path finds.
+Licence files and their titles, header comments and lines that speak of rights are compared with
+templates by the cosine of their TF-IDF vectors. The vectors are sparse: rows of a term and a
+weight, multiplied by a join on the term. A file that states no licence inherits that of the licence
+file in the nearest directory above it, which a join on the prefixes of its path finds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,10 +19,16 @@ from histmart.sources.staging import Staging
 _LICENSE_FILE = (
     r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][\w-]+(?:\.\d)?)?(?:\.(?:txt|md|rst|lesser))?$"
 )
+# Long licences give their name and version in their first two lines, and name others further down.
+_TITLE = r"\A(?:\s*+[^\n]*+){2}"
 # The comments with which a source file starts, in the syntax of the common languages.
 _HEADER = r'(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:#|//|--|;)[^\n]*+))++'
-_CUE = r"(?i)licen[sc]|rights reserved|public domain|permission|redistribut|released under"
+_CUE = (
+    r"(?i)licen[sc]|legal code|rights reserved|public domain|permission|redistribut|released under"
+)
 _TERM = r"\p{L}+|\d+(?:\.[1-9])?"
+_MONTH = "january|february|march|april|may|june|july|august|september|october|november|december"
+_DATE = rf"\b(?:(?:(?<=, )\d\d? )?(?:{_MONTH}) )?(?:19|20)\d\d\b"
 
 
 def scan_licenses(
@@ -34,7 +40,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Add each file's ``license``, its cosine ``score``, ``inherited`` and ``license_path``.
 
-    A match of a whole licence file goes before one of a header, and that before one of a line,
+    A match of a whole licence file goes first, then one of its title, of a header, and of a line,
     wherever in the text the line stands. "All rights reserved" counts only if nothing else
     matches. Remaining ties go to the higher score, then to the first licence and path by name.
 
@@ -86,11 +92,12 @@ def _folder(path: Column) -> Column:
 def _passages(files: DataFrame) -> DataFrame:
     """The parts of each file that may state a licence. A lower ``scope`` is a larger part."""
     whole = F.when(F.col("is_license_file"), F.col("text"))
-    parts = F.concat(F.array(whole, F.regexp_extract("text", _HEADER, 0)), F.split("text", "\n"))
+    title, header = F.regexp_extract(whole, _TITLE, 0), F.regexp_extract("text", _HEADER, 0)
+    parts = F.concat(F.array(whole, title, header), F.split("text", "\n"))
     listed = files.select("*", F.posexplode(parts).alias("place", "passage"))
     return listed.where(F.col("passage").rlike(_CUE)).select(
         *("content", "path", "folder", "is_license_file", "passage"),
-        F.least("place", F.lit(2)).alias("scope"),
+        F.least("place", F.lit(3)).alias("scope"),
         F.md5("passage").alias("passage_id"),
     )
 
@@ -98,8 +105,8 @@ def _passages(files: DataFrame) -> DataFrame:
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """Each passage's terms, with ``tf`` growing as the logarithm of their counts."""
     spelled = F.replace(F.lower("passage"), F.lit("licence"), F.lit("license"))
-    # Years differ from notice to notice, and version 2.0 is version 2.
-    plain = F.regexp_replace(spelled, r"\b(?:19|20)\d\d\b|(?<=\d)\.0\b", "")
+    # Dates differ from notice to notice, and version 2.0 is version 2.
+    plain = F.regexp_replace(spelled, rf"{_DATE}|(?<=\d)\.0\b", "")
     terms = F.explode(F.regexp_extract_all(plain, F.lit(_TERM), 0)).alias("term")
     counted = passages.select(*keys, terms).groupBy(*keys, "term")
     return counted.agg((1 + F.log(F.count("*"))).alias("tf"))

@@ -29,6 +29,20 @@ def test_every_licence_is_told_from_its_relatives(spark):
     assert by_id(found, "license", "inherited", key="path") == expected
 
 
+def test_a_long_licence_is_known_by_its_title_whatever_it_mentions(spark):
+    titles = {
+        "Apache-2.0": "\n   Apache License\n  Version 2.0, January 2004",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal",
+        "GPL-2.0": "  GNU GENERAL PUBLIC LICENSE\r\n   Version 2, June 1991",
+        "GPL-3.0": "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007",
+        "LGPL-2.1": "  GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999",
+    }
+    terms = f"\n\n{prose(0, 300)}\nunder version 3 of the GNU Affero General Public License\n"
+    files = [(f"{name}/COPYING", title + terms) for name, title in titles.items()]
+    found = by_id(scan_licenses(spark.createDataFrame(files, SCHEMA)), "license", key="path")
+    assert found == {f"{name}/COPYING": name for name in titles}
+
+
 def test_notices_count_anywhere_but_mere_mentions_do_not(spark):
     cases = {
         prose(0, 30_000) + "\nThis work is licensed under the MIT licence.": "MIT",
