@@ -13,6 +13,9 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # At index n, the mask that keeps the first n bytes of a little-endian 64-bit number.
 FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
+# By its first byte, the size of a UTF-8 character.
+_CHARACTER_SIZES = 1 + np.digitize(np.arange(256), [0xC0, 0xE0, 0xF0])
+
 _ROW_BYTES = 16
 
 
@@ -112,8 +115,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return np.add.reduceat(mix(values), offsets_of(pieces)[:-1]) + lengths.astype(np.uint64)
 
 
-def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of the texts, in lower case, and how many words each text has.
+def find_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, ...]:
+    """The texts' bytes in lower case, each word's start and size there, and the words per text.
 
     ``separators`` are the ASCII characters, beside the space, that belong to no word.
     """
@@ -122,4 +125,18 @@ def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarr
     data, offsets = bytes_of(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
     edges = np.flatnonzero(np.diff(in_word.take(data), prepend=False))
     starts, ends = edges[0::2], edges[1::2]
-    return hash_spans(data, starts, ends - starts), np.diff(np.searchsorted(starts, offsets))
+    return data, starts, ends - starts, np.diff(np.searchsorted(starts, offsets))
+
+
+def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words that ``find_words`` finds, and how many words each text has."""
+    data, starts, sizes, counts = find_words(texts, separators)
+    return hash_spans(data, starts, sizes), counts
+
+
+def leading_sizes(data: np.ndarray, starts: np.ndarray, characters: int) -> np.ndarray:
+    """How many bytes so many UTF-8 characters take from each start on."""
+    ends = starts
+    for _ in range(characters):
+        ends = ends + _CHARACTER_SIZES.take(data.take(ends, mode="clip"))
+    return ends - starts

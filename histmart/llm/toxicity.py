@@ -3,6 +3,10 @@
 The model is fitted by FTRL-Proximal (McMahan et al., "Ad Click Prediction: a View from the
 Trenches", 2013). Each feature has its own learning rate, so a rare insult is learnt from a few
 examples, and the L1 term leaves nearly all weights at exactly zero.
+
+Labels are scarce and abusive words have many forms. So a word also counts by its stems, and each
+feature is scaled by the evidence that it goes with one label, which keeps chance words from
+explaining away the few examples.
 """
 
 from dataclasses import dataclass
@@ -14,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histmart.llm.arrays import GOLDEN, hash_words, owners, runs, text_slices
+from histmart.llm.arrays import (
+    GOLDEN,
+    find_words,
+    hash_spans,
+    leading_sizes,
+    owners,
+    runs,
+    text_slices,
+)
 from histmart.llm.columns import BATCH_BYTES, map_texts, named, restore, set_aside, text_or_empty
 from histmart.llm.sampling import Sample, describe_text, draw_sample
 from histmart.operators.joins import join_one
@@ -24,6 +36,8 @@ from histmart.operators.joins import join_one
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
 
+# A word's stems are so many of its first characters, which needs no grammar of its language.
+_STEM_LENGTHS = (4, 6)
 # How far apart the two words of a pair stand: bigrams, then skip-grams over one and two words.
 _PAIR_DISTANCES = (1, 2, 3)
 # Pairs far outnumber words, so each counts for less and needs more evidence to get a weight.
@@ -45,7 +59,9 @@ class Training:
         l1, l2: The penalties, per pass over the sample.
         updates: The sample is passed over until this many examples were seen, or ``max_passes``
             times.
-        min_texts: A feature in fewer texts of the sample gets no weight.
+        min_texts, min_evidence: A feature in fewer texts of the sample, or with a smaller G
+            statistic against being independent of the label, gets no weight.
+        full_evidence, full_scale: A feature's scale grows with that statistic up to these values.
     """
 
     max_rows: int = 10_000
@@ -57,6 +73,9 @@ class Training:
     updates: int = 30_000
     max_passes: int = 40
     min_texts: int = 2
+    min_evidence: float = 4.0
+    full_evidence: float = 45.0
+    full_scale: float = 3.0
     seed: int = 0
 
 
@@ -129,18 +148,20 @@ def fit(sample: Sample, training: Training) -> ToxicityModel:
         odds = (sum(sample.labels) + 0.5) / (sample.labels.count(False) + 1)
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), log(odds))
 
-    batches = [sample.texts[part] for part in text_slices(sample.texts, BATCH_BYTES)]
-    vocabulary = _vocabulary(batches, training.min_texts)
+    parts = list(text_slices(sample.texts, BATCH_BYTES))
+    vocabulary, evidence = _telling_features(sample, parts, training)
+    scales = training.full_scale * np.minimum(evidence / training.full_evidence, 1)
     examples = []
-    for texts in batches:
+    for texts in (sample.texts[part] for part in parts):
         text, feature, value = _feature_values(texts, vocabulary)
+        value *= scales[feature]
         cuts = np.searchsorted(text, np.arange(1, len(texts)))
         examples += zip(np.split(feature, cuts), np.split(value, cuts), strict=True)
 
     weights, bias = _ftrl_proximal(examples, sample.labels, len(vocabulary), training)
     used = np.flatnonzero(weights)
     bias += log(sample.rates[False] / sample.rates[True])
-    return ToxicityModel(vocabulary[used], weights[used], bias)
+    return ToxicityModel(vocabulary[used], (weights * scales)[used], bias)
 
 
 def _ftrl_proximal(
@@ -176,12 +197,18 @@ def _ftrl_proximal(
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and the hash of every feature occurrence, and the words per text.
 
-    The lowest bit of a hash is set for pairs and clear for single words.
+    The lowest bit of a hash is set for pairs and clear for single words and stems.
     """
     plain = pc.replace_substring_regex(texts, _WIDE_SEPARATORS, " ")
-    words, lengths = hash_words(plain, _SEPARATORS)
-    text = owners(lengths).astype(np.uint32)
+    data, starts, sizes, lengths = find_words(plain, _SEPARATORS)
+    words, text = hash_spans(data, starts, sizes), owners(lengths).astype(np.uint32)
     found = [(text, (words >> 32).astype(np.uint32) << 1)]
+    for characters in _STEM_LENGTHS:
+        stem_sizes = leading_sizes(data, starts, characters)
+        within = stem_sizes <= sizes
+        # The other half of the hash tells a stem from the word that is spelled like it.
+        stems = hash_spans(data, starts[within], stem_sizes[within]).astype(np.uint32)
+        found.append((text[within], stems << 1))
     for distance in _PAIR_DISTANCES:
         pairs = (words[:-distance] * GOLDEN + words[distance:] + distance) * GOLDEN
         within = text[:-distance] == text[distance:]
@@ -196,18 +223,37 @@ def _count_pairs(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, ...
     return packed[starts] >> 32, packed[starts].astype(np.uint32), counts
 
 
-def _vocabulary(batches: list[pa.Array], min_texts: int) -> np.ndarray:
-    """The ascending hashes of the features that occur in at least ``min_texts`` texts."""
-    per_batch = [np.sort(_count_pairs(*_occurrences(texts)[:2])[1]) for texts in batches]
+def _telling_features(
+    sample: Sample, parts: list[slice], training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the features that may get a weight, and the evidence for each."""
+    clean, toxic = [], []
+    for part in parts:
+        text, hashes, _ = _count_pairs(*_occurrences(sample.texts[part])[:2])
+        is_toxic = np.array(sample.labels[part], bool)[text]
+        clean.append(np.sort(hashes[~is_toxic]))
+        toxic.append(np.sort(hashes[is_toxic]))
+    toxic_share = (sum(map(len, toxic)) + 0.5) / (sum(map(len, clean + toxic)) + 1)
+
     # Merging one range of hashes at a time avoids a second copy of them all.
-    bounds = np.arange(1, 16, dtype=np.uint32) << 28
-    ranged = (np.split(hashes, np.searchsorted(hashes, bounds)) for hashes in per_batch)
-    frequent = []
-    for parts in zip(*ranged, strict=True):
-        hashes = np.sort(np.concatenate(parts))
-        starts, counts = runs(hashes)
-        frequent.append(hashes[starts[counts >= min_texts]])
-    return np.concatenate(frequent)
+    bounds = np.arange(1, 32, dtype=np.uint32) << 27
+    ranged = (np.split(hashes, np.searchsorted(hashes, bounds)) for hashes in clean + toxic)
+    found = []
+    for pieces in zip(*ranged, strict=True):
+        hashes, texts = np.unique(np.concatenate(pieces), return_counts=True)
+        hashes, texts = (values[texts >= training.min_texts] for values in (hashes, texts))
+        in_toxic = np.sort(np.concatenate(pieces[len(clean) :]))
+        hits = np.searchsorted(in_toxic, hashes, "right") - np.searchsorted(in_toxic, hashes)
+        evidence = _g_statistic(hits, texts, toxic_share)
+        telling = evidence >= training.min_evidence
+        found.append((hashes[telling], evidence[telling]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _g_statistic(hits: np.ndarray, trials: np.ndarray, chance: float) -> np.ndarray:
+    """Twice the log-likelihood ratio between each observed rate of hits and that of ``chance``."""
+    outcomes = (hits, chance), (trials - hits, 1 - chance)
+    return 2 * sum(seen * np.log(np.maximum(seen, 1) / (trials * rate)) for seen, rate in outcomes)
 
 
 def _feature_values(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:

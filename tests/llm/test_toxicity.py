@@ -46,6 +46,22 @@ def test_case_and_punctuation_do_not_hide_a_word():
     assert scores[0] > 0.5 and len(set(scores)) == 1
 
 
+@pytest.mark.parametrize(("stem", "lookalike"), [("grob", "grub"), ("жмыр", "жмак")])
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(stem, lookalike):
+    labels = [seed % 2 == 0 for seed in range(200)]
+    words = [(stem if label else lookalike) + prose(seed, 1) for seed, label in enumerate(labels)]
+    texts = pa.array([text_with(seed, word) for seed, word in enumerate(words)])
+    model = fit(Sample(texts, labels, {False: 1.0, True: 1.0}), Training())
+    toxic, clean = model.scores(pa.array([text_with(999, f"{s}xyz") for s in (stem, lookalike)]))
+    assert clean < 0.5 < toxic
+
+
+@pytest.mark.parametrize("texts", [["", ""], ["", "a b"], ["a b", "a b"]])
+def test_examples_that_tell_nothing_give_no_weight(texts):
+    model = fit(Sample(pa.array(texts), [False, True], {False: 1.0, True: 1.0}), Training())
+    assert len(model.weights) == 0 and 0 < model.scores(pa.array(["a b"]))[0] < 1
+
+
 def test_the_end_of_a_long_text_counts():
     model, long = fitted("grobble", "fine"), prose(1, 30_000)
     clean, toxic = model.scores(pa.array([long, long + " grobble" * 300]))
