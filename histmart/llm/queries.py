@@ -36,10 +36,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train_toxicity(read(spark, data_dir, "documents"), labels)
 
 
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    """The production vocabulary's file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
 def load_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
-    """The production vocabulary, by default from the folder that ``TOKENIZER_DIR`` names."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return bpe.BytePairCodec.from_file(os.path.join(folder, VOCABULARY_FILE))
+    """The production vocabulary."""
+    return bpe.BytePairCodec.from_file(vocabulary_path(tokenizer_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
