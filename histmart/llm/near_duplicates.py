@@ -21,7 +21,7 @@ from histmart.llm.columns import map_texts, named, own_name, restore, set_aside,
 from histmart.llm.darts import WeightedSets
 from histmart.llm.linking import Linker
 from histmart.llm.phases import Phases, write_result
-from histmart.operators.joins import join_one
+from histmart.operators.joins import fits_broadcast, join_one, sieve
 
 _COORDINATE_BYTES = 4
 # A pair stays a candidate until its estimate is this many standard deviations too low.
@@ -133,9 +133,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         members = phases.write(members)
 
-        texts = docs.select("digest", F.make_valid_utf8("text").alias("payload"))
-        texts = texts.dropDuplicates(["digest"]).join(members, "digest").select("node", "payload")
-        classes = Linker(phases.write(texts), similarity.match_texts, phases).classes(members)
+        texts = phases.write(_texts_of(members, docs))
+        classes = Linker(texts, similarity.match_texts, phases).classes(members)
         return write_result(_name_classes(nodes, classes))
     finally:
         phases.discard_all()
@@ -151,6 +150,20 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
+def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each member's text as its ``payload``.
+
+    Most texts are in no family. They are left behind before the shuffle: exactly if the members
+    fit the broadcast threshold, and otherwise as far as a Bloom filter of bounded size can tell.
+    """
+    texts = docs.select("digest", F.make_valid_utf8("text").alias("payload"))
+    if fits_broadcast(members):
+        texts = texts.join(members, "digest", "left_semi")
+    else:
+        texts = sieve(texts, members, ["digest"])
+    return texts.dropDuplicates(["digest"]).join(members, "digest").select("node", "payload")
+
+
 def _parts(size: int, count: int) -> Column:
     """One row for each of the signature's parts of ``size`` coordinates, as a hash."""
     length = size * _COORDINATE_BYTES

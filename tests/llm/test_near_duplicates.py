@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from histmart.llm import queries
+from histmart.llm import near_duplicates, queries
 from histmart.llm.darts import WeightedSets
 from histmart.llm.linking import Linker
 from histmart.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from histmart.sources.staging import Staging
 from tests.comparison import data_folder
-from tests.llm.corpus import by_id, documents, edited, prose
+from tests.conftest import AS_IF_LARGE, session_settings
+from tests.llm.corpus import by_id, documents, edited, plan_of, prose
 
 
 def shingles(text: str | None) -> Counter:
@@ -88,6 +89,17 @@ def test_a_lone_link_between_the_pieces_of_a_large_group_is_found(spark):
     assert by_id(classes, "root", key="node") == {node + 40: node for node in range(40)}
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "sieved"])
+def test_texts_without_a_candidate_are_left_out_before_the_shuffle(spark, settings):
+    docs = spark.range(1000).selectExpr("id % 500 AS digest", "string(id % 500) AS text")
+    members = spark.range(3).selectExpr("id + 10 AS node", "id AS digest")
+    with session_settings(spark, settings):
+        texts = near_duplicates._texts_of(members, docs)
+        after_the_scan, _ = plan_of(texts).split("Range (0, 1000")
+        assert "BroadcastHashJoin" in after_the_scan.rpartition("Exchange hashpartitioning")[2]
+        assert sorted(map(tuple, texts.collect())) == [(10, "0"), (11, "1"), (12, "2")]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
     rows = [(4, first), (2, edited(first, 1, 1)), (None, first), (2, second), (2, second)]
