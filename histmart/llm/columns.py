@@ -1,11 +1,12 @@
 """Adding an operator's results to a table, whatever that table's own columns are called."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from histmart.llm.arrays import text_slices
 
@@ -71,8 +72,28 @@ def map_texts(
         for texts in batches:
             for part in text_slices(texts, batch_bytes):
                 yield pa.record_batch(list(compute(texts[part])), schema=outputs).to_struct_array()
+        _release_memory()
 
     # Otherwise a later filter on an output would be given a second run of the function.
     once = computed.asNondeterministic()
     working = set_aside(rows, result=once(F.make_valid_utf8(text_or_empty(text))))
     return restore(rows, working.select("*", "result.*"), outputs.names)
+
+
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow``, with tasks that give their memory back when they end."""
+
+    def computed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_memory()
+
+    return rows.mapInArrow(computed, schema)
+
+
+def _release_memory() -> None:
+    """Spark keeps idle Python workers, and each would hold on to the buffers of its last task."""
+    pa.default_memory_pool().release_unused()

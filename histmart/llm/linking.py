@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from histmart.llm.arrays import byte_lengths, ranges, runs, slices
-from histmart.llm.columns import BATCH_BYTES
+from histmart.llm.columns import BATCH_BYTES, map_batches
 from histmart.operators.components import connected_components
 from histmart.operators.joins import join_one
 from histmart.sources.staging import Staging
@@ -107,7 +107,7 @@ class Linker:
 
         loaded = join_one(seated, self.payloads, ["node"], "inner").drop("node")
         ordered = loaded.repartition("cell").sortWithinPartitions("cell", "class")
-        return ordered.mapInArrow(link, "node long, root long")
+        return map_batches(ordered, link, "node long, root long")
 
 
 def _pieces() -> Column:

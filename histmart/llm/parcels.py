@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from histmart.llm.arrays import mix, runs
+from histmart.llm.columns import map_batches
 
 # A task sends to at most this many partitions, so that parcels stay full. More partitions are
 # reached in several hops.
@@ -73,7 +74,7 @@ def _hop(
             packed = pa.array([compressor.compress(part.serialize()) for part in parts])
             yield pa.record_batch([target[starts], packed], ["partition", "parcel"])
 
-    parcels = rows.mapInArrow(pack, "partition int, parcel binary")
+    parcels = map_batches(rows, pack, "partition int, parcel binary")
     return parcels.repartitionById(partitions, "partition")
 
 

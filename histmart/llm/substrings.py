@@ -32,6 +32,7 @@ from histmart.llm.arrays import text_slices
 from histmart.llm.columns import (
     BATCH_BYTES,
     let,
+    map_batches,
     named,
     own_name,
     restore,
@@ -167,7 +168,8 @@ class _Job:
 
         marks = reduce(DataFrame.union, passes).where("start IS NOT NULL").select(SPANS.names)
         by_row = send(marks, iter, SPANS, "row", self._partitions_for(marks, F.lit(32)))
-        return by_row.mapInArrow(
+        return map_batches(
+            by_row,
             lambda parcels: [fragments.spans_by_row(receive(parcels, SPANS))],
             from_arrow_schema(SPAN_LISTS),
         )
@@ -193,7 +195,8 @@ class _Job:
 
         by_anchor = send(self.docs, anchor, PLACES, "group", self.partitions)
         by_row = send(by_anchor, keep_shared, PLACES, "row", self.partitions)
-        return by_row.mapInArrow(
+        return map_batches(
+            by_row,
             lambda parcels: [fragments.places_by_row(receive(parcels, PLACES))],
             from_arrow_schema(PLACE_LISTS),
         )
@@ -207,7 +210,7 @@ class _Job:
                 yield fragments.find_places(docs, width, bits).select(["group", "row"])
 
         sample = self.docs.where(F.pmod("row", _SAMPLE_STEP) == 0)
-        seen = sample.mapInArrow(anchor, "group long, row long").groupBy("group")
+        seen = map_batches(sample, anchor, "group long, row long").groupBy("group")
         counted = seen.agg(
             F.ceil(F.count("*") * _SAMPLE_STEP / group_size).alias("pieces"),
             ((F.count("*") >= _HOT_SIGHTINGS) & (F.min("row") < F.max("row"))).alias("is_hot"),
@@ -220,7 +223,8 @@ class _Job:
     ) -> DataFrame:
         """One pass of suffix sorting, written as a table of ``OUTCOMES``."""
         width, group_size = self.width, self.sizes.group_size
-        outcomes = send(rows, to_fragments, FRAGMENTS, "group", partitions).mapInArrow(
+        outcomes = map_batches(
+            send(rows, to_fragments, FRAGMENTS, "group", partitions),
             lambda parcels: fragments.compare(receive(parcels, FRAGMENTS), width, group_size),
             from_arrow_schema(OUTCOMES),
         )
