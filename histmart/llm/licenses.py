@@ -1,17 +1,18 @@
 """Licence scans of a tree of files, with built-in functions only.
 
-Licence files and their titles, header comments and lines that speak of rights are compared with
+Licence files and their titles, header comments and all lines of all files are compared with
 templates by the cosine of their TF-IDF vectors. The vectors are sparse: rows of a term and a
 weight, multiplied by a join on the term. A file that states no licence inherits that of the licence
 file in the nearest directory above it, which a join on the prefixes of its path finds.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from histmart.llm.columns import named, restore, set_aside, text_or_empty
+from histmart.llm.columns import let, named, restore, set_aside, text_or_empty
 from histmart.llm.license_templates import PROPRIETARY, TEMPLATES
 from histmart.operators.joins import join_one
 from histmart.sources.staging import Staging
@@ -23,12 +24,12 @@ _LICENSE_FILE = (
 _TITLE = r"\A(?:\s*+[^\n]*+){2}"
 # The comments with which a source file starts, in the syntax of the common languages.
 _HEADER = r'(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:#|//|--|;)[^\n]*+))++'
-_CUE = (
-    r"(?i)licen[sc]|legal code|rights reserved|public domain|permission|redistribut|released under"
-)
+# What tells an abbreviation, as in "MIT" or "cc-by", from a word such as the German "mit".
+_ABBREVIATED = r"\p{Lu}{2}|\p{L}-\p{L}"
 _TERM = r"\p{L}+|\d+(?:\.[1-9])?"
 _MONTH = "january|february|march|april|may|june|july|august|september|october|november|december"
 _DATE = rf"\b(?:(?:(?<=, )\d\d? )?(?:{_MONTH}) )?(?:19|20)\d\d\b"
+_SCORE_DIGITS = 6
 
 
 def scan_licenses(
@@ -44,11 +45,17 @@ def scan_licenses(
     wherever in the text the line stands. "All rights reserved" counts only if nothing else
     matches. Remaining ties go to the higher score, then to the first licence and path by name.
 
+    Terms ignore case, but a word is no abbreviation: in the body of a text, "Mit." does not name
+    the MIT licence, while "MIT" and "license: mit" do.
+
     Without a match of its own or above it, a file gets nulls and ``inherited`` false. A null text
     is empty, and a file with a null path inherits nothing and passes nothing on. The templates,
     whose term weights are broadcast, also supply the inverse document frequencies, so a file's
     score does not depend on the other files.
     """
+    texts = [(name, variant) for name, variants in templates.items() for variant in variants]
+    if not texts:
+        raise ValueError("there is no template")
     location, content = named(path), text_or_empty(text)
     is_license_file = F.coalesce(location.rlike(_LICENSE_FILE), F.lit(False))
     working = set_aside(
@@ -62,9 +69,13 @@ def scan_licenses(
     spark = files.sparkSession
     staging, results = Staging(spark), Staging.current(spark)
     try:
-        passages = staging.write(_passages(working))
-        matches = staging.write(_best_templates(passages, templates, threshold))
-        stated = join_one(passages.drop("passage"), matches, ["passage_id"], "inner")
+        known = staging.write(_template_terms(spark, texts))
+        # A term of no template weighs as much as a term of one.
+        unknown_idf = _idf(F.lit(1), len(texts))
+        passages = staging.write(_passages(working, _within_reach(known, unknown_idf, threshold)))
+        matches = staging.write(_best_templates(passages, known, unknown_idf, threshold))
+        matched = join_one(passages.drop("passage"), matches, ["passage_id"], "inner")
+        stated = matched.where(~(F.col("plain_words") & F.col("only_abbreviations")))
         own = results.write(stated.groupBy("content").agg(_strongest().alias("own")))
         by_folder = stated.where("is_license_file").groupBy("folder")
         declared = by_folder.agg(_strongest().alias("above"))
@@ -89,27 +100,64 @@ def _folder(path: Column) -> Column:
     return F.regexp_replace(rooted, "/[^/]*+$", "")
 
 
-def _passages(files: DataFrame) -> DataFrame:
+def _passages(files: DataFrame, within_reach: Callable[[Column], Column]) -> DataFrame:
     """The parts of each file that may state a licence. A lower ``scope`` is a larger part."""
     whole = F.when(F.col("is_license_file"), F.col("text"))
     title, header = F.regexp_extract(whole, _TITLE, 0), F.regexp_extract("text", _HEADER, 0)
     parts = F.concat(F.array(whole, title, header), F.split("text", "\n"))
     listed = files.select("*", F.posexplode(parts).alias("place", "passage"))
-    return listed.where(F.col("passage").rlike(_CUE)).select(
+    return listed.where(within_reach(F.col("passage"))).select(
         *("content", "path", "folder", "is_license_file", "passage"),
         F.least("place", F.lit(3)).alias("scope"),
+        ((F.col("place") >= 3) & ~F.col("passage").rlike(_ABBREVIATED)).alias("plain_words"),
         F.md5("passage").alias("passage_id"),
     )
 
 
+def _within_reach(
+    known: DataFrame, unknown_idf: Column, threshold: float
+) -> Callable[[Column], Column]:
+    """A test, without a shuffle, that every passage passes whose score reaches ``threshold``.
+
+    Only the terms of templates add to a cosine. By the Cauchy-Schwarz inequality it is therefore
+    at most the length of that part of a passage's vector, divided by the length of the whole.
+    Counting each other term once can only raise this bound.
+    """
+    weights = dict(known.select("term", "idf").collect())
+    # Spark searches a map from its start, so the most common terms go first.
+    vocabulary = sorted(weights, key=weights.get)
+    idf = F.from_json(F.lit(json.dumps({t: weights[t] for t in vocabulary})), "map<string,double>")
+    least = max(0.0, threshold - 10**-_SCORE_DIGITS) ** 2
+
+    def reaches(terms: Column, shared: Column) -> Column:
+        def add_square(total: Column, term: Column) -> Column:
+            count = F.size(shared) - F.size(F.array_remove(shared, term))
+            return total + (_tf(count) * idf[term]) ** 2
+
+        inside = F.aggregate(F.array_distinct(shared), F.lit(0.0), add_square)
+        outside = F.size(F.array_except(terms, shared)) * unknown_idf**2
+        return (F.size(shared) > 0) & (inside * (1 - least) >= outside * least)
+
+    def of_terms(terms: Column) -> Column:
+        return let(F.filter(terms, lambda t: t.isin(vocabulary)), lambda s: reaches(terms, s))
+
+    return lambda passage: let(_terms(passage), of_terms)
+
+
+def _terms(passage: Column) -> Column:
+    """A passage's words and version numbers, in lower case."""
+    spelled = F.replace(F.lower(passage), F.lit("licence"), F.lit("license"))
+    # Dates differ from notice to notice, and version 2.0 is version 2.
+    undated = F.regexp_replace(spelled, rf"{_DATE}|(?<=\d)\.0\b", "")
+    plain = F.when(passage.rlike(r"\d"), undated).otherwise(spelled)
+    return F.regexp_extract_all(plain, F.lit(_TERM), 0)
+
+
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """Each passage's terms, with ``tf`` growing as the logarithm of their counts."""
-    spelled = F.replace(F.lower("passage"), F.lit("licence"), F.lit("license"))
-    # Dates differ from notice to notice, and version 2.0 is version 2.
-    plain = F.regexp_replace(spelled, rf"{_DATE}|(?<=\d)\.0\b", "")
-    terms = F.explode(F.regexp_extract_all(plain, F.lit(_TERM), 0)).alias("term")
+    terms = F.explode(_terms(F.col("passage"))).alias("term")
     counted = passages.select(*keys, terms).groupBy(*keys, "term")
-    return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
+    return counted.agg(_tf(F.count("*")).alias("tf"))
 
 
 def _template_terms(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
@@ -121,35 +169,41 @@ def _template_terms(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFr
     terms = terms.withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(texts)))
     weight = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
+    abbreviation = F.array_contains(F.split("license", r"\P{L}+"), F.upper("term"))
+    posting = F.struct("template", "license", "weight", abbreviation.alias("is_abbreviation"))
+    postings = F.collect_list(posting).alias("postings")
     return terms.withColumn("weight", weight / norm).groupBy("term", "idf").agg(postings)
 
 
+def _tf(count: Column) -> Column:
+    return 1 + F.log(count)
+
+
 def _idf(templates_with_term: Column, templates: int) -> Column:
     return 1 + F.log((1 + templates) / (1 + templates_with_term))
 
 
 def _best_templates(
-    passages: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float
+    passages: DataFrame, known: DataFrame, unknown_idf: Column, threshold: float
 ) -> DataFrame:
-    """The ``license`` and ``score`` of each distinct passage that is close enough to a template."""
-    texts = [(name, text) for name, variants in templates.items() for text in variants]
-    if not texts:
-        raise ValueError("there is no template")
-    known = F.broadcast(_template_terms(passages.sparkSession, texts))
+    """The ``license`` and ``score`` of each distinct passage that is close enough to a template.
+
+    ``only_abbreviations`` says that it shares no other term with any template that is so close.
+    """
     distinct = passages.select("passage_id", "passage").distinct()
-    terms = _term_frequencies(distinct, "passage_id").join(known, "term", "left")
-    # A term of no template weighs as much as a term of one.
-    terms = terms.withColumn("value", F.col("tf") * F.coalesce("idf", _idf(F.lit(1), len(texts))))
+    terms = _term_frequencies(distinct, "passage_id").join(F.broadcast(known), "term", "left")
+    terms = terms.withColumn("value", F.col("tf") * F.coalesce("idf", unknown_idf))
     norm = F.sqrt(F.sum(F.col("value") ** 2).over(Window.partitionBy("passage_id")))
     unit = terms.select("passage_id", "postings", (F.col("value") / norm).alias("value"))
 
     products = unit.select("passage_id", "value", F.inline("postings"))
-    cosine = F.round(F.sum(F.col("value") * F.col("weight")), 6).alias("score")
-    scores = products.groupBy("passage_id", "template", "license").agg(cosine)
+    cosine = F.round(F.sum(F.col("value") * F.col("weight")), _SCORE_DIGITS).alias("score")
+    abbreviations = F.bool_and("is_abbreviation").alias("only_abbreviations")
+    scores = products.groupBy("passage_id", "template", "license").agg(cosine, abbreviations)
     best = F.min(F.struct((-F.col("score")).alias("shortfall"), "license", "score")).alias("best")
-    close = scores.where(F.col("score") >= threshold).groupBy("passage_id").agg(best)
-    return close.select("passage_id", "best.license", "best.score")
+    close = scores.where(F.col("score") >= threshold).groupBy("passage_id")
+    closest = close.agg(best, F.bool_and("only_abbreviations").alias("only_abbreviations"))
+    return closest.select("passage_id", "best.license", "best.score", "only_abbreviations")
 
 
 def _strongest() -> Column:

@@ -1,10 +1,13 @@
 """Licence scans. The files and their copyright holders are made up for the tests."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from histmart.llm import licenses
 from histmart.llm.license_templates import PROPRIETARY, TEMPLATES
 from histmart.llm.licenses import scan_licenses
 from tests.llm.corpus import by_id, prose
@@ -96,3 +99,44 @@ def test_the_score_is_the_cosine_of_the_weighted_terms(spark):
     cosine = sum(w * vector(text).get(term, 0) for term, w in vector(templates["A"][0]).items())
     found = scan_licenses(spark.createDataFrame([("a", text)], SCHEMA), templates, 0.1).first()
     assert (found.license, found.score) == ("A", pytest.approx(cosine, abs=1e-6))
+
+
+def test_a_bare_licence_name_overrides_the_directory_above(spark):
+    name = "Creative Commons Attribution-NonCommercial 4.0 International"
+    files = [
+        ("LICENSE", full_text("MIT"), ("MIT", False)),
+        ("header.py", "# CC BY-NC 4.0\nprint('hello')", ("CC-BY-NC-4.0", False)),
+        ("line.txt", f"{prose(0, 50)}\nAvailable under CC BY-SA 4.0", ("CC-BY-SA-4.0", False)),
+        ("data/LICENSE", name, ("CC-BY-NC-4.0", False)),
+        ("data/a.txt", prose(1, 50), ("CC-BY-NC-4.0", True)),
+    ]
+    found = scan_licenses(spark.createDataFrame([file[:2] for file in files], SCHEMA))
+    expected = {path: verdict for path, _, verdict in files}
+    assert by_id(found, "license", "inherited", key="path") == expected
+
+
+def test_a_word_is_not_taken_for_an_abbreviation(spark):
+    lines = {"Mit.": None, "By nd.": None, "MIT": "MIT", "license: mit": "MIT"}
+    lines["cc-by-nc"] = "CC-BY-NC-4.0"
+    files = [(line, f"{prose(0, 50)}\n{line}") for line in lines] + [("a/LICENSE", "mit")]
+    found = by_id(scan_licenses(spark.createDataFrame(files, SCHEMA)), "license", key="path")
+    assert found == lines | {"a/LICENSE": "MIT"}
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
+def test_the_result_is_that_of_scoring_every_passage(spark, monkeypatch, threshold):
+    # Made up for the test: templates diluted with repeats of their own words and with others.
+    draw, texts = random.Random(0), []
+    for text in (text for variants in TEMPLATES.values() for text in variants):
+        words = text.split()
+        for extra in (0, len(words) // 2, len(words), 3 * len(words)):
+            noise = draw.choices(words + prose(extra, 2 * len(words)).split(), k=extra)
+            texts.append(" ".join(words + noise))
+    files = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], SCHEMA)
+
+    def scan() -> dict:
+        return by_id(scan_licenses(files, threshold=threshold), "license", "score", key="path")
+
+    bounded = scan()
+    monkeypatch.setattr(licenses, "_within_reach", lambda *_: F.isnotnull)
+    assert bounded == scan()
