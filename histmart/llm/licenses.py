@@ -1,7 +1,7 @@
 """Licence scans of a tree of files, with built-in functions only.
 
-Licence files and their titles, header comments and all lines of all files are compared with
-templates by the cosine of their TF-IDF vectors. The vectors are sparse: rows of a term and a
+Licence files and their titles, and the comments, paragraphs and lines of all files are compared
+with templates by the cosine of their TF-IDF vectors. The vectors are sparse: rows of a term and a
 weight, multiplied by a join on the term. A file that states no licence inherits that of the licence
 file in the nearest directory above it, which a join on the prefixes of its path finds.
 """
@@ -21,9 +21,20 @@ _LICENSE_FILE = (
     r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][\w-]+(?:\.\d)?)?(?:\.(?:txt|md|rst|lesser))?$"
 )
 # Long licences give their name and version in their first two lines, and name others further down.
-_TITLE = r"\A(?:\s*+[^\n]*+){2}"
+_TITLE = r"\A\ufeff?+(?:\s*+[^\n]*+){2}"
 # The comments with which a source file starts, in the syntax of the common languages.
-_HEADER = r'(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:#|//|--|;)[^\n]*+))++'
+_PROLOGUE = r"\ufeff?+(?:\s*+(?i:#![^\n]*+|<\?php\b|<\?xml[^>]*+>|<!doctype[^>]*+>))*+"
+_COMMENT = r'/\*.*?\*/|<!--.*?-->|""".*?"""|(?:#|//|--|;)[^\n]*+'
+_HEADER = rf"(?s)\A{_PROLOGUE}((?:\s*+(?:{_COMMENT}))++)"
+# Each syntax is searched on its own, so that a stray "/*" in a script hides no "#" comment.
+_COMMENT_BLOCKS = (
+    r"(?s)/\*.*?(?:\*/|\z)",
+    r"(?s)<!--.*?(?:-->|\z)",
+    r'(?s)""".*?(?:"""|\z)',
+    r"(?m)(?:^[ \t]*+(?:#|//|--|;)[^\n]*+\n?)++",
+)
+# Paragraphs end at lines without a word: blank ones, rules and bare comment marks.
+_PARAGRAPH_BREAK = r"\n(?:[^\p{L}\d\n]*+\n)++"
 # What tells an abbreviation, as in "MIT" or "cc-by", from a word such as the German "mit".
 _ABBREVIATED = r"\p{Lu}{2}|\p{L}-\p{L}"
 _TERM = r"\p{L}+|\d+(?:\.[1-9])?"
@@ -41,8 +52,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add each file's ``license``, its cosine ``score``, ``inherited`` and ``license_path``.
 
-    A match of a whole licence file goes first, then one of its title, of a header, and of a line,
-    wherever in the text the line stands. "All rights reserved" counts only if nothing else
+    A match of a whole licence file goes first, then one of its title, of a header, and of any
+    comment, paragraph or line of the body. "All rights reserved" counts only if nothing else
     matches. Remaining ties go to the higher score, then to the first licence and path by name.
 
     Terms ignore case, but a word is no abbreviation: in the body of a text, "Mit." does not name
@@ -103,8 +114,8 @@ def _folder(path: Column) -> Column:
 def _passages(files: DataFrame, within_reach: Callable[[Column], Column]) -> DataFrame:
     """The parts of each file that may state a licence. A lower ``scope`` is a larger part."""
     whole = F.when(F.col("is_license_file"), F.col("text"))
-    title, header = F.regexp_extract(whole, _TITLE, 0), F.regexp_extract("text", _HEADER, 0)
-    parts = F.concat(F.array(whole, title, header), F.split("text", "\n"))
+    title, header = F.regexp_extract(whole, _TITLE, 0), F.regexp_extract("text", _HEADER, 1)
+    parts = F.concat(F.array(whole, title, header), _body_passages(F.col("text"), within_reach))
     listed = files.select("*", F.posexplode(parts).alias("place", "passage"))
     return listed.where(within_reach(F.col("passage"))).select(
         *("content", "path", "folder", "is_license_file", "passage"),
@@ -114,6 +125,22 @@ def _passages(files: DataFrame, within_reach: Callable[[Column], Column]) -> Dat
     )
 
 
+def _body_passages(text: Column, within_reach: Callable[[Column], Column]) -> Column:
+    """A text's lines and comment blocks, and the paragraphs that may match, alone and in runs.
+
+    A run puts a notice of several paragraphs together, of which one clause may tell the licence.
+    """
+
+    def with_runs(paragraphs: Column) -> Column:
+        return F.concat(paragraphs, F.split(F.array_join(paragraphs, "\n"), r"\n\n+"))
+
+    paragraphs = F.transform(
+        F.split(text, _PARAGRAPH_BREAK), lambda p: F.when(within_reach(p), p).otherwise("")
+    )
+    comments = (F.regexp_extract_all(text, F.lit(syntax), 0) for syntax in _COMMENT_BLOCKS)
+    return F.array_distinct(F.concat(F.split(text, "\n"), *comments, let(paragraphs, with_runs)))
+
+
 def _within_reach(
     known: DataFrame, unknown_idf: Column, threshold: float
 ) -> Callable[[Column], Column]:

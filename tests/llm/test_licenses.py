@@ -140,3 +140,33 @@ def test_the_result_is_that_of_scoring_every_passage(spark, monkeypatch, thresho
     bounded = scan()
     monkeypatch.setattr(licenses, "_within_reach", lambda *_: F.isnotnull)
     assert bounded == scan()
+
+
+def test_a_wrapped_notice_is_compared_whole_wherever_it_stands(spark):
+    body, files = prose(0, 2_000), {}
+    for name in ("MIT", "ISC", "GPL-2.0", "BSD-2-Clause", "BSD-3-Clause"):
+        plain = full_text(name)
+        layouts = {
+            "plain.txt": f"{plain}\n{body}",
+            "windows.txt": f"{body}\n\n{plain}\n{body}".replace("\n", "\r\n"),
+            "clauses.txt": plain.replace(". ", ".\n\n") + f"\n{body}",
+            "block.c": f"{body}\n/*\n{full_text(name, ' * ')} */\n{body}",
+            "lines.sh": f"ls /*\n{body}\n{full_text(name, '# ')}{body}",
+            "described.py": "# " + " ".join(body.split()) + f"\n#\n{full_text(name, '# ')}\n{body}",
+        }
+        files |= {f"{name}/{file}": text for file, text in layouts.items()}
+    found = scan_licenses(spark.createDataFrame(list(files.items()), SCHEMA))
+    assert by_id(found, "license", key="path") == {path: path.split("/")[0] for path in files}
+
+
+def test_a_header_may_follow_a_prologue_or_a_byte_order_mark(spark):
+    notice = full_text("ISC")
+    starts = {
+        "a.php": f"<?php\n/* {notice} */",
+        "a.xml": f'\ufeff<?xml version="1.0"?>\n<!-- {notice} -->',
+        "a.html": f"<!DOCTYPE html>\n<!-- {notice} -->",
+        "a.py": "\ufeff" + full_text("ISC", "# "),
+    }
+    rest = f"\n{prose(0, 200)}\nReleased under the MIT License."
+    files = spark.createDataFrame([(path, start + rest) for path, start in starts.items()], SCHEMA)
+    assert by_id(scan_licenses(files), "license", key="path") == dict.fromkeys(starts, "ISC")
