@@ -9,6 +9,7 @@ Corpora", 2011). Where the markup tells an article from its frame, it shifts the
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -84,22 +85,33 @@ def extract_main_text(
 
 
 def main_blocks(page: str, rules: BlockRules = BlockRules()) -> list[str]:
-    """The blocks of a page's main text, in order."""
+    """The blocks of a page's main text, in order, whether inside a marked article or beside it."""
     blocks = split_blocks(page)
-    article = _marked_article(blocks, rules)
-    if article:
-        blocks, edge = article, Label.GOOD
-    else:
-        edge = Label.BAD
-    labels = [Label.BAD if _is_frame(b) else rules.classify(b, bool(article)) for b in blocks]
+    marked = _marked_article(blocks, rules)
+    labels = [
+        Label.BAD if _is_frame(block) else rules.classify(block, in_article)
+        for block, in_article in zip(blocks, marked, strict=True)
+    ]
+    on_page = _second_pass(blocks, labels, in_article=False)
+    # An article's blocks are each other's neighbours, whatever interrupts or surrounds them.
+    article = list(compress(blocks, marked)), list(compress(labels, marked))
+    within = iter(_second_pass(*article, in_article=True))
+    return [
+        block.text
+        for block, label, in_article in zip(blocks, on_page, marked, strict=True)
+        if (next(within) if in_article else label) is Label.GOOD
+    ]
+
+
+def _second_pass(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool) -> list[Label]:
+    """The final labels. An article's edges count as good, and those of a page as bad."""
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.LIKELY else label for label in labels]
-
+    edge = Label.GOOD if in_article else Label.BAD
     before, after = _neighbours(labels, edge), _neighbours(labels[::-1], edge)[::-1]
     return [
-        block.text
+        _inherit(block, label, *sides, in_article=in_article)
         for block, label, *sides in zip(blocks, labels, before, after, strict=True)
-        if _inherit(block, label, *sides, in_article=bool(article)) is Label.GOOD
     ]
 
 
@@ -108,18 +120,14 @@ def _is_frame(block: Block) -> bool:
     return block.zone is Zone.FRAME or (block.zone is Zone.ARTICLE_HEADER and not block.is_heading)
 
 
-def _marked_article(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
-    """The blocks that the markup calls the article, or else the main part, if that is credible."""
-
-    def prose(some: Sequence[Block]) -> float:
-        return sum(block.prose for block in some)
-
-    candidates = [block for block in blocks if not _is_frame(block)]
+def _marked_article(blocks: Sequence[Block], rules: BlockRules) -> list[bool]:
+    """Which blocks the markup calls the article, or else the main part, if that is credible."""
+    prose = sum(block.prose for block in blocks if not _is_frame(block))
     for outside in ((Zone.UNMARKED, Zone.MAIN), (Zone.UNMARKED,)):
-        marked = [block for block in candidates if block.zone not in outside]
-        if prose(marked) > rules.article_share * prose(candidates):
+        marked = [not _is_frame(block) and block.zone not in outside for block in blocks]
+        if sum(block.prose for block in compress(blocks, marked)) > rules.article_share * prose:
             return marked
-    return []
+    return [False] * len(blocks)
 
 
 def _neighbours(labels: Sequence[Label], edge: Label) -> list[tuple[Label, Label]]:

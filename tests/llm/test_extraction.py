@@ -81,6 +81,15 @@ def test_a_marked_article_keeps_its_short_edges_but_a_teaser_is_no_article():
     assert main_blocks(f"<p>{FIRST}</p>{LINKS}{short}") == [FIRST]
 
 
+@pytest.mark.parametrize("mark", ["article-intro", "post", "content"])
+@pytest.mark.parametrize("between", ["", LINKS, "<nav>Share</nav>"], ids=["none", "links", "frame"])
+def test_prose_beside_the_marked_part_stays(mark, between):
+    lead = f"<div class={mark}>{OTHER}</div>"
+    body = f"<div><p>{FIRST}<p>Yes.<p>{SECOND}<p>{prose(9, 60)}</div>"
+    assert main_blocks(lead + between + body) == [OTHER, FIRST, "Yes.", SECOND]
+    assert main_blocks(body + between + lead) == [FIRST, "Yes.", SECOND, OTHER]
+
+
 def test_of_an_articles_header_only_the_heading_stays():
     page = f"<article><header><h1>Title</h1><p>By somebody</header><p>{FIRST}</article>"
     assert main_blocks(page) == ["Title", FIRST]
