@@ -59,6 +59,20 @@ def test_a_hot_key_from_a_single_input_partition_goes_to_several_tasks(spark):
     assert largest_share(join_one(rows, lookup, ["key"]).where("count IS NULL OR count > 0")) < 0.45
 
 
+def test_only_the_counts_of_hot_keys_are_fetched(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, id, 7) AS id")
+    collect, fetched = type(rows).collect, []
+
+    def recording(table):
+        found = collect(table)
+        fetched.extend(found)
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", recording)
+    assert join_one(rows, spark.range(10), ["id"], "inner").count() == 10_005
+    assert 0 < len(fetched) < 10
+
+
 def test_joins_that_salting_would_change_are_refused(spark):
     rows = spark.range(3)
     with pytest.raises(ValueError, match="full"):
