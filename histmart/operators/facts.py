warehouse_daily_runs: compute each input of a run once

Symptom: A run computed its inputs again for every step that used them: its snapshot out of the whole archive, the day's versions for both fact and customers, and the distinct members of lookups that had not changed.
Evidence: On the small input, 27 scans of the archive made 4,215,429 of the 7,010,527 rows read. Each refresh scanned the open history twice for the same versions and shuffled all four lookups.
Fix: Reuse them. Warehouse.run_all keeps the snapshot in hand on the executors' disks, a sound history's daily versions are staged once, and lookups are joined directly while they are as the first load wrote them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1897 -> 2008 s, shuffle 2.99 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 14.75 -> 9.27 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 6819 -> 5267 s, shuffle 19.57 -> 19.33 GB, spill 0.00 -> 0.00 GB, read 93.09 -> 57.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 540 -> 570 MB; with hot keys, at 1 GB of input CPU 2949 -> 2575 s, shuffle 6.16 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 17.56 -> 12.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -37,11 +37,20 @@ def missing_versions(candidates: DataFrame, fact: DataFrame, spec: HistorySpec)
 
 
 def rows_to_append(
-    fact: DataFrame, delta: DataFrame, dimensions: Dimensions, mart: MartSpec, day: date
+    fact: DataFrame,
+    delta: DataFrame,
+    dimensions: Dimensions,
+    mart: MartSpec,
+    day: date,
+    unique: bool = False,
 ) -> DataFrame:
-    """Fact rows for the part of a ``daily_delta`` that an earlier attempt has not loaded."""
+    """Fact rows for the part of a ``daily_delta`` that an earlier attempt has not loaded.
+
+    ``unique`` means the same as for ``lookup_keys``.
+    """
     same_day = fact.where(falls_on(mart.history.valid_from, day))
-    return build_fact(missing_versions(delta, same_day, mart.history), dimensions, mart.star)
+    missing = missing_versions(delta, same_day, mart.history)
+    return build_fact(missing, dimensions, mart.star, unique)
 
 
 def set_end_keys(fact: DataFrame, mart: MartSpec, day: date | None = None) -> DataFrame:

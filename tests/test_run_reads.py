@@ -1,15 +1,19 @@
 """A run scans its snapshot and the stored versions no more often than it must."""
 
+from dataclasses import replace
+
 import pytest
 
 from histmart import Warehouse
+from histmart.operators import dimensions
 from histmart.plans import layout
+from histmart.plans.drills import PlannedStop, stopping_at
 from histmart.plans.history import run_history
-from histmart.plans.layout import FACT, HISTORY, QUARANTINE
+from histmart.plans.layout import CUSTOMERS, FACT, HISTORY, QUARANTINE
 from tests import by_hand
 from tests.comparison import assert_same_rows
 from tests.reads import recorded_scans
-from tests.samples import ITEM_MART, ITEMS, at, frame, item_version
+from tests.samples import COLOUR, ITEM_MART, ITEMS, at, frame, item_version
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -73,3 +77,44 @@ def test_versions_that_are_read_apart_keep_their_ends(spark, store, stored):
             draft.patch(HISTORY, ITEMS.version_key, versions, after, by_month)
     release = store.latest()
     assert_same_rows(layout.read_apart(release, HISTORY, ITEMS, release.partitions(HISTORY)), rows)
+
+
+def test_a_series_of_runs_picks_each_snapshot_from_the_archive_once(spark, warehouse, tmp_path):
+    landed, path = {day: SNAPSHOTS[day] for day in DAYS[:2]}, str(tmp_path / "archive")
+    frame(spark, by_hand.archived(landed), ITEMS.archive_schema).write.parquet(path)
+    stopping = replace(warehouse, mart=stopping_at(warehouse.mart, [DAYS[1]]))
+    with recorded_scans(spark) as scans, pytest.raises(PlannedStop):
+        stopping.run_all(spark.read.parquet(path))
+    # Only the list of runs comes straight from the files. Every step reads the kept snapshot.
+    assert scans.most(path) == 1
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+    # Without the strict comparison, the history is read only for the day's versions.
+    with recorded_scans(spark) as scans:
+        replace(warehouse, strict=False).run_all(spark.read.parquet(path))
+    assert scans.most(f"{warehouse.history.path}/{HISTORY}") == 1
+
+    expected = by_hand.after_runs(landed)
+    assert_same_rows(warehouse.history.read(HISTORY), expected)
+    assert_same_rows(warehouse.history.read(QUARANTINE), by_hand.quarantined(landed))
+    owners = {key: owner for key, _, owner, *_ in sorted(expected, key=lambda row: row[3])}
+    assert_same_rows(warehouse.mart.read(CUSTOMERS), list(owners.items()))
+
+
+def test_only_a_changed_lookup_is_searched_for_doubled_values(spark, warehouse, monkeypatch):
+    rows = [(1, "red", None), (2, None, None), (3, "red", None), (4, None, None), (5, "red", None)]
+    member_ids, searched = dimensions.member_ids, []
+
+    def counting(dimension, lookup):
+        searched.append(lookup)
+        return member_ids(dimension, lookup)
+
+    monkeypatch.setattr(dimensions, "member_ids", counting)
+    warehouse.daily_run(frame(spark, rows[:2], ITEMS.source), DAYS[0])
+    warehouse.daily_run(frame(spark, rows[:4], ITEMS.source), DAYS[1])
+    assert not searched
+    with warehouse.mart.publish() as draft:
+        draft.append(COLOUR.table, frame(spark, [(0, "red")], draft.schema(COLOUR.table)))
+    warehouse.daily_run(frame(spark, rows, ITEMS.source), DAYS[2])
+    found = warehouse.mart.read(FACT).select("id", "colour_id")
+    assert_same_rows(found, [(1, 2), (2, None), (3, 2), (4, None), (5, 0)])
