@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from histmart.errors import RunOrderError
-from histmart.functions.dates import floor_time, timestamp
+from histmart.functions.dates import floor_time
 from histmart.functions.predicates import complete
 from histmart.operators import snapshots, versions
-from histmart.operators.joins import match_keys
+from histmart.operators.joins import match_keys, measured
 from histmart.operators.replay import replay_runs
 from histmart.plans import layout
 from histmart.plans.layout import HISTORY, QUARANTINE, SNAPSHOTS
@@ -39,10 +39,10 @@ def stream_snapshot_history(
     def merge(batch: DataFrame, draft: Draft) -> None:
         _require_all_rows_archived(draft)
         draft.declare(HISTORY, spec.history_schema)
-        known = _archived_runs(draft)
+        base = store.release(draft.number - 1)
         batch = draft.append(SNAPSHOTS, batch, run_label_of(spec.run_column))
         if landed := list(snapshots.in_order(snapshots.distinct_runs(batch, spec))):
-            _merge_rows(batch, landed, known, draft, spec)
+            _merge_rows(batch, landed, base, draft, spec)
         layout.mark_sound(draft)
 
     require_columns(rows.schema, spec.archive_schema)
@@ -82,32 +82,33 @@ def stream_landing_monitor(
 
 
 def _merge_rows(
-    batch: DataFrame,
-    landed: Sequence[datetime],
-    known: Sequence[datetime],
-    draft: Draft,
-    spec: HistorySpec,
+    batch: DataFrame, landed: Sequence[datetime], base: Release, draft: Draft, spec: HistorySpec
 ) -> None:
     """Roll the history back to before the batch's earliest run, and replay from there.
 
     A run that is new concerns every key, since absence from it is a deletion. Further rows of
-    known runs concern only their own keys.
+    runs that are known to ``base``, the release before the batch, concern only their own keys.
     """
+    known = _archived_runs(base)
     runs = sorted({*known, *landed})
     since = _replay_start(known, landed[0], spec)
     again = [run for run in runs if run >= since]
-    keys = draft.stage(batch.groupBy(*spec.key).agg(F.min(spec.run_column).alias("_first_run")))
+    late = draft.read_added(SNAPSHOTS, base, base.partitions(SNAPSHOTS))
+    late_keys = late.select(*spec.key).distinct()
+    if runs == known:
+        late_keys = draft.stage(late_keys)
 
     def concerned(table: DataFrame) -> DataFrame:
-        return match_keys(table, keys, spec.key) if runs == known else table
+        return match_keys(table, late_keys, spec.key) if runs == known else table
 
     rows = concerned(draft.read(SNAPSHOTS, {run_label(run) for run in again}))
     states = draft.stage(snapshots.key_states(rows, spec, [spec.run_column]))
 
     def write_history() -> None:
-        stored = concerned(draft.read(HISTORY))
         if runs == known:
-            stored = draft.stage(stored)
+            stored = draft.stage(concerned(draft.read(HISTORY)))
+        else:
+            stored = layout.read_within_reach(draft, HISTORY, spec, since, runs[-1], apart=True)
         before = versions.roll_back(stored, spec, since)
         calendar = snapshots.run_table(draft.spark, again, spec.run_column)
         replayed = replay_runs(states, spec, calendar, versions.open_versions(before, spec))
@@ -118,34 +119,39 @@ def _merge_rows(
         else:
             layout.write_versions(draft, HISTORY, retained, spec, since, runs[-1])
 
-    write_quarantine = partial(_quarantine, batch, landed, states, draft, spec)
+    write_quarantine = partial(_quarantine, batch, landed, states, base, draft, spec)
     side_by_side(draft.spark, write_history, write_quarantine)
     layout.record_runs(draft, runs)
     layout.expire_run_logs(draft, spec)
     if known and runs[: len(known)] == known:
-        late = keys.where(F.col("_first_run") <= timestamp(known[-1]))
-        layout.mark_revised(draft, late.select(*spec.key))
+        layout.mark_revised(draft, late_keys)
     else:
         layout.mark_revised(draft)
 
 
 def _quarantine(
-    batch: DataFrame, landed: Sequence[datetime], states: DataFrame, draft: Draft, spec: HistorySpec
+    batch: DataFrame,
+    landed: Sequence[datetime],
+    states: DataFrame,
+    base: Release,
+    draft: Draft,
+    spec: HistorySpec,
 ) -> None:
     """Append the batch's rejects, and the earlier rows that it brings into conflict.
 
     A further row never ends a conflict, so nothing has to leave the quarantine.
     """
     per_run, labels = [spec.run_column], {run_label(run) for run in landed}
-    on, conflicts = [*per_run, *spec.key], states.where(snapshots.CONFLICTING)
+    on = [*per_run, *spec.key]
+    conflicts = measured(states.where(snapshots.CONFLICTING).select(on))
     rejects = snapshots.quarantined_rows(batch, conflicts, spec, per_run)
     draft.declare(QUARANTINE, rejects.schema)
 
-    listed = draft.read(QUARANTINE, labels).select(on).distinct()
-    fresh = draft.stage(conflicts.select(on).join(listed, on, "left_anti"))
-    archived = match_keys(draft.read(SNAPSHOTS, labels), fresh, on)
-    earlier = archived.exceptAll(match_keys(batch, fresh, on))
-    rejects = rejects.unionByName(earlier.withColumn(snapshots.REASON, F.lit("conflict")))
+    if labels & base.partitions(SNAPSHOTS):
+        listed = draft.read(QUARANTINE, labels).select(on).distinct()
+        fresh = draft.stage(conflicts.join(listed, on, "left_anti"))
+        earlier = match_keys(base.read(SNAPSHOTS, labels), fresh, on)
+        rejects = rejects.unionByName(earlier.withColumn(snapshots.REASON, F.lit("conflict")))
     draft.append(QUARANTINE, rejects, run_label_of(spec.run_column))
 
 

@@ -13,11 +13,13 @@ from pyspark.errors import StreamingQueryException
 from histmart import TableStore, Warehouse, sales
 from histmart.operators.constraints import interval_mismatches
 from histmart.operators.overwrite import upsert
-from histmart.plans.layout import CUSTOMERS, FACT, HISTORY, QUARANTINE
+from histmart.plans.layout import CUSTOMERS, FACT, HISTORY, QUARANTINE, SNAPSHOTS, revised_keys
+from histmart.sources.store import run_label
 from histmart.streaming import changes, facts, snapshots
 from histmart.streaming.runner import read_landing
 from tests import by_hand
 from tests.comparison import assert_same_rows
+from tests.reads import recorded_scans
 from tests.samples import COLOUR, ITEM_MART, ITEMS, arrow_table, at, frame, item_version
 
 START = at("2025-03-09 02:00")
@@ -107,6 +109,34 @@ def test_the_history_is_right_after_every_batch_of_snapshot_rows(store, land):
         assert_same_rows(store.read(QUARANTINE), by_hand.quarantined(unexpired))
 
 
+def test_a_batch_reads_only_the_runs_and_months_that_each_step_needs(spark, store, land):
+    runs = [START + timedelta(days=days) for days in (0, 1, 70, 71)]
+    landed = by_hand.random_snapshots(runs[:3])
+    landed[runs[2]] += [(50, None, None), (50, None, None), (51, "red", None), (51, "blue", None)]
+    # A new conflict with a doubled row, one more row of an old conflict, a new key and none.
+    late = [(50, None, None), (50, "", None), (51, "red", None), (52, "red", None), (None, "", "")]
+    further = {runs[2]: late, runs[3]: landed[runs[0]]}
+
+    def deliver(rows):
+        stream = land(by_hand.archived(rows), ITEMS.archive_schema)
+        with recorded_scans(spark) as scans:
+            snapshots.stream_snapshot_history(stream, store, ITEMS).awaitTermination()
+        return scans, store.latest()
+
+    # A new run's rows are scanned for their run, their states and their rejects.
+    scans, first = deliver(landed)
+    assert max(map(scans.most, first.paths(SNAPSHOTS))) == 3
+    deliver({})
+    scans, second = deliver(further)
+    assert max(map(scans.most, second.paths(SNAPSHOTS, [run_label(runs[3])]))) == 3
+    assert max(map(scans.most, first.paths(HISTORY, ["2025-03-01"]))) == 0
+
+    landed |= {runs[2]: landed[runs[2]] + late, runs[3]: further[runs[3]]}
+    assert_same_rows(store.read(HISTORY), by_hand.after_runs(landed))
+    assert_same_rows(store.read(QUARANTINE), by_hand.quarantined(landed))
+    assert_same_rows(revised_keys(second, first), [(50,), (51,), (52,), (None,)])
+
+
 def rows_written(store: TableStore) -> int:
     """The rows in all files that the store's latest release wrote."""
     folders = Path(store.path).glob(f"*/{store.latest().number:08d}-*")
